@@ -1,0 +1,413 @@
+"""Reference SQL of the settlement queries, for checking the Spark operators.
+
+Each query is written a second time as plain SQL over the input tables
+(registered as views under their table names), in a direct shape: one CTE
+per step, window sums for shares, ``UNION`` where rows must be distinct.  The
+tests run it in DuckDB and compare with the Spark result.  Rounding uses the
+same half-away-from-zero rule as :func:`gridledger.functions.columns.round_half_away`.
+"""
+
+from __future__ import annotations
+
+
+def _round(expr: str, digits: int) -> str:
+    p = f"{10.0 ** digits!r}"
+    t = f"(abs({expr}) * {p})"
+    return (
+        f"(sign({expr}) * (floor({t}) + CASE WHEN {t} - floor({t}) >= 0.5 THEN 1 ELSE 0 END) / {p})"
+    )
+
+
+def _group(utility: str, month_start: str) -> str:
+    # Capacity group: utilities 1 and 2 -> 1, 4 -> 2, 3 -> 1 before 2014-05-01 and 2 from then.
+    return (
+        f"CASE WHEN {utility} IN (1, 2) THEN 1 WHEN {utility} = 4 THEN 2 "
+        f"WHEN {utility} = 3 AND {month_start} < DATE '2014-05-01' THEN 1 "
+        f"WHEN {utility} = 3 THEN 2 END"
+    )
+
+
+_ACTIVE = "a.go_live_date < p.next_start AND (a.cancel_date IS NULL OR a.cancel_date >= p.month_start)"
+
+# Steps shared by the queries, in dependency order.
+_STEPS = f"""
+span AS (
+  SELECT min(year * 12 + month - 1) AS lo, max(year * 12 + month - 1) AS hi
+  FROM (SELECT year, month FROM utility_rates UNION ALL SELECT year, month FROM iso_bill_lines)
+),
+month_index AS (SELECT unnest(generate_series(lo, hi)) AS i FROM span),
+periods AS (
+  SELECT CAST(i // 12 AS INTEGER) AS year, CAST(i % 12 + 1 AS INTEGER) AS month,
+         make_date(CAST(i // 12 AS INTEGER), CAST(i % 12 + 1 AS INTEGER), 1) AS month_start,
+         CAST(make_date(CAST(i // 12 AS INTEGER), CAST(i % 12 + 1 AS INTEGER), 1) + INTERVAL 1 MONTH AS DATE) AS next_start,
+         CAST(make_date(CAST(i // 12 AS INTEGER), CAST(i % 12 + 1 AS INTEGER), 1) + INTERVAL 1 MONTH - INTERVAL 1 YEAR AS DATE) AS prior_cutoff,
+         make_date(CASE WHEN i % 12 + 1 >= 5 THEN CAST(i // 12 AS INTEGER) ELSE CAST(i // 12 AS INTEGER) - 1 END, 5, 1) AS cap_start,
+         make_date(CASE WHEN i % 12 + 1 >= 5 THEN CAST(i // 12 AS INTEGER) ELSE CAST(i // 12 AS INTEGER) - 1 END + 1, 4, 30) AS cap_end
+  FROM month_index
+),
+active AS (
+  SELECT p.year, p.month, p.prior_cutoff, a.account_number, a.go_live_date
+  FROM accounts a JOIN periods p ON {_ACTIVE}
+),
+cohorts AS (
+  SELECT year, month, account_number,
+         CASE WHEN go_live_date < prior_cutoff THEN 'Prior' ELSE 'Current Year Only' END AS status
+  FROM active
+),
+rates AS (
+  SELECT p.year, p.month, u.utility_id, r.capacity_per_kw AS capacity_rate,
+         CASE WHEN u.utility_id IN (2, 3, 4)
+              THEN r.merchant_per_kwh + r.supply_per_kwh + r.ancillary_per_kwh END AS adder
+  FROM periods p CROSS JOIN (VALUES (1), (2), (3), (4)) u(utility_id)
+  LEFT JOIN utility_rates r ON r.utility_id = u.utility_id AND r.year = p.year AND r.month = p.month
+),
+pool_lines AS (
+  SELECT bill_type, year, month,
+         max(amount) FILTER (WHERE charge_code = 'ANCILLARY') AS ancillary,
+         max(amount) FILTER (WHERE charge_code = 'ADJUSTMENT') AS adjustment,
+         max(amount) FILTER (WHERE charge_code = 'ICAP') AS capacity_1,
+         CAST(coalesce(max(amount) FILTER (WHERE charge_code = 'ICAP_LHV'), 0) AS DECIMAL(19, 4)) AS capacity_2
+  FROM iso_bill_lines GROUP BY bill_type, year, month
+),
+pools AS (
+  SELECT o.*, i.adjustment AS initial_adjustment
+  FROM pool_lines o LEFT JOIN pool_lines i ON i.bill_type = 'I' AND i.year = o.year AND i.month = o.month
+),
+energy_bills AS (
+  SELECT bill_type, year, month, zone_id, CAST(amount AS DOUBLE) AS zone_bill
+  FROM iso_bill_lines WHERE charge_code = 'ENERGY'
+),
+peak AS (
+  SELECT p.year, p.month, k.account_number, k.peak_date, k.peak_hour, k.capacity_kw, k.date_start,
+         k.date_end, k.import_id, {_group('a.utility_id', 'p.month_start')} AS capacity_group,
+         1.0 * k.capacity_kw AS cost, a.zone_id, a.utility_id
+  FROM iso_peaks k
+  JOIN periods p ON k.date_start = p.cap_start AND k.date_end = p.cap_end
+  JOIN accounts a ON a.account_number = k.account_number AND a.utility_id IN (1, 2, 3, 4) AND {_ACTIVE}
+),
+prorated AS (
+  SELECT DISTINCT t.year, t.month, t.account_number, t.capacity_group, f.capacity_percent,
+         t.capacity_kw * coalesce(f.capacity_percent, 1.0) AS capacity
+  FROM (SELECT DISTINCT year, month, account_number, capacity_kw, capacity_group FROM peak) t
+  LEFT JOIN account_factors f
+    ON f.account_number = t.account_number AND f.year = t.year AND f.month = t.month
+),
+prior_usage AS (
+  SELECT p.year, p.month, r.account_number, sum(r.usage_kwh) AS usage
+  FROM meter_readings r JOIN periods p ON year(r.read_date) = p.year - 1 AND month(r.read_date) = p.month
+  GROUP BY p.year, p.month, r.account_number
+),
+estimate AS (
+  SELECT c.year, c.month, c.account_number, c.status, u.usage
+  FROM cohorts c JOIN prior_usage u
+    ON u.year = c.year AND u.month = c.month AND u.account_number = c.account_number
+  WHERE c.status = 'Prior'
+  UNION ALL
+  SELECT c.year, c.month, c.account_number, c.status, m.original_kwh
+  FROM cohorts c JOIN account_months m
+    ON m.year = c.year - 1 AND m.month = c.month AND m.account_number = c.account_number
+  WHERE c.status = 'Current Year Only'
+),
+billable AS (
+  SELECT p.year, p.month, r.account_number, r.meter_number, r.read_date, r.hour, r.usage_kwh,
+         a.utility_id, a.zone_id, a.voltage_level, a.service_class
+  FROM meter_readings r
+  JOIN periods p ON year(r.read_date) = p.year AND month(r.read_date) = p.month
+  JOIN accounts a ON a.account_number = r.account_number
+  WHERE {_ACTIVE} AND r.read_date >= a.go_live_date
+),
+special AS (
+  SELECT b.year, b.month, b.account_number, b.meter_number, b.read_date, b.hour, b.usage_kwh,
+         b.utility_id, b.zone_id, b.voltage_level,
+         b.usage_kwh * coalesce(f.special_loss, 1.0) AS sl_usage
+  FROM billable b LEFT JOIN account_factors f
+    ON f.account_number = b.account_number AND f.year = b.year AND f.month = b.month
+),
+standard_v AS (
+  SELECT DISTINCT s.year, s.month, s.account_number, s.meter_number, s.read_date, s.hour, s.usage_kwh,
+         s.utility_id, s.zone_id, s.voltage_level, s.sl_usage * l.standard_factor AS adjusted_usage,
+         l.voltage_loss
+  FROM special s JOIN loss_factors l
+    ON l.utility_id = s.utility_id AND l.voltage_level = s.voltage_level
+   AND l.year = s.year AND l.month = s.month
+),
+standard AS (
+  SELECT year, month, account_number, meter_number, read_date, hour, usage_kwh, utility_id, zone_id,
+         voltage_level, adjusted_usage FROM standard_v
+),
+zone_hour AS (
+  SELECT t.utility_id, t.zone_id, t.read_date, t.hour, t.zone_total, u.ufe_kwh
+  FROM (
+    SELECT a.utility_id, a.zone_id, r.read_date, r.hour, sum(r.usage_kwh) AS zone_total
+    FROM meter_readings r JOIN accounts a ON a.account_number = r.account_number
+    WHERE a.utility_id IN (2, 3, 4)
+    GROUP BY a.utility_id, a.zone_id, r.read_date, r.hour
+  ) t
+  LEFT JOIN (
+    SELECT utility_id, zone_id, price_date, hour, sum(ufe_kwh) AS ufe_kwh
+    FROM subzone_hours WHERE description ILIKE 'NYISO%'
+    GROUP BY utility_id, zone_id, price_date, hour
+  ) u ON u.utility_id = t.utility_id AND u.zone_id = t.zone_id AND u.price_date = t.read_date
+     AND u.hour = t.hour
+),
+flat AS (
+  SELECT s.*, s.adjusted_usage * (1 + r.flat_ufe_fraction) AS ufe_usage
+  FROM standard s LEFT JOIN utility_rates r
+    ON r.utility_id = 1 AND r.year = s.year AND r.month = s.month
+  WHERE s.utility_id = 1
+),
+prorata AS (
+  SELECT s.*,
+         s.adjusted_usage + s.adjusted_usage / NULLIF(z.zone_total, 0) * z.ufe_kwh * 1000 AS ufe_usage
+  FROM standard s JOIN zone_hour z
+    ON z.utility_id = s.utility_id AND z.zone_id = s.zone_id AND z.read_date = s.read_date
+   AND z.hour = s.hour
+  WHERE s.utility_id IN (2, 3, 4) AND z.ufe_kwh IS NOT NULL
+),
+settle_usage AS (SELECT * FROM flat UNION SELECT * FROM prorata),
+subzone_cost AS (
+  SELECT u.year, u.month, u.account_number, u.meter_number, u.read_date, u.hour, u.zone_id,
+         s.subzone_id, u.ufe_usage, s.lbmp, {_round('u.ufe_usage * s.lbmp', 2)} AS hour_cost
+  FROM settle_usage u JOIN subzone_hours s
+    ON s.utility_id = u.utility_id AND s.zone_id = u.zone_id AND s.price_date = u.read_date
+   AND s.hour = u.hour AND s.description ILIKE 'NYISO%'
+),
+usage_summary AS (
+  SELECT g.year, g.month, g.account_number, a.description, a.zone_id,
+         {_round('g.usage / 1000', 3)} AS mwh,
+         {_round('g.usage / NULLIF(sum(g.usage) OVER (PARTITION BY g.year, g.month), 0)', 8)} AS usage_share,
+         g.cost / 1000 AS energy_cost
+  FROM (
+    SELECT year, month, account_number, sum(ufe_usage) AS usage, sum(hour_cost) AS cost
+    FROM subzone_cost GROUP BY year, month, account_number
+  ) g JOIN accounts a ON a.account_number = g.account_number
+),
+tariff_hours AS (
+  SELECT b.year, b.month, b.account_number, b.meter_number, b.read_date, b.hour, b.usage_kwh,
+         b.utility_id, b.zone_id, b.voltage_level, b.service_class, t.rate_per_mwh,
+         b.usage_kwh * t.rate_per_mwh / 1000 AS base, b.usage_kwh * r.supply_per_kwh AS supply_adjustment,
+         t.mfc_f, t.mfc_c
+  FROM billable b
+  JOIN tariff_prices t
+    ON t.utility_id = b.utility_id AND t.zone_id = b.zone_id AND t.voltage_level = b.voltage_level
+   AND t.service_class = b.service_class AND t.price_date = b.read_date AND t.hour = b.hour
+  LEFT JOIN utility_rates r ON r.utility_id = 1 AND r.year = b.year AND r.month = b.month
+  WHERE b.utility_id = 1
+),
+merchant AS (
+  SELECT year, month, account_number, meter_number, read_date, hour, usage_kwh, utility_id, zone_id,
+         voltage_level, base, base * mfc_f + usage_kwh * mfc_c + base AS hour_cost
+  FROM tariff_hours
+),
+tariff_cost AS (
+  SELECT m.year, m.month, m.account_number, m.cost * coalesce(f.special_loss, 1.0) AS tariff_cost
+  FROM (SELECT year, month, account_number, sum(hour_cost) AS cost FROM merchant
+        GROUP BY year, month, account_number) m
+  LEFT JOIN account_factors f
+    ON f.account_number = m.account_number AND f.year = m.year AND f.month = m.month
+),
+day_ahead AS (
+  SELECT s.year, s.month, s.account_number, sum(d.lbmp * s.adjusted_usage) / 1000 AS energy_cost
+  FROM standard_v s JOIN day_ahead_lbmp d
+    ON d.zone_id = s.zone_id AND d.price_date = s.read_date AND d.hour = s.hour
+  WHERE s.utility_id IN (2, 3, 4) AND s.voltage_loss IS NOT NULL
+  GROUP BY s.year, s.month, s.account_number
+),
+volumetric AS (
+  SELECT b.year, b.month, b.account_number, sum(b.usage_kwh) * r.adder AS volumetric
+  FROM billable b JOIN rates r ON r.utility_id = b.utility_id AND r.year = b.year AND r.month = b.month
+  WHERE b.utility_id IN (2, 3, 4)
+  GROUP BY b.year, b.month, b.account_number, r.adder
+),
+capacity_charge AS (
+  SELECT k.year, k.month, k.account_number,
+         sum(r.capacity_rate * k.capacity_kw * coalesce(f.capacity_percent, 1.0)) AS capacity_charge
+  FROM peak k
+  LEFT JOIN account_factors f
+    ON f.account_number = k.account_number AND f.year = k.year AND f.month = k.month
+  LEFT JOIN rates r ON r.utility_id = k.utility_id AND r.year = k.year AND r.month = k.month
+  WHERE EXISTS (SELECT 1 FROM account_months m WHERE m.account_number = k.account_number
+                AND m.year = k.year AND m.month = k.month)
+  GROUP BY k.year, k.month, k.account_number
+),
+components AS (
+  SELECT year, month, account_number, tariff_cost AS energy, NULL::DOUBLE AS volumetric, NULL::DOUBLE AS capacity FROM tariff_cost
+  UNION ALL SELECT year, month, account_number, energy_cost, NULL, NULL FROM day_ahead
+  UNION ALL SELECT year, month, account_number, NULL, volumetric, NULL FROM volumetric
+  UNION ALL SELECT year, month, account_number, NULL, NULL, capacity_charge FROM capacity_charge
+),
+rollup AS (
+  SELECT c.year, c.month, c.account_number, a.utility_id, max(c.energy) AS energy,
+         max(c.volumetric) AS volumetric, max(c.capacity) AS capacity
+  FROM components c JOIN accounts a ON a.account_number = c.account_number
+  WHERE a.utility_id IN (1, 2, 3, 4)
+  GROUP BY c.year, c.month, c.account_number, a.utility_id
+),
+rollup_total AS (
+  SELECT *, CASE WHEN energy IS NULL AND volumetric IS NULL AND capacity IS NULL THEN NULL
+                 ELSE coalesce(energy, 0) + coalesce(volumetric, 0) + coalesce(capacity, 0) END AS total
+  FROM rollup
+),
+surcharged AS (
+  SELECT t.year, t.month, t.account_number, coalesce(f.surcharge, 0.0) AS surcharge,
+         t.total * (1 + coalesce(f.surcharge, 0.0)) AS cost
+  FROM rollup_total t LEFT JOIN account_factors f
+    ON f.account_number = t.account_number AND f.year = t.year AND f.month = t.month
+),
+population_i AS (
+  SELECT 'I' AS bill_type, e.year, e.month, e.account_number, a.zone_id, c.capacity_group,
+         c.capacity, c.capacity_percent, e.usage, e.status, b.zone_bill
+  FROM estimate e
+  JOIN prorated c ON c.year = e.year AND c.month = e.month AND c.account_number = e.account_number
+  JOIN accounts a ON a.account_number = e.account_number
+  JOIN energy_bills b ON b.bill_type = 'I' AND b.year = e.year AND b.month = e.month AND b.zone_id = a.zone_id
+  WHERE EXISTS (SELECT 1 FROM iso_bill_lines l WHERE l.bill_type = 'I' AND l.year = e.year AND l.month = e.month)
+),
+population_4 AS (
+  SELECT '4Month' AS bill_type, s.year, s.month, s.account_number, s.zone_id, c.capacity_group,
+         c.capacity, s.description, s.mwh, s.usage_share, s.energy_cost, b.zone_bill
+  FROM usage_summary s
+  JOIN prorated c ON c.year = s.year AND c.month = s.month AND c.account_number = s.account_number
+  JOIN energy_bills b ON b.bill_type = '4Month' AND b.year = s.year AND b.month = s.month AND b.zone_id = s.zone_id
+  WHERE EXISTS (SELECT 1 FROM iso_bill_lines l WHERE l.bill_type = '4Month' AND l.year = s.year AND l.month = s.month)
+    AND EXISTS (SELECT 1 FROM account_months m WHERE m.account_number = s.account_number
+                AND m.year = s.year AND m.month = s.month)
+),
+zone_alloc AS (
+  SELECT *, sum(usage) OVER (PARTITION BY year, month, zone_id) AS zone_usage,
+         {_round('usage / NULLIF(sum(usage) OVER (PARTITION BY year, month, zone_id), 0)', 8)} AS zone_share
+  FROM population_i
+),
+capacity_rows AS (
+  SELECT p.bill_type, p.year, p.month, p.account_number, p.capacity_group, p.capacity
+  FROM population_i p WHERE p.zone_id IN (SELECT zone_id FROM zones)
+  UNION ALL
+  SELECT bill_type, year, month, account_number, capacity_group, capacity FROM population_4
+),
+capacity_alloc AS (
+  SELECT c.*, c.capacity / NULLIF(sum(c.capacity) OVER (PARTITION BY c.bill_type, c.year, c.month, c.capacity_group), 0) AS capacity_share,
+         CASE c.capacity_group WHEN 1 THEN CAST(o.capacity_1 AS DOUBLE) WHEN 2 THEN CAST(o.capacity_2 AS DOUBLE) END
+           * (c.capacity / NULLIF(sum(c.capacity) OVER (PARTITION BY c.bill_type, c.year, c.month, c.capacity_group), 0)) AS capacity_alloc
+  FROM capacity_rows c LEFT JOIN pools o ON o.bill_type = c.bill_type AND o.year = c.year AND o.month = c.month
+),
+true_up AS (
+  SELECT *, sum(mwh) OVER w AS zone_mwh, sum(energy_cost) OVER w AS zone_cost,
+         (zone_bill - sum(energy_cost) OVER w) * (mwh / NULLIF(sum(mwh) OVER w, 0)) AS true_up
+  FROM population_4 WINDOW w AS (PARTITION BY year, month, zone_id)
+),
+initial_rows AS (
+  SELECT z.*, sum(z.usage) OVER (PARTITION BY z.year, z.month) AS total_usage,
+         z.usage / NULLIF(sum(z.usage) OVER (PARTITION BY z.year, z.month), 0) AS total_share,
+         CAST(o.ancillary AS DOUBLE) AS ancillary_pool, CAST(o.adjustment AS DOUBLE) AS adjustment_pool,
+         CAST(o.capacity_1 AS DOUBLE) AS capacity_1_pool, CAST(o.capacity_2 AS DOUBLE) AS capacity_2_pool
+  FROM zone_alloc z LEFT JOIN pools o ON o.bill_type = 'I' AND o.year = z.year AND o.month = z.month
+),
+initial_labelled AS (
+  SELECT r.*, n.iso_zone,
+         r.capacity / NULLIF(sum(r.capacity) OVER (PARTITION BY r.year, r.month, r.capacity_group), 0) AS capacity_share
+  FROM initial_rows r JOIN zones n ON n.zone_id = r.zone_id
+)
+"""
+
+_FINAL = {
+    "current_accounts": "SELECT year, month, account_number FROM active",
+    "account_cohorts": "SELECT year, month, account_number, status FROM cohorts",
+    "capacity_group": f"""
+        SELECT p.year, p.month, a.account_number, {_group('a.utility_id', 'p.month_start')} AS capacity_group
+        FROM accounts a CROSS JOIN periods p""",
+    "utility_rate_adders": "SELECT utility_id, year, month, capacity_rate, adder FROM rates",
+    "bill_pools": """
+        SELECT bill_type, year, month, ancillary, adjustment, capacity_1, capacity_2, initial_adjustment
+        FROM pools""",
+    "peak_capacity": """
+        SELECT year, month, account_number, peak_date, peak_hour, capacity_kw, date_start, date_end,
+               import_id, capacity_group, cost, zone_id FROM peak""",
+    "prorated_capacity": """
+        SELECT year, month, account_number, capacity_group, capacity_percent, capacity FROM prorated""",
+    "capacity_charge": "SELECT year, month, account_number, capacity_charge FROM capacity_charge",
+    "prior_year_usage": "SELECT year, month, account_number, usage FROM prior_usage",
+    "estimated_usage": "SELECT year, month, account_number, status, usage FROM estimate",
+    "billable_readings": "SELECT * FROM billable",
+    "special_loss_usage": "SELECT * FROM special",
+    "standard_loss_usage": "SELECT * FROM standard",
+    "zone_hour_usage": "SELECT * FROM zone_hour",
+    "flat_ufe_usage": "SELECT * FROM flat",
+    "prorata_ufe_usage": "SELECT * FROM prorata",
+    "settlement_usage": "SELECT * FROM settle_usage",
+    "subzone_energy_cost": "SELECT * FROM subzone_cost",
+    "account_usage_summary": "SELECT * FROM usage_summary",
+    "tariff_energy_cost": "SELECT * FROM tariff_hours",
+    "merchant_charge": "SELECT * FROM merchant",
+    "tariff_account_cost": "SELECT * FROM tariff_cost",
+    "day_ahead_energy_cost": "SELECT * FROM day_ahead",
+    "volumetric_charge": "SELECT * FROM volumetric",
+    "account_cost_rollup": """
+        SELECT year, month, account_number, utility_id, energy, volumetric, capacity, total
+        FROM rollup_total""",
+    "tariff_surcharge": "SELECT * FROM surcharged",
+    "adjusted_cost": """
+        SELECT s.year, s.month, n.iso_zone, a.zone_id, s.account_number, a.description, s.cost
+        FROM surcharged s JOIN accounts a ON a.account_number = s.account_number
+        JOIN zones n ON n.zone_id = a.zone_id""",
+    "settlement_population": """
+        SELECT bill_type, year, month, account_number, zone_id, capacity_group, capacity, zone_bill
+        FROM population_i
+        UNION ALL
+        SELECT bill_type, year, month, account_number, zone_id, capacity_group, capacity, zone_bill
+        FROM population_4""",
+    "zone_energy_allocation": """
+        SELECT year, month, account_number, zone_id, usage, zone_usage, zone_share, zone_bill,
+               zone_bill * zone_share AS zone_energy
+        FROM zone_alloc""",
+    "capacity_pool_allocation": """
+        SELECT bill_type, year, month, account_number, capacity_group, capacity, capacity_share,
+               capacity_alloc FROM capacity_alloc""",
+    "usage_pool_allocation": """
+        SELECT p.year, p.month, p.account_number, p.usage_share,
+               CAST(o.ancillary AS DOUBLE) * p.usage_share AS ancillary,
+               CAST(o.adjustment AS DOUBLE) * p.usage_share AS adjustment,
+               CAST(o.initial_adjustment AS DOUBLE) * p.usage_share AS initial_adjustment
+        FROM population_4 p LEFT JOIN pools o
+          ON o.bill_type = '4Month' AND o.year = p.year AND o.month = p.month""",
+    "zone_true_up": """
+        SELECT year, month, account_number, zone_id, mwh, energy_cost, zone_mwh, zone_cost, zone_bill,
+               true_up FROM true_up""",
+    "initial_settlement": """
+        SELECT r.year, r.month, r.account_number, a.description, a.agency_code, a.utility_id, r.zone_id,
+               r.iso_zone, r.status, r.usage, r.capacity, coalesce(r.capacity_percent, 1.0) AS capacity_percent,
+               r.capacity_group, r.zone_bill, r.zone_usage, r.zone_share, r.total_usage, r.total_share,
+               r.zone_bill * r.zone_share AS zone_energy, r.ancillary_pool * r.total_share AS ancillary,
+               coalesce(r.adjustment_pool, 0) * r.total_share AS adjustment,
+               CASE r.capacity_group WHEN 1 THEN r.capacity_1_pool WHEN 2 THEN r.capacity_2_pool END
+                 * r.capacity_share AS capacity_alloc,
+               r.capacity_share,
+               r.zone_bill * r.zone_share + r.ancillary_pool * r.total_share
+                 + r.adjustment_pool * r.total_share
+                 + CASE r.capacity_group WHEN 1 THEN r.capacity_1_pool WHEN 2 THEN r.capacity_2_pool END
+                   * r.capacity_share AS initial_settlement
+        FROM initial_labelled r JOIN accounts a ON a.account_number = r.account_number""",
+    "four_month_settlement": """
+        SELECT t.year, t.month, t.zone_id, t.description, t.account_number, t.mwh, t.usage_share,
+               t.energy_cost, t.capacity,
+               CAST(o.ancillary AS DOUBLE) * t.usage_share AS ancillary,
+               CAST(o.adjustment AS DOUBLE) * t.usage_share AS adjustment,
+               CAST(o.initial_adjustment AS DOUBLE) * t.usage_share AS initial_adjustment,
+               CASE t.capacity_group WHEN 1 THEN CAST(o.capacity_1 AS DOUBLE)
+                    WHEN 2 THEN CAST(o.capacity_2 AS DOUBLE) END
+                 * (t.capacity / NULLIF(sum(t.capacity) OVER (PARTITION BY t.year, t.month, t.capacity_group), 0)) AS capacity_alloc,
+               t.zone_mwh, t.zone_cost, m.initial_energy_cost, t.zone_bill, t.capacity_group,
+               t.capacity / NULLIF(sum(t.capacity) OVER (PARTITION BY t.year, t.month, t.capacity_group), 0) AS capacity_share,
+               t.true_up
+        FROM true_up t
+        LEFT JOIN pools o ON o.bill_type = '4Month' AND o.year = t.year AND o.month = t.month
+        LEFT JOIN account_months m
+          ON m.account_number = t.account_number AND m.year = t.year AND m.month = t.month""",
+}
+
+
+def reference_sql(name: str) -> str:
+    """Complete reference SQL of the query ``name``."""
+    return f"WITH {_STEPS.strip()}\n{_FINAL[name].strip()}"
+
+
+REFERENCE_SQL: dict[str, str] = {name: reference_sql(name) for name in _FINAL}

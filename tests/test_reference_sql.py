@@ -1,0 +1,15 @@
+"""Every settlement query equals its plain-SQL statement, run in DuckDB, on the small tables."""
+
+import pytest
+
+from frames import diff_rows, duckdb_rows, spark_rows
+from gridledger import jobs
+from gridledger.operators.reference_sql import REFERENCE_SQL
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_query_matches_reference_sql(spark, small, name):
+    df = getattr(jobs, name)(spark, small)
+    columns, expected = duckdb_rows(small, REFERENCE_SQL[name])
+    assert df.columns == columns
+    assert diff_rows(spark_rows(df), expected) == []
