@@ -15,8 +15,14 @@ from gridledger.operators import capacity as _capacity
 from gridledger.operators import pricing as _pricing
 from gridledger.operators import rates as _rates
 from gridledger.operators import usage as _usage
+from gridledger.functions.storage import job_dir
+from gridledger.operators import readings as _readings
+from gridledger.operators import reports as _reports
 from gridledger.operators.periods import default_calendar
+from gridledger.plans import settlement_run as _run
 from gridledger.plans import statements as _statements
+from gridledger.sources import current_readings as _current
+from gridledger.sources import ingest as _ingest
 from gridledger.sources.tables import Tables
 
 
@@ -209,3 +215,150 @@ def zone_energy_allocation(spark: SparkSession, folder: str) -> DataFrame:
 def zone_true_up(spark: SparkSession, folder: str) -> DataFrame:
     t, cal = _setup(spark, folder)
     return _allocation.zone_true_up(t, cal)
+
+
+# Current readings and reports over readings
+
+
+def merge_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return _current.current_readings(Tables.read(spark, folder))
+
+
+def monthly_account_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.monthly_account_usage(Tables.read(spark, folder))
+
+
+def zone_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.zone_hourly_load(Tables.read(spark, folder))
+
+
+def reading_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.reading_completeness(Tables.read(spark, folder))
+
+
+def duplicate_reading_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.duplicate_reading_report(Tables.read(spark, folder))
+
+
+def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.late_reading_report(Tables.read(spark, folder))
+
+
+def estimated_reading_share(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.estimated_reading_share(Tables.read(spark, folder))
+
+
+def metered_vs_recorded_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.metered_vs_recorded_usage(Tables.read(spark, folder))
+
+
+def usage_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.usage_anomaly_flags(Tables.read(spark, folder))
+
+
+def missing_hour_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.missing_hour_imputation(Tables.read(spark, folder))
+
+
+def hourly_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.hourly_usage_quantiles(Tables.read(spark, folder))
+
+
+def approx_distinct_meters(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.approx_distinct_meters(Tables.read(spark, folder))
+
+
+def year_over_year_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.year_over_year_usage(Tables.read(spark, folder))
+
+
+def rolling_usage_12m(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.rolling_usage_12m(Tables.read(spark, folder))
+
+
+def load_weighted_price(spark: SparkSession, folder: str) -> DataFrame:
+    return _readings.load_weighted_price(Tables.read(spark, folder))
+
+
+def price_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _readings.price_gap_report(t, cal.lo, cal.last_day)
+
+
+def coincident_peak_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.coincident_peak_tags(Tables.read(spark, folder))
+
+
+# Reports over the statements
+
+
+def top_accounts_by_cost(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.top_accounts_by_cost(t, cal)
+
+
+def agency_monthly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.agency_monthly_cost(t, cal)
+
+
+def unsettled_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.unsettled_accounts(t, cal)
+
+
+def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.settlement_reconciliation(t, cal)
+
+
+def settlement_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.settlement_drift(t, cal)
+
+
+def tariff_vs_market_cost(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.tariff_vs_market_cost(t, cal)
+
+
+def peak_tag_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.peak_tag_changes(Tables.read(spark, folder))
+
+
+def ufe_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.ufe_zone_summary(t, cal)
+
+
+# Ingest and the batch run; their tables go to a stable folder under the shared folder.
+
+
+def ingest_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
+    clean, _ = _ingest.write_meter_reading_ingest(
+        Tables.read(spark, folder), job_dir(spark, "ingest_meter_readings", folder)
+    )
+    return spark.read.parquet(clean).select(*_current.READING_COLUMNS, "year", "month")
+
+
+def ingest_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.read(spark, folder)
+    _ingest.write_account_ingest(t, job_dir(spark, "ingest_accounts", folder))
+    return _ingest.account_ingest(t).select("account_number", "valid", "reasons")
+
+
+def ingest_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    tags, _ = _ingest.write_peak_ingest(Tables.read(spark, folder), job_dir(spark, "ingest_peaks", folder))
+    return spark.read.parquet(tags).select(*_ingest.PEAK_COLUMNS)
+
+
+def ingest_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _ingest.write_bill_line_ingest(Tables.read(spark, folder), job_dir(spark, "ingest_bill_lines", folder))
+    return spark.read.parquet(paths["bill_energy"]).select(
+        "bill_type", "year", "month", "zone_id", "energy_cost"
+    )
+
+
+def monthly_settlement_run(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _run.monthly_settlement_run(t, cal, job_dir(spark, "monthly_settlement_run", folder))

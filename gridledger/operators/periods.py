@@ -51,21 +51,34 @@ def month_columns(year: Column, month: Column) -> dict[str, Column]:
 class Calendar:
     """The months a job settles, from ``first`` to ``last`` inclusive."""
 
-    def __init__(self, spark: SparkSession, first, last):
+    def __init__(self, spark: SparkSession, first, last, months: list[tuple[int, int]] | None = None):
         self.spark = spark
         fy, fm = _parse_month(first)
         ly, lm = _parse_month(last)
-        months = []
-        y, m = fy, fm
-        while (y, m) <= (ly, lm):
-            months.append((y, m))
-            y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+        if months is None:
+            months = []
+            y, m = fy, fm
+            while (y, m) <= (ly, lm):
+                months.append((y, m))
+                y, m = (y + 1, 1) if m == 12 else (y, m + 1)
         if not months:
             raise ValueError(f"empty calendar {first}..{last}")
-        self.months = months
+        self.months = sorted(set(months))
         self.lo = dt.date(fy, fm, 1)
         self.hi = dt.date(ly + 1, 1, 1) if lm == 12 else dt.date(ly, lm + 1, 1)
 
+    @classmethod
+    def of_months(cls, spark: SparkSession, months) -> Calendar:
+        """A calendar of the given (year, month) pairs, not necessarily contiguous."""
+        months = sorted({_parse_month(m) for m in months})
+        if not months:
+            raise ValueError("empty calendar")
+        return cls(spark, months[0], months[-1], months)
+
+    @property
+    def last_day(self) -> dt.date:
+        return self.hi - dt.timedelta(days=1)
+
     @property
     def prior_lo(self) -> dt.date:
         return self.lo.replace(year=self.lo.year - 1)
