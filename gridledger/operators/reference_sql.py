@@ -306,6 +306,106 @@ initial_labelled AS (
   SELECT r.*, n.iso_zone,
          r.capacity / NULLIF(sum(r.capacity) OVER (PARTITION BY r.year, r.month, r.capacity_group), 0) AS capacity_share
   FROM initial_rows r JOIN zones n ON n.zone_id = r.zone_id
+),
+initial_stmt AS (
+        SELECT r.year, r.month, r.account_number, a.description, a.agency_code, a.utility_id, r.zone_id,
+               r.iso_zone, r.status, r.usage, r.capacity, coalesce(r.capacity_percent, 1.0) AS capacity_percent,
+               r.capacity_group, r.zone_bill, r.zone_usage, r.zone_share, r.total_usage, r.total_share,
+               r.zone_bill * r.zone_share AS zone_energy, r.ancillary_pool * r.total_share AS ancillary,
+               coalesce(r.adjustment_pool, 0) * r.total_share AS adjustment,
+               CASE r.capacity_group WHEN 1 THEN r.capacity_1_pool WHEN 2 THEN r.capacity_2_pool END
+                 * r.capacity_share AS capacity_alloc,
+               r.capacity_share,
+               r.zone_bill * r.zone_share + r.ancillary_pool * r.total_share
+                 + r.adjustment_pool * r.total_share
+                 + CASE r.capacity_group WHEN 1 THEN r.capacity_1_pool WHEN 2 THEN r.capacity_2_pool END
+                   * r.capacity_share AS initial_settlement
+        FROM initial_labelled r JOIN accounts a ON a.account_number = r.account_number
+),
+four_stmt AS (
+        SELECT t.year, t.month, t.zone_id, t.description, t.account_number, t.mwh, t.usage_share,
+               t.energy_cost, t.capacity,
+               CAST(o.ancillary AS DOUBLE) * t.usage_share AS ancillary,
+               CAST(o.adjustment AS DOUBLE) * t.usage_share AS adjustment,
+               CAST(o.initial_adjustment AS DOUBLE) * t.usage_share AS initial_adjustment,
+               CASE t.capacity_group WHEN 1 THEN CAST(o.capacity_1 AS DOUBLE)
+                    WHEN 2 THEN CAST(o.capacity_2 AS DOUBLE) END
+                 * (t.capacity / NULLIF(sum(t.capacity) OVER (PARTITION BY t.year, t.month, t.capacity_group), 0)) AS capacity_alloc,
+               t.zone_mwh, t.zone_cost, m.initial_energy_cost, t.zone_bill, t.capacity_group,
+               t.capacity / NULLIF(sum(t.capacity) OVER (PARTITION BY t.year, t.month, t.capacity_group), 0) AS capacity_share,
+               t.true_up
+        FROM true_up t
+        LEFT JOIN pools o ON o.bill_type = '4Month' AND o.year = t.year AND o.month = t.month
+        LEFT JOIN account_months m
+          ON m.account_number = t.account_number AND m.year = t.year AND m.month = t.month
+),
+adjusted_stmt AS (
+        SELECT s.year, s.month, n.iso_zone, a.zone_id, s.account_number, a.description, s.cost
+        FROM surcharged s JOIN accounts a ON a.account_number = s.account_number
+        JOIN zones n ON n.zone_id = a.zone_id
+),
+current_rows AS (
+  SELECT account_number, meter_number, read_date, hour, usage_kwh, kvarh, quality, loaded_at
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY account_number, meter_number, read_date, hour
+      ORDER BY loaded_at DESC, usage_kwh DESC NULLS LAST, kvarh DESC NULLS LAST, quality DESC NULLS LAST
+    ) AS rn
+    FROM meter_readings
+  ) WHERE rn = 1
+),
+valid_current AS (
+  SELECT * FROM current_rows WHERE hour BETWEEN 1 AND 24 AND usage_kwh IS NOT NULL
+),
+account_hours AS (
+  SELECT account_number, year(read_date) AS year, month(read_date) AS month, read_date, hour,
+         sum(usage_kwh) AS load
+  FROM valid_current GROUP BY account_number, read_date, hour
+),
+monthly_usage AS (
+  SELECT h.account_number, CAST(h.year AS INTEGER) AS year, CAST(h.month AS INTEGER) AS month,
+         sum(h.load) AS kwh, count(*) AS hours, any_value(m.meters) AS meters, max(h.load) AS peak_kwh,
+         CASE WHEN max(h.load) > 0
+              THEN sum(h.load) / (max(h.load) * 24 * day(last_day(make_date(h.year, h.month, 1)))) END AS load_factor
+  FROM account_hours h
+  JOIN (SELECT account_number, year(read_date) AS year, month(read_date) AS month,
+               count(DISTINCT meter_number) AS meters
+        FROM valid_current GROUP BY account_number, year(read_date), month(read_date)) m
+    ON m.account_number = h.account_number AND m.year = h.year AND m.month = h.month
+  GROUP BY h.account_number, h.year, h.month
+),
+zone_load AS (
+  SELECT a.zone_id, c.read_date, c.hour, sum(c.usage_kwh) AS kwh,
+         count(DISTINCT c.account_number) AS accounts, count(DISTINCT c.meter_number) AS meters
+  FROM valid_current c JOIN accounts a ON a.account_number = c.account_number
+  GROUP BY a.zone_id, c.read_date, c.hour
+),
+hour_price AS (
+  SELECT zone_id, price_date, hour, avg(lbmp) AS price
+  FROM day_ahead_lbmp WHERE lbmp IS NOT NULL GROUP BY zone_id, price_date, hour
+),
+tags AS (
+  SELECT account_number, date_start, date_end, peak_date, peak_hour, capacity_kw, import_id
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY account_number, date_start
+      ORDER BY import_id DESC, capacity_kw DESC NULLS LAST, date_end DESC, peak_date DESC, peak_hour DESC
+    ) AS rn
+    FROM iso_peaks
+    WHERE month(date_start) = 5 AND day(date_start) = 1
+      AND date_end = make_date(year(date_start) + 1, 4, 30)
+  ) WHERE rn = 1
+),
+run_summary AS (
+  SELECT 'peak_capacity' AS statement, year, month, count(*) AS rows, sum(cost) AS amount
+  FROM peak GROUP BY year, month
+  UNION ALL
+  SELECT 'initial_settlement', year, month, count(*), sum(initial_settlement) FROM initial_stmt GROUP BY year, month
+  UNION ALL
+  SELECT 'four_month_settlement', year, month, count(*),
+         sum(coalesce(energy_cost, 0) + coalesce(true_up, 0)) FROM four_stmt GROUP BY year, month
+  UNION ALL
+  SELECT 'adjusted_cost', year, month, count(*), sum(cost) FROM adjusted_stmt GROUP BY year, month
 )
 """
 
@@ -345,10 +445,7 @@ _FINAL = {
         SELECT year, month, account_number, utility_id, energy, volumetric, capacity, total
         FROM rollup_total""",
     "tariff_surcharge": "SELECT * FROM surcharged",
-    "adjusted_cost": """
-        SELECT s.year, s.month, n.iso_zone, a.zone_id, s.account_number, a.description, s.cost
-        FROM surcharged s JOIN accounts a ON a.account_number = s.account_number
-        JOIN zones n ON n.zone_id = a.zone_id""",
+    "adjusted_cost": "SELECT * FROM adjusted_stmt",
     "settlement_population": """
         SELECT bill_type, year, month, account_number, zone_id, capacity_group, capacity, zone_bill
         FROM population_i
@@ -369,45 +466,265 @@ _FINAL = {
                CAST(o.initial_adjustment AS DOUBLE) * p.usage_share AS initial_adjustment
         FROM population_4 p LEFT JOIN pools o
           ON o.bill_type = '4Month' AND o.year = p.year AND o.month = p.month""",
+    "initial_settlement": "SELECT * FROM initial_stmt",
+    "four_month_settlement": "SELECT * FROM four_stmt",
     "zone_true_up": """
         SELECT year, month, account_number, zone_id, mwh, energy_cost, zone_mwh, zone_cost, zone_bill,
                true_up FROM true_up""",
-    "initial_settlement": """
-        SELECT r.year, r.month, r.account_number, a.description, a.agency_code, a.utility_id, r.zone_id,
-               r.iso_zone, r.status, r.usage, r.capacity, coalesce(r.capacity_percent, 1.0) AS capacity_percent,
-               r.capacity_group, r.zone_bill, r.zone_usage, r.zone_share, r.total_usage, r.total_share,
-               r.zone_bill * r.zone_share AS zone_energy, r.ancillary_pool * r.total_share AS ancillary,
-               coalesce(r.adjustment_pool, 0) * r.total_share AS adjustment,
-               CASE r.capacity_group WHEN 1 THEN r.capacity_1_pool WHEN 2 THEN r.capacity_2_pool END
-                 * r.capacity_share AS capacity_alloc,
-               r.capacity_share,
-               r.zone_bill * r.zone_share + r.ancillary_pool * r.total_share
-                 + r.adjustment_pool * r.total_share
-                 + CASE r.capacity_group WHEN 1 THEN r.capacity_1_pool WHEN 2 THEN r.capacity_2_pool END
-                   * r.capacity_share AS initial_settlement
-        FROM initial_labelled r JOIN accounts a ON a.account_number = r.account_number""",
-    "four_month_settlement": """
-        SELECT t.year, t.month, t.zone_id, t.description, t.account_number, t.mwh, t.usage_share,
-               t.energy_cost, t.capacity,
-               CAST(o.ancillary AS DOUBLE) * t.usage_share AS ancillary,
-               CAST(o.adjustment AS DOUBLE) * t.usage_share AS adjustment,
-               CAST(o.initial_adjustment AS DOUBLE) * t.usage_share AS initial_adjustment,
-               CASE t.capacity_group WHEN 1 THEN CAST(o.capacity_1 AS DOUBLE)
-                    WHEN 2 THEN CAST(o.capacity_2 AS DOUBLE) END
-                 * (t.capacity / NULLIF(sum(t.capacity) OVER (PARTITION BY t.year, t.month, t.capacity_group), 0)) AS capacity_alloc,
-               t.zone_mwh, t.zone_cost, m.initial_energy_cost, t.zone_bill, t.capacity_group,
-               t.capacity / NULLIF(sum(t.capacity) OVER (PARTITION BY t.year, t.month, t.capacity_group), 0) AS capacity_share,
-               t.true_up
-        FROM true_up t
-        LEFT JOIN pools o ON o.bill_type = '4Month' AND o.year = t.year AND o.month = t.month
-        LEFT JOIN account_months m
-          ON m.account_number = t.account_number AND m.year = t.year AND m.month = t.month""",
+    "merge_meter_readings": "SELECT * FROM current_rows",
+    "monthly_account_usage": """
+        SELECT account_number, year, month, kwh, hours, meters, peak_kwh, load_factor FROM monthly_usage""",
+    "zone_hourly_load": "SELECT * FROM zone_load",
+    "reading_completeness": """
+        SELECT account_number, meter_number, CAST(year(read_date) AS INTEGER) AS year,
+               CAST(month(read_date) AS INTEGER) AS month,
+               CAST(count(DISTINCT read_date) AS INTEGER) AS active_days,
+               CAST(count(DISTINCT CASE WHEN hour BETWEEN 1 AND 24
+                                        THEN CAST(read_date AS VARCHAR) || ':' || CAST(hour AS VARCHAR) END) AS INTEGER) AS present_hours,
+               CAST(count(DISTINCT read_date) * 24
+                    - count(DISTINCT CASE WHEN hour BETWEEN 1 AND 24
+                                          THEN CAST(read_date AS VARCHAR) || ':' || CAST(hour AS VARCHAR) END) AS INTEGER) AS missing_in_days,
+               count(*) FILTER (WHERE hour NOT BETWEEN 1 AND 24) AS bad_hours
+        FROM meter_readings
+        GROUP BY account_number, meter_number, year(read_date), month(read_date)""",
+    "duplicate_reading_report": """
+        SELECT account_number, CAST(year(read_date) AS INTEGER) AS year, CAST(month(read_date) AS INTEGER) AS month,
+               CAST(sum(n_rows) AS BIGINT) AS rows, CAST(sum(n_rows - n_distinct) AS BIGINT) AS exact_repeats,
+               count(*) FILTER (WHERE n_distinct >= 2) AS multi_delivered,
+               count(*) FILTER (WHERE n_usage >= 2) AS conflicting
+        FROM (
+          SELECT r.account_number, r.meter_number, r.read_date, r.hour, count(*) AS n_rows,
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM meter_readings d
+                   WHERE d.account_number = r.account_number AND d.meter_number = r.meter_number
+                     AND d.read_date = r.read_date AND d.hour = r.hour)) AS n_distinct,
+                 count(DISTINCT r.usage_kwh) AS n_usage
+          FROM meter_readings r
+          GROUP BY r.account_number, r.meter_number, r.read_date, r.hour
+        )
+        GROUP BY account_number, year(read_date), month(read_date)""",
+    "late_reading_report": """
+        SELECT CAST(year(read_date) AS INTEGER) AS year, CAST(month(read_date) AS INTEGER) AS month,
+               CASE WHEN lag <= 7 THEN '0-7' WHEN lag <= 30 THEN '8-30' WHEN lag <= 120 THEN '31-120'
+                    ELSE '121+' END AS band,
+               count(*) AS rows, sum(usage_kwh) AS kwh, count(DISTINCT account_number) AS accounts
+        FROM (SELECT *, datediff('day', read_date, (DATE '1970-01-01' + CAST(floor(epoch(loaded_at) / 86400) AS INTEGER))) AS lag FROM meter_readings)
+        GROUP BY ALL""",
+    "estimated_reading_share": """
+        SELECT account_number, CAST(year(read_date) AS INTEGER) AS year, CAST(month(read_date) AS INTEGER) AS month,
+               count(*) AS rows, count(*) FILTER (WHERE upper(trim(quality)) = 'E') AS estimated,
+               count(*) FILTER (WHERE quality IS NULL) AS unknown,
+               count(*) FILTER (WHERE upper(trim(quality)) = 'E') / count(*) AS share
+        FROM current_rows GROUP BY account_number, year(read_date), month(read_date)""",
+    "metered_vs_recorded_usage": """
+        SELECT m.account_number, m.year, m.month, m.original_kwh, c.metered_kwh,
+               c.metered_kwh - m.original_kwh AS difference, c.metered_kwh / NULLIF(m.original_kwh, 0) AS ratio
+        FROM account_months m LEFT JOIN (
+          SELECT account_number, year(read_date) AS year, month(read_date) AS month, sum(usage_kwh) AS metered_kwh
+          FROM current_rows GROUP BY ALL
+        ) c ON c.account_number = m.account_number AND c.year = m.year AND c.month = m.month""",
+    "usage_anomaly_flags": """
+        WITH med AS (SELECT account_number, meter_number, median(usage_kwh) AS med FROM valid_current GROUP BY ALL),
+        dev AS (SELECT c.*, m.med, abs(c.usage_kwh - m.med) AS dev FROM valid_current c
+                JOIN med m ON m.account_number = c.account_number AND m.meter_number = c.meter_number),
+        mad AS (SELECT account_number, meter_number, median(dev) AS mad FROM dev GROUP BY ALL)
+        SELECT d.account_number, d.meter_number, d.read_date, d.hour, d.usage_kwh, d.med, m.mad,
+               CASE WHEN d.usage_kwh < 0 THEN 'negative' ELSE 'outlier' END AS reason
+        FROM dev d JOIN mad m ON m.account_number = d.account_number AND m.meter_number = d.meter_number
+        WHERE d.usage_kwh < 0 OR (m.mad > 0 AND d.dev > 10 * m.mad)""",
+    "missing_hour_imputation": """
+        WITH p AS (SELECT account_number, meter_number, read_date, hour, usage_kwh FROM valid_current
+                   WHERE usage_kwh >= 0),
+        days AS (SELECT account_number, meter_number, read_date FROM p GROUP BY ALL
+                 HAVING count(*) BETWEEN 20 AND 23),
+        gaps AS (SELECT d.*, CAST(h.hour AS INTEGER) AS hour FROM days d CROSS JOIN generate_series(1, 24) h(hour)
+                 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.account_number = d.account_number
+                   AND p.meter_number = d.meter_number AND p.read_date = d.read_date AND p.hour = h.hour)),
+        near AS (
+          SELECT g.account_number, g.meter_number, g.read_date, g.hour,
+                 max(p.hour) FILTER (WHERE p.hour < g.hour) AS h0, arg_max(p.usage_kwh, p.hour) FILTER (WHERE p.hour < g.hour) AS v0,
+                 min(p.hour) FILTER (WHERE p.hour > g.hour) AS h1, arg_min(p.usage_kwh, p.hour) FILTER (WHERE p.hour > g.hour) AS v1
+          FROM gaps g JOIN p ON p.account_number = g.account_number AND p.meter_number = g.meter_number
+           AND p.read_date = g.read_date
+          GROUP BY g.account_number, g.meter_number, g.read_date, g.hour)
+        SELECT account_number, meter_number, read_date, hour,
+               CASE WHEN h0 IS NULL THEN v1 WHEN h1 IS NULL THEN v0
+                    ELSE v0 + (v1 - v0) * (hour - h0) / CAST(h1 - h0 AS DOUBLE) END AS usage_kwh
+        FROM near""",
+    "year_over_year_usage": """
+        SELECT n.account_number, n.year, n.month, n.kwh, p.kwh AS prior_kwh, n.kwh - p.kwh AS change,
+               n.kwh / NULLIF(p.kwh, 0) AS ratio
+        FROM monthly_usage n JOIN monthly_usage p
+          ON p.account_number = n.account_number AND p.year = n.year - 1 AND p.month = n.month""",
+    "rolling_usage_12m": """
+        SELECT n.account_number, n.year, n.month, sum(p.kwh) AS kwh_12m, CAST(count(*) AS INTEGER) AS months_present
+        FROM monthly_usage n JOIN monthly_usage p
+          ON p.account_number = n.account_number
+         AND p.year * 12 + p.month BETWEEN n.year * 12 + n.month - 11 AND n.year * 12 + n.month
+        GROUP BY n.account_number, n.year, n.month""",
+    "load_weighted_price": """
+        SELECT l.zone_id, CAST(year(l.read_date) AS INTEGER) AS year, CAST(month(l.read_date) AS INTEGER) AS month,
+               sum(l.kwh) AS kwh, sum(l.kwh * p.price) / NULLIF(sum(l.kwh), 0) AS weighted_price,
+               any_value(a.average_price) AS average_price
+        FROM zone_load l JOIN hour_price p ON p.zone_id = l.zone_id AND p.price_date = l.read_date AND p.hour = l.hour
+        LEFT JOIN (SELECT zone_id, year(price_date) AS year, month(price_date) AS month, avg(price) AS average_price
+                   FROM hour_price GROUP BY ALL) a
+          ON a.zone_id = l.zone_id AND a.year = year(l.read_date) AND a.month = month(l.read_date)
+        GROUP BY l.zone_id, year(l.read_date), month(l.read_date)""",
+    "price_gap_report": """
+        WITH bounds AS (SELECT min(month_start) AS lo, CAST(max(next_start) - INTERVAL 1 DAY AS DATE) AS hi FROM periods),
+        series AS (
+          SELECT 'day_ahead' AS source, zone_id AS series_id, price_date, hour, lbmp FROM day_ahead_lbmp
+          UNION ALL SELECT 'subzone', subzone_id, price_date, hour, lbmp FROM subzone_hours),
+        inspan AS (SELECT s.* FROM series s, bounds b WHERE s.price_date BETWEEN b.lo AND b.hi),
+        ids AS (SELECT DISTINCT source, series_id FROM inspan),
+        days AS (SELECT i.source, i.series_id, CAST(d.d AS DATE) AS price_date
+                 FROM ids i, bounds b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) d(d)),
+        per_hour AS (SELECT source, series_id, price_date, hour, count(*) AS n,
+                            count(*) FILTER (WHERE lbmp IS NULL) AS nulls FROM inspan GROUP BY ALL),
+        missing AS (
+          SELECT d.source, d.series_id, d.price_date, list(CAST(h.h AS INTEGER) ORDER BY h.h) AS missing_hours
+          FROM days d CROSS JOIN generate_series(1, 24) h(h)
+          WHERE NOT EXISTS (SELECT 1 FROM per_hour x WHERE x.source = d.source AND x.series_id = d.series_id
+                            AND x.price_date = d.price_date AND x.hour = h.h)
+          GROUP BY ALL),
+        per_day AS (
+          SELECT source, series_id, price_date, CAST(sum(nulls) AS INTEGER) AS null_prices,
+                 list(hour ORDER BY hour) FILTER (WHERE n > 1) AS repeated_hours
+          FROM per_hour GROUP BY ALL)
+        SELECT d.source, d.series_id, d.price_date,
+               coalesce(m.missing_hours, CAST([] AS INTEGER[])) AS missing_hours,
+               coalesce(p.null_prices, 0) AS null_prices,
+               coalesce(p.repeated_hours, CAST([] AS INTEGER[])) AS repeated_hours
+        FROM days d
+        LEFT JOIN missing m ON m.source = d.source AND m.series_id = d.series_id AND m.price_date = d.price_date
+        LEFT JOIN per_day p ON p.source = d.source AND p.series_id = d.series_id AND p.price_date = d.price_date
+        WHERE m.missing_hours IS NOT NULL OR coalesce(p.null_prices, 0) > 0 OR len(p.repeated_hours) > 0""",
+    "coincident_peak_tags": """
+        WITH sys AS (SELECT read_date, hour, sum(kwh) AS kwh FROM zone_load GROUP BY ALL),
+        ranked AS (SELECT year(read_date) AS summer, read_date, hour,
+                          row_number() OVER (PARTITION BY year(read_date) ORDER BY kwh DESC, read_date, hour) AS rn
+                   FROM sys WHERE month(read_date) IN (6, 7, 8)),
+        peaks AS (SELECT make_date(summer + 1, 5, 1) AS date_start, read_date AS peak_date, hour AS peak_hour
+                  FROM ranked WHERE rn = 1),
+        derived AS (SELECT c.account_number, p.date_start, p.peak_date, p.peak_hour, sum(c.usage_kwh) AS derived_kw
+                    FROM valid_current c JOIN accounts a ON a.account_number = c.account_number
+                    JOIN peaks p ON c.read_date = p.peak_date AND c.hour = p.peak_hour GROUP BY ALL)
+        SELECT d.account_number, d.date_start, d.peak_date, d.peak_hour, d.derived_kw, t.capacity_kw AS tagged_kw,
+               d.derived_kw - t.capacity_kw AS difference
+        FROM derived d LEFT JOIN tags t ON t.account_number = d.account_number AND t.date_start = d.date_start""",
+    "ingest_peaks": "SELECT * FROM tags",
+    "peak_tag_changes": """
+        SELECT n.account_number, n.date_start, p.capacity_kw AS prior_kw, n.capacity_kw,
+               n.capacity_kw / NULLIF(p.capacity_kw, 0) AS ratio,
+               (n.capacity_kw / NULLIF(p.capacity_kw, 0)) IS NULL
+                 OR abs(n.capacity_kw / NULLIF(p.capacity_kw, 0) - 1) > 0.2 AS flagged
+        FROM tags n JOIN tags p
+          ON p.account_number = n.account_number AND p.date_start = CAST(n.date_start - INTERVAL 1 YEAR AS DATE)
+        WHERE n.capacity_kw IS NOT NULL AND p.capacity_kw IS NOT NULL""",
+    "top_accounts_by_cost": """
+        SELECT year, month, zone_id, CAST(rank AS INTEGER) AS rank, account_number, cost FROM (
+          SELECT *, row_number() OVER (PARTITION BY year, month, zone_id ORDER BY cost DESC, account_number) AS rank
+          FROM adjusted_stmt WHERE cost IS NOT NULL) WHERE rank <= 10""",
+    "agency_monthly_cost": """
+        SELECT CASE WHEN upper(trim(a.agency_code)) IS NULL OR upper(trim(a.agency_code)) = '' THEN 'UNKNOWN'
+                    ELSE upper(trim(a.agency_code)) END AS agency,
+               c.year, c.month, sum(c.cost) AS cost, count(DISTINCT c.account_number) AS accounts
+        FROM adjusted_stmt c JOIN accounts a ON a.account_number = c.account_number
+        GROUP BY 1, c.year, c.month""",
+    "unsettled_accounts": """
+        WITH b AS (SELECT DISTINCT year, month, account_number, utility_id, zone_id FROM billable
+                   WHERE (year, month) IN (SELECT year, month FROM iso_bill_lines WHERE bill_type = '4Month'))
+        SELECT b.year, b.month, b.account_number,
+               CASE WHEN b.utility_id NOT IN (1, 2, 3, 4) THEN 'unsupported_utility'
+                    WHEN NOT EXISTS (SELECT 1 FROM usage_summary s WHERE s.year = b.year AND s.month = b.month
+                                     AND s.account_number = b.account_number) THEN 'no_priced_usage'
+                    WHEN NOT EXISTS (SELECT 1 FROM prorated c WHERE c.year = b.year AND c.month = b.month
+                                     AND c.account_number = b.account_number) THEN 'no_capacity_tag'
+                    WHEN NOT EXISTS (SELECT 1 FROM energy_bills e WHERE e.bill_type = '4Month' AND e.year = b.year
+                                     AND e.month = b.month AND e.zone_id = b.zone_id) THEN 'no_zone_bill'
+                    WHEN NOT EXISTS (SELECT 1 FROM account_months m WHERE m.year = b.year AND m.month = b.month
+                                     AND m.account_number = b.account_number) THEN 'no_account_month'
+               END AS reason
+        FROM b
+        WHERE NOT EXISTS (SELECT 1 FROM four_stmt f WHERE f.year = b.year AND f.month = b.month
+                          AND f.account_number = b.account_number)""",
+    "settlement_reconciliation": """
+        SELECT bill_type, year, month, zone_id, any_value(zone_bill) AS zone_bill, sum(term) AS allocated,
+               any_value(zone_bill) - sum(term) AS gap, count(*) FILTER (WHERE has_null) AS null_terms
+        FROM (
+          SELECT 'I' AS bill_type, year, month, zone_id, zone_bill, coalesce(zone_bill * zone_share, 0) AS term,
+                 zone_bill * zone_share IS NULL AS has_null FROM zone_alloc
+          UNION ALL
+          SELECT '4Month', year, month, zone_id, zone_bill, coalesce(energy_cost, 0) + coalesce(true_up, 0),
+                 energy_cost IS NULL OR true_up IS NULL FROM true_up
+        ) GROUP BY bill_type, year, month, zone_id""",
+    "settlement_drift": """
+        WITH both_bills AS (SELECT year, month FROM iso_bill_lines GROUP BY year, month
+                            HAVING count(*) FILTER (WHERE bill_type = 'I') > 0
+                               AND count(*) FILTER (WHERE bill_type = '4Month') > 0),
+        i AS (SELECT year, month, account_number, sum(initial_settlement) AS initial_total FROM initial_stmt
+              WHERE (year, month) IN (SELECT year, month FROM both_bills) GROUP BY ALL),
+        f AS (SELECT year, month, account_number,
+                     sum(coalesce(energy_cost, 0) + coalesce(ancillary, 0) + coalesce(adjustment, 0)
+                         + coalesce(capacity_alloc, 0) + coalesce(true_up, 0)) AS final_total
+              FROM four_stmt WHERE (year, month) IN (SELECT year, month FROM both_bills) GROUP BY ALL)
+        SELECT coalesce(i.year, f.year) AS year, coalesce(i.month, f.month) AS month,
+               coalesce(i.account_number, f.account_number) AS account_number, i.initial_total, f.final_total,
+               f.final_total - i.initial_total AS drift
+        FROM i FULL OUTER JOIN f ON f.year = i.year AND f.month = i.month AND f.account_number = i.account_number""",
+    "tariff_vs_market_cost": """
+        SELECT t.year, t.month, t.account_number, t.tariff_cost, m.market_cost, t.tariff_cost - m.market_cost AS difference
+        FROM tariff_cost t LEFT JOIN (
+          SELECT b.year, b.month, b.account_number, sum(b.usage_kwh * p.price / 1000) AS market_cost
+          FROM billable b JOIN hour_price p ON p.zone_id = b.zone_id AND p.price_date = b.read_date AND p.hour = b.hour
+          WHERE b.utility_id = 1 AND b.usage_kwh IS NOT NULL GROUP BY ALL
+        ) m ON m.year = t.year AND m.month = t.month AND m.account_number = t.account_number""",
+    "ufe_zone_summary": """
+        SELECT s.utility_id, s.zone_id, s.year, s.month, sum(s.adjusted_usage) AS adjusted_kwh,
+               sum(u.ufe_usage - u.adjusted_usage) AS ufe_kwh_added,
+               count(*) FILTER (WHERE u.account_number IS NULL) AS dropped_rows,
+               count(*) FILTER (WHERE u.account_number IS NOT NULL AND u.ufe_usage IS NULL) AS null_rows
+        FROM standard s LEFT JOIN settle_usage u
+          ON u.year = s.year AND u.month = s.month AND u.account_number = s.account_number
+         AND u.meter_number = s.meter_number AND u.read_date = s.read_date AND u.hour = s.hour
+         AND u.usage_kwh IS NOT DISTINCT FROM s.usage_kwh
+        WHERE s.utility_id IN (1, 2, 3, 4)
+        GROUP BY s.utility_id, s.zone_id, s.year, s.month""",
+    "ingest_meter_readings": """
+        SELECT DISTINCT r.*, CAST(year(r.read_date) AS INTEGER) AS year, CAST(month(r.read_date) AS INTEGER) AS month
+        FROM meter_readings r
+        WHERE r.account_number IN (SELECT account_number FROM accounts)
+          AND r.hour BETWEEN 1 AND 24 AND r.usage_kwh >= 0""",
+    "ingest_accounts": """
+        SELECT account_number, len(reasons) = 0 AS valid, reasons FROM (
+          SELECT a.account_number, list_filter([
+            CASE WHEN a.utility_id IS NULL OR a.utility_id NOT IN (1, 2, 3, 4) THEN 'unknown_utility' END,
+            CASE WHEN a.zone_id NOT IN (SELECT zone_id FROM zones) OR a.zone_id IS NULL THEN 'unlabelled_zone' END,
+            CASE WHEN a.cancel_date < a.go_live_date THEN 'cancel_before_go_live' END,
+            CASE WHEN a.voltage_level IS NULL THEN 'missing_voltage' END,
+            CASE WHEN a.service_class IS NULL OR trim(a.service_class) = '' THEN 'missing_service_class' END
+          ], lambda x: x IS NOT NULL) AS reasons
+          FROM accounts a)""",
+    "ingest_bill_lines": """
+        SELECT bill_type, year, month, zone_id, amount AS energy_cost FROM (
+          SELECT *, count(*) OVER (PARTITION BY bill_type, year, month, charge_code, zone_id) AS n
+          FROM iso_bill_lines
+          WHERE bill_type IN ('I', '4Month')
+            AND charge_code IN ('ANCILLARY', 'ADJUSTMENT', 'ICAP', 'ICAP_LHV', 'ENERGY')
+            AND ((charge_code = 'ENERGY') = (zone_id IS NOT NULL))
+        ) WHERE n = 1 AND charge_code = 'ENERGY'""",
+    "monthly_settlement_run": """
+        SELECT statement, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, rows,
+               CAST(amount AS DOUBLE) AS amount FROM run_summary""",
 }
 
 
 def reference_sql(name: str) -> str:
     """Complete reference SQL of the query ``name``."""
-    return f"WITH {_STEPS.strip()}\n{_FINAL[name].strip()}"
+    final = _FINAL[name].strip()
+    if final.startswith("WITH "):
+        return f"WITH {_STEPS.strip()},\n{final[5:]}"
+    return f"WITH {_STEPS.strip()}\n{final}"
 
 
 REFERENCE_SQL: dict[str, str] = {name: reference_sql(name) for name in _FINAL}

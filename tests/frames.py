@@ -20,7 +20,9 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return float(value)
     if isinstance(value, pd.Timestamp):
-        return value.isoformat()
+        value = value.to_pydatetime()
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (dt.datetime, dt.date)):
         return value.isoformat()
     if hasattr(value, "tolist"):
