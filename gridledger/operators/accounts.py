@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.operators import rules
 from gridledger.operators.periods import Calendar
 
@@ -25,11 +27,13 @@ def _active_rows(tables, cal: Calendar, columns: list[str]) -> DataFrame:
     )
 
 
+@shared
 def current_accounts(tables, cal: Calendar) -> DataFrame:
     """Accounts active in each month of the calendar, whatever their utility or zone."""
     return _active_rows(tables, cal, []).select("year", "month", "account_number")
 
 
+@shared
 def account_cohorts(tables, cal: Calendar) -> DataFrame:
     """Active accounts split into those live a year earlier (``Prior``) and new ones.
 
@@ -43,6 +47,7 @@ def account_cohorts(tables, cal: Calendar) -> DataFrame:
     return rows.select("year", "month", "account_number", status.alias("status"))
 
 
+@shared
 def capacity_group(tables, cal: Calendar) -> DataFrame:
     """Each account's capacity pool group in every month of the calendar."""
     rows = cal.expand(tables.accounts.select("account_number", "utility_id"))

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.functions.columns import ratio, round_half_away
 from gridledger.operators.capacity import prorated_capacity
 from gridledger.operators.periods import Calendar
@@ -38,6 +40,7 @@ def attach_totals(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFr
     return rows.join(F.broadcast(renamed), cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
+@shared
 def pools_as_double(tables, bill_type: str) -> DataFrame:
     pools = bill_pools(tables).filter(F.col("bill_type") == F.lit(bill_type))
     return pools.select(
@@ -54,6 +57,7 @@ def _zone_bills(tables, bill_type: str) -> DataFrame:
     return zone_energy_bills(tables).filter(F.col("bill_type") == F.lit(bill_type)).drop("bill_type")
 
 
+@shared
 def initial_population(tables, cal: Calendar) -> DataFrame:
     """Accounts sharing each month's initial bill, with their usage estimate and capacity.
 
@@ -71,6 +75,7 @@ def initial_population(tables, cal: Calendar) -> DataFrame:
     return rows.withColumn("bill_type", F.lit(INITIAL))
 
 
+@shared
 def four_month_population(tables, cal: Calendar) -> DataFrame:
     """Accounts sharing each month's four-month bill, with their priced usage and capacity.
 
@@ -95,9 +100,19 @@ def settlement_population(tables, cal: Calendar) -> DataFrame:
     return initial.unionByName(four)
 
 
-def with_zone_energy(rows: DataFrame) -> DataFrame:
-    """Split the zone's energy bill by each row's rounded share of the zone's usage."""
-    totals = rows.groupBy("year", "month", "zone_id").agg(F.sum("usage").alias("zone_usage"))
+def zone_usage_totals(base: DataFrame) -> DataFrame:
+    return base.groupBy("year", "month", "zone_id").agg(F.sum("usage").alias("zone_usage"))
+
+
+def with_zone_energy(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Split the zone's energy bill by each row's rounded share of the zone's usage.
+
+    ``totals`` (from :func:`zone_usage_totals`) defaults to the totals of
+    ``rows``.  Statements pass totals of their base population, so that each
+    total refers to the population's plan once instead of to every enriched
+    frame built on it.
+    """
+    totals = totals if totals is not None else zone_usage_totals(rows)
     rows = attach_totals(rows, totals, ["year", "month", "zone_id"])
     zone_share = round_half_away(ratio(F.col("usage"), F.col("zone_usage")), 8)
     return rows.withColumn("zone_share", zone_share).withColumn(
@@ -105,15 +120,22 @@ def with_zone_energy(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_capacity_alloc(rows: DataFrame, pools: DataFrame) -> DataFrame:
+GROUP_KEYS = ["bill_type", "year", "month", "capacity_group"]
+
+
+def capacity_group_totals(base: DataFrame) -> DataFrame:
+    return base.groupBy(*GROUP_KEYS).agg(F.sum("capacity").alias("group_total"))
+
+
+def with_capacity_alloc(rows: DataFrame, pools: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Split each group's capacity pool by the row's share of the group's capacity.
 
     ``rows`` carries ``bill_type``; ``pools`` holds the double-valued pools per
-    bill type and month.
+    bill type and month; ``totals`` (from :func:`capacity_group_totals`)
+    defaults to the totals of ``rows``.
     """
-    keys = ["bill_type", "year", "month", "capacity_group"]
-    totals = rows.groupBy(*keys).agg(F.sum("capacity").alias("group_total"))
-    rows = attach_totals(rows, totals, keys)
+    totals = totals if totals is not None else capacity_group_totals(rows)
+    rows = attach_totals(rows, totals, GROUP_KEYS)
     capacity_pools = pools.select(
         "bill_type", "year", "month",
         F.col("capacity_1_pool").alias("_pool_1"), F.col("capacity_2_pool").alias("_pool_2"),
@@ -139,16 +161,21 @@ def with_usage_pools(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_true_up(rows: DataFrame) -> DataFrame:
-    """Spread the gap between the zone's bill and its computed cost over the zone by MWh."""
-    totals = rows.groupBy("year", "month", "zone_id").agg(
+def zone_cost_totals(base: DataFrame) -> DataFrame:
+    return base.groupBy("year", "month", "zone_id").agg(
         F.sum("mwh").alias("zone_mwh"), F.sum("energy_cost").alias("zone_cost")
     )
+
+
+def with_true_up(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Spread the gap between the zone's bill and its computed cost over the zone by MWh."""
+    totals = totals if totals is not None else zone_cost_totals(rows)
     rows = attach_totals(rows, totals, ["year", "month", "zone_id"])
     true_up = (F.col("zone_bill") - F.col("zone_cost")) * ratio(F.col("mwh"), F.col("zone_mwh"))
     return rows.withColumn("true_up", true_up)
 
 
+@shared
 def all_pools(tables) -> DataFrame:
     """Double-valued pools of both bill types, keyed by bill type and month."""
     return pools_as_double(tables, INITIAL).withColumn("bill_type", F.lit(INITIAL)).unionByName(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.operators import rules
 from gridledger.operators.accounts import is_active
 from gridledger.operators.periods import Calendar
@@ -16,6 +18,7 @@ PEAK_CAPACITY_COLUMNS = [
 ]
 
 
+@shared
 def _peak_rows(tables, cal: Calendar, rate: float = 1.0, utility_id: int | None = None) -> DataFrame:
     """Peak tags of active served accounts, once per month of the tag's capability year.
 
@@ -45,11 +48,13 @@ def _peak_rows(tables, cal: Calendar, rate: float = 1.0, utility_id: int | None
     )
 
 
+@shared
 def peak_capacity(tables, cal: Calendar, rate: float = 1.0, utility_id: int | None = None) -> DataFrame:
     """Peak tags that apply in each month, with capacity group and ``cost = rate x capacity``."""
     return _peak_rows(tables, cal, rate, utility_id).select(*PEAK_CAPACITY_COLUMNS)
 
 
+@shared
 def prorated_capacity(tables, cal: Calendar) -> DataFrame:
     """Each active account's billable capacity per month: tag times capacity percent.
 
@@ -68,6 +73,7 @@ def prorated_capacity(tables, cal: Calendar) -> DataFrame:
     ).distinct()
 
 
+@shared
 def capacity_charge(tables, cal: Calendar) -> DataFrame:
     """Monthly capacity charge: rate x tag x percent, for accounts with a recorded month.
 

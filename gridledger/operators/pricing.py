@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.functions.columns import ratio, round_half_away
 from gridledger.operators import rules
 from gridledger.operators.capacity import capacity_charge
@@ -31,6 +33,7 @@ def _tariff_readings(billable: DataFrame) -> DataFrame:
     return billable.filter(rules.uses(F.col("utility_id"), rules.PRICING_METHOD, "tariff"))
 
 
+@shared
 def tariff_energy_cost(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Hourly tariff cost of tariff-priced readings on raw usage, repeats included.
 
@@ -55,6 +58,7 @@ def tariff_energy_cost(tables, cal: Calendar, billable: DataFrame | None = None)
     )
 
 
+@shared
 def merchant_charge(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Hourly cost with the merchant function charge: ``base x f + usage x c + base``.
 
@@ -68,6 +72,7 @@ def merchant_charge(tables, cal: Calendar, billable: DataFrame | None = None) ->
     )
 
 
+@shared
 def tariff_account_cost(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Monthly tariff cost per account, times its special loss factor (1 when absent)."""
     hours = merchant_charge(tables, cal, billable)
@@ -78,6 +83,7 @@ def tariff_account_cost(tables, cal: Calendar, billable: DataFrame | None = None
     return rows.select(*KEY, cost.alias("tariff_cost"))
 
 
+@shared
 def day_ahead_energy_cost(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Monthly cost of loss-adjusted usage at the zone's day-ahead price.
 
@@ -98,6 +104,7 @@ def day_ahead_energy_cost(tables, cal: Calendar, billable: DataFrame | None = No
     )
 
 
+@shared
 def volumetric_charge(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Monthly merchant + supply + ancillary charge on raw usage of day-ahead utilities."""
     billable = billable if billable is not None else billable_readings(tables, cal)
@@ -108,6 +115,7 @@ def volumetric_charge(tables, cal: Calendar, billable: DataFrame | None = None)
     return joined.select(*KEY, (F.col("usage") * F.col("adder")).alias("volumetric"))
 
 
+@shared
 def account_cost_rollup(tables, cal: Calendar) -> DataFrame:
     """Per account and month, the cost components of its utility's pricing method and their total.
 
@@ -148,6 +156,7 @@ def account_cost_rollup(tables, cal: Calendar) -> DataFrame:
     return rolled.select(*KEY, "utility_id", "energy", "volumetric", "capacity", total.alias("total"))
 
 
+@shared
 def tariff_surcharge(tables, cal: Calendar) -> DataFrame:
     """Cost after the account's surcharge fraction: ``total x (1 + surcharge)``, 0 when absent."""
     rolled = account_cost_rollup(tables, cal)
@@ -159,6 +168,7 @@ def tariff_surcharge(tables, cal: Calendar) -> DataFrame:
     )
 
 
+@shared
 def subzone_energy_cost(tables, cal: Calendar) -> DataFrame:
     """Hourly cost of settlement usage at each matching settlement subzone's price.
 
@@ -177,6 +187,7 @@ def subzone_energy_cost(tables, cal: Calendar) -> DataFrame:
     )
 
 
+@shared
 def account_usage_summary(tables, cal: Calendar) -> DataFrame:
     """Per account and month: adjusted MWh, share of the month's priced usage, and energy cost.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.functions.columns import require_unique
 from gridledger.operators import rules
 from gridledger.operators.periods import Calendar
@@ -18,10 +20,12 @@ POOL_CODES = ("ANCILLARY", "ADJUSTMENT", "ICAP", "ICAP_LHV")
 ENERGY_CODE = "ENERGY"
 
 
+@shared
 def checked_utility_rates(tables) -> DataFrame:
     return require_unique(tables.utility_rates, ["utility_id", "year", "month"], "utility_rates")
 
 
+@shared
 def checked_bill_lines(tables) -> DataFrame:
     return require_unique(
         tables.iso_bill_lines,
@@ -30,6 +34,7 @@ def checked_bill_lines(tables) -> DataFrame:
     )
 
 
+@shared
 def utility_rate_adders(tables, cal: Calendar) -> DataFrame:
     """Per served utility and month: capacity rate, and the per-kWh adder of day-ahead utilities.
 
@@ -54,6 +59,7 @@ def utility_rate_adders(tables, cal: Calendar) -> DataFrame:
     )
 
 
+@shared
 def bill_pools(tables) -> DataFrame:
     """The grid operator's charge pools per bill type and month.
 
@@ -87,6 +93,7 @@ def bill_pools(tables) -> DataFrame:
     )
 
 
+@shared
 def zone_energy_bills(tables) -> DataFrame:
     """The ENERGY line of each bill type, month and zone, as ``zone_bill`` (double)."""
     lines = checked_bill_lines(tables).filter(F.col("charge_code") == F.lit(ENERGY_CODE))
@@ -95,6 +102,7 @@ def zone_energy_bills(tables) -> DataFrame:
     )
 
 
+@shared
 def bill_months(tables, bill_type: str) -> DataFrame:
     """Months with at least one line of ``bill_type``."""
     return (
@@ -104,6 +112,7 @@ def bill_months(tables, bill_type: str) -> DataFrame:
     )
 
 
+@shared
 def checked_loss_factors(tables) -> DataFrame:
     return require_unique(
         tables.loss_factors, ["utility_id", "voltage_level", "year", "month"], "loss_factors"

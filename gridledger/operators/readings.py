@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.functions.columns import ratio, utc_date
 from gridledger.sources.current_readings import READING_COLUMNS, current_readings, valid_current_readings
 
@@ -22,6 +24,7 @@ def _month(df: DataFrame, date_col: str = "read_date") -> DataFrame:
     return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
 
 
+@shared
 def monthly_account_usage(tables) -> DataFrame:
     """Per account and month of current readings: energy, account-hours, meters, peak and load factor.
 
@@ -288,6 +291,7 @@ def rolling_usage_12m(tables, monthly: DataFrame | None = None) -> DataFrame:
     )
 
 
+@shared
 def hourly_day_ahead_price(tables) -> DataFrame:
     """Zone-hour price: the average of the non-null day-ahead prices delivered for that hour."""
     prices = tables.day_ahead_lbmp.filter(F.col("lbmp").isNotNull())

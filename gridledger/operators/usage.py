@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.functions.columns import ratio
 from gridledger.operators import rules
 from gridledger.operators.accounts import account_cohorts, is_active
@@ -23,6 +25,7 @@ READING_COLUMNS = ["account_number", "meter_number", "read_date", "hour", "usage
 ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
 
 
+@shared
 def billable_readings(tables, cal: Calendar) -> DataFrame:
     """Readings of each month that belong to an account active in that month.
 
@@ -57,6 +60,7 @@ def special_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None)
     )
 
 
+@shared
 def _standard_loss_rows(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Standard-loss rows, keeping ``voltage_loss`` for the day-ahead pricing check."""
     billable = billable if billable is not None else billable_readings(tables, cal)
@@ -81,6 +85,7 @@ def _standard_loss_rows(tables, cal: Calendar, billable: DataFrame | None = None
     )
 
 
+@shared
 def standard_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Special-loss usage times the utility's standard factor for the voltage and month.
 
@@ -89,11 +94,13 @@ def standard_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None
     return _standard_loss_rows(tables, cal, billable).drop("voltage_loss")
 
 
+@shared
 def settlement_subzones(tables) -> DataFrame:
     """Hourly rows of the settlement subzones; decoy subzones are left out."""
     return tables.subzone_hours.filter(rules.is_settlement_subzone(F.col("description")))
 
 
+@shared
 def zone_hour_usage(tables, cal: Calendar | None = None) -> DataFrame:
     """Per pro-rata utility, zone, date and hour: raw metered total and the operator's UFE.
 
@@ -128,6 +135,7 @@ SETTLEMENT_USAGE_COLUMNS = [
 ]
 
 
+@shared
 def _ufe_rows(tables, cal: Calendar, standard: DataFrame | None = None) -> DataFrame:
     """Standard-loss rows with UFE applied and a ``kept`` flag.
 
@@ -173,6 +181,7 @@ def prorata_ufe_usage(tables, cal: Calendar) -> DataFrame:
     return rows.filter(pro_rata & F.col("kept")).select(*SETTLEMENT_USAGE_COLUMNS)
 
 
+@shared
 def settlement_usage(tables, cal: Calendar, standard: DataFrame | None = None) -> DataFrame:
     """Flat and pro-rata UFE usage together: the usage the four-month bill is split on.
 
@@ -183,6 +192,7 @@ def settlement_usage(tables, cal: Calendar, standard: DataFrame | None = None) -
     return _ufe_rows(tables, cal, standard).filter(F.col("kept")).select(*SETTLEMENT_USAGE_COLUMNS)
 
 
+@shared
 def prior_year_usage(tables, cal: Calendar) -> DataFrame:
     """Each account's usage in the same month one year before each calendar month.
 
@@ -200,6 +210,7 @@ def prior_year_usage(tables, cal: Calendar) -> DataFrame:
     return readings.groupBy("year", "month", "account_number").agg(F.sum("usage_kwh").alias("usage"))
 
 
+@shared
 def estimated_usage(tables, cal: Calendar) -> DataFrame:
     """The initial bill's usage estimate for each active account.
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.functions.columns import ratio
 from gridledger.operators.allocation import (
     FOUR_MONTH,
     INITIAL,
     all_pools,
     attach_totals,
+    capacity_group_totals,
     four_month_population,
     initial_population,
     labelled,
@@ -23,6 +26,8 @@ from gridledger.operators.allocation import (
     with_true_up,
     with_usage_pools,
     with_zone_energy,
+    zone_cost_totals,
+    zone_usage_totals,
 )
 from gridledger.operators.capacity import peak_capacity
 from gridledger.operators.periods import Calendar
@@ -47,6 +52,7 @@ FOUR_MONTH_SETTLEMENT_COLUMNS = [
 ADJUSTED_COST_COLUMNS = ["year", "month", "iso_zone", "zone_id", "account_number", "description", "cost"]
 
 
+@shared
 def initial_settlement(tables, cal: Calendar) -> DataFrame:
     """Split each month's initial bill among accounts, on last year's usage as the estimate.
 
@@ -56,9 +62,10 @@ def initial_settlement(tables, cal: Calendar) -> DataFrame:
     taken.  A missing adjustment line shows as 0 in ``adjustment`` but makes
     the settlement total null.
     """
-    rows = initial_population(tables, cal)
-    rows = with_zone_energy(rows)
-    totals = rows.groupBy("year", "month").agg(F.sum("usage").alias("total_usage"))
+    population = initial_population(tables, cal)
+    zone_totals = zone_usage_totals(population)
+    rows = with_zone_energy(population, zone_totals)
+    totals = zone_totals.groupBy("year", "month").agg(F.sum("zone_usage").alias("total_usage"))
     rows = attach_totals(rows, totals, ["year", "month"])
     rows = attach_totals(rows, pools_as_double(tables, INITIAL), ["year", "month"])
     rows = rows.withColumn("total_share", ratio(F.col("usage"), F.col("total_usage")))
@@ -70,7 +77,8 @@ def initial_settlement(tables, cal: Calendar) -> DataFrame:
         }
     )
     rows = labelled(tables, rows)
-    rows = with_capacity_alloc(rows, all_pools(tables))
+    group_totals = capacity_group_totals(labelled(tables, population))
+    rows = with_capacity_alloc(rows, all_pools(tables), group_totals)
     accounts = tables.accounts.select("account_number", "description", "agency_code", "utility_id")
     rows = rows.join(accounts, "account_number")
     total = F.col("zone_energy") + F.col("ancillary") + F.col("_raw_adjustment") + F.col("capacity_alloc")
@@ -83,22 +91,24 @@ def initial_settlement(tables, cal: Calendar) -> DataFrame:
     return rows.select(*INITIAL_SETTLEMENT_COLUMNS)
 
 
+@shared
 def four_month_settlement(tables, cal: Calendar) -> DataFrame:
     """Split each month's four-month bill on loss- and UFE-adjusted usage, with a zone true-up.
 
     Usage shares come from all priced accounts; capacity and zone totals come
     from the accounts that share the bill.  Unlabelled zones are kept.
     """
-    rows = four_month_population(tables, cal)
-    rows = attach_totals(rows, pools_as_double(tables, FOUR_MONTH), ["year", "month"])
+    population = four_month_population(tables, cal)
+    rows = attach_totals(population, pools_as_double(tables, FOUR_MONTH), ["year", "month"])
     rows = with_usage_pools(rows)
-    rows = with_capacity_alloc(rows, all_pools(tables))
-    rows = with_true_up(rows)
+    rows = with_capacity_alloc(rows, all_pools(tables), capacity_group_totals(population))
+    rows = with_true_up(rows, zone_cost_totals(population))
     recorded = tables.account_months.select(*KEY, "initial_energy_cost")
     rows = rows.join(recorded, KEY, "left")
     return rows.select(*FOUR_MONTH_SETTLEMENT_COLUMNS)
 
 
+@shared
 def adjusted_cost(tables, cal: Calendar) -> DataFrame:
     """Each account's monthly cost under its utility's pricing, with surcharge, labelled by zone."""
     costs = tariff_surcharge(tables, cal)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 READING_KEY = ["account_number", "meter_number", "read_date", "hour"]
 READING_COLUMNS = [
     "account_number", "meter_number", "read_date", "hour", "usage_kwh", "kvarh", "quality", "loaded_at",
@@ -44,11 +46,13 @@ def merge_readings(current: DataFrame | None, deliveries: DataFrame) -> DataFram
     return latest_per_key(rows)
 
 
+@shared
 def current_readings(tables) -> DataFrame:
     """The current-readings view of all delivered meter data."""
     return latest_per_key(tables.meter_readings.select(*READING_COLUMNS))
 
 
+@shared
 def valid_current_readings(tables) -> DataFrame:
     """Current readings with an hour of 1 to 24 and a usage value: the input of load reports."""
     rows = current_readings(tables)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.memo import shared
+
 from gridledger.operators import rules
 from gridledger.operators.rates import ENERGY_CODE, POOL_CODES, BILL_TYPES, bill_pools
 from gridledger.sources.current_readings import READING_COLUMNS
@@ -83,6 +85,7 @@ def write_account_ingest(tables, out: str) -> tuple[str, str]:
 PEAK_COLUMNS = ["account_number", "date_start", "date_end", "peak_date", "peak_hour", "capacity_kw", "import_id"]
 
 
+@shared
 def peak_ingest(tables) -> tuple[DataFrame, DataFrame]:
     """Resolved peak tags (latest import per account and capability year) and malformed rows.
 

@@ -77,6 +77,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[tuple, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Tables:
@@ -88,6 +89,17 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, merged, self.folder)
 
+    def derived(self, key: tuple, build) -> DataFrame:
+        """A frame derived from these inputs, built once per key.
+
+        Operators share sub-results (billable readings, peak rows, populations)
+        through this, so a statement's plan refers to one logical plan per
+        sub-result and Spark reuses its exchanges instead of planning it again.
+        """
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     def _has(self, name: str) -> bool:
         return name in self._frames or self.folder is not None
 
