@@ -17,6 +17,7 @@ from gridledger.operators import rates as _rates
 from gridledger.operators import usage as _usage
 from gridledger.functions.storage import job_dir
 from gridledger.operators import readings as _readings
+from gridledger.operators import models as _models
 from gridledger.operators import reports as _reports
 from gridledger.operators.periods import default_calendar
 from gridledger.plans import settlement_run as _run
@@ -362,3 +363,14 @@ def ingest_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_settlement_run(spark: SparkSession, folder: str) -> DataFrame:
     t, cal = _setup(spark, folder)
     return _run.monthly_settlement_run(t, cal, job_dir(spark, "monthly_settlement_run", folder))
+
+
+# Learned views
+
+
+def load_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.load_profile_clusters(Tables.read(spark, folder))
+
+
+def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.usage_forecast(Tables.read(spark, folder))
