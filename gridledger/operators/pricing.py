@@ -23,7 +23,9 @@ from gridledger.operators.usage import (
     _standard_loss_rows,
     billable_readings,
     settlement_subzones,
-    settlement_usage,
+    standard_loss_usage,
+    ufe_usage_expr,
+    zone_hour_usage,
 )
 
 KEY = ["year", "month", "account_number"]
@@ -174,12 +176,25 @@ def subzone_energy_cost(tables, cal: Calendar) -> DataFrame:
 
     Two matching subzones price the hour twice; none drops it.  The cost is
     rounded to cents per hour before any scaling.
+
+    The subzone prices and the zone-hour UFE basis share the key (utility,
+    zone, date, hour) and are both bounded by the hours of the calendar, so
+    they are joined with each other first; the readings then meet one hourly
+    table in one join instead of two.
     """
-    usage = settlement_usage(tables, cal)
     prices = settlement_subzones(tables).filter(cal.in_range(F.col("price_date"))).select(
         "subzone_id", "utility_id", "zone_id", F.col("price_date").alias("read_date"), "hour", "lbmp"
     )
-    rows = usage.join(prices, ["utility_id", "zone_id", "read_date", "hour"])
+    hour_keys = ["utility_id", "zone_id", "read_date", "hour"]
+    hourly = prices.join(zone_hour_usage(tables, cal), hour_keys, "left")
+    standard = standard_loss_usage(tables, cal)
+    flat = rules.uses(F.col("utility_id"), rules.UFE_METHOD, "flat")
+    pro_rata = rules.uses(F.col("utility_id"), rules.UFE_METHOD, "pro_rata")
+    fraction = checked_utility_rates(tables).select("utility_id", "year", "month", "flat_ufe_fraction")
+    rows = standard.filter(flat | pro_rata).join(hourly, hour_keys)
+    rows = rows.filter(flat | F.col("ufe_kwh").isNotNull())
+    rows = rows.join(F.broadcast(fraction), ["utility_id", "year", "month"], "left")
+    rows = rows.withColumn("ufe_usage", ufe_usage_expr())
     return rows.select(
         "year", "month", "account_number", "meter_number", "read_date", "hour", "zone_id",
         "subzone_id", "ufe_usage", "lbmp",

@@ -129,6 +129,20 @@ def zone_hour_usage(tables, cal: Calendar | None = None) -> DataFrame:
     return totals.join(ufe, keys, "left").select(*keys, "zone_total", "ufe_kwh")
 
 
+def ufe_usage_expr():
+    """Usage with UFE, from ``adjusted_usage`` and the joined UFE columns.
+
+    Flat-UFE utilities: ``adjusted x (1 + flat_ufe_fraction)``.  Pro-rata
+    utilities: ``adjusted + adjusted / zone_total x ufe_kwh x 1000`` -- the
+    operator's value is named kWh but holds MWh, hence the factor 1000 -- and
+    null when the zone total is 0 or null.
+    """
+    flat = rules.uses(F.col("utility_id"), rules.UFE_METHOD, "flat")
+    flat_usage = F.col("adjusted_usage") * (F.lit(1.0) + F.col("flat_ufe_fraction"))
+    spread = ratio(F.col("adjusted_usage"), F.col("zone_total")) * F.col("ufe_kwh") * F.lit(1000.0)
+    return F.when(flat, flat_usage).otherwise(F.col("adjusted_usage") + spread)
+
+
 SETTLEMENT_USAGE_COLUMNS = [
     "year", "month", *READING_COLUMNS, "utility_id", "zone_id", "voltage_level",
     "adjusted_usage", "ufe_usage",
@@ -152,12 +166,7 @@ def _ufe_rows(tables, cal: Calendar, standard: DataFrame | None = None) -> DataF
     rows = standard.filter(flat | pro_rata)
     rows = rows.join(F.broadcast(fraction), ["utility_id", "year", "month"], "left")
     rows = rows.join(zone_hours, ["utility_id", "zone_id", "read_date", "hour"], "left")
-    flat_usage = F.col("adjusted_usage") * (F.lit(1.0) + F.col("flat_ufe_fraction"))
-    # The operator's value is named kWh but holds MWh, hence the factor 1000.
-    spread = ratio(F.col("adjusted_usage"), F.col("zone_total")) * F.col("ufe_kwh") * F.lit(1000.0)
-    pro_rata_usage = F.when(F.col("zone_total").isNotNull() & (F.col("zone_total") != 0),
-                            F.col("adjusted_usage") + spread)
-    ufe_usage = F.when(flat, flat_usage).otherwise(pro_rata_usage)
+    ufe_usage = ufe_usage_expr()
     kept = flat | (pro_rata & F.col("ufe_kwh").isNotNull())
     return rows.select(
         *[c for c in SETTLEMENT_USAGE_COLUMNS if c != "ufe_usage"],
