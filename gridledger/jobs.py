@@ -327,6 +327,11 @@ def peak_tag_changes(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.peak_tag_changes(Tables.read(spark, folder))
 
 
+def capacity_tag_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.capacity_tag_coverage(t, cal)
+
+
 def ufe_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     t, cal = _setup(spark, folder)
     return _reports.ufe_zone_summary(t, cal)

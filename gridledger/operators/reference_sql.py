@@ -613,6 +613,15 @@ _FINAL = {
                d.derived_kw - t.capacity_kw AS difference
         FROM derived d LEFT JOIN tags t ON t.account_number = d.account_number AND t.date_start = d.date_start""",
     "ingest_peaks": "SELECT * FROM tags",
+    "capacity_tag_coverage": """
+        SELECT v.year, v.month, a.utility_id, count(*) AS active_accounts,
+               count(*) FILTER (WHERE EXISTS (SELECT 1 FROM peak k WHERE k.year = v.year AND k.month = v.month
+                                              AND k.account_number = v.account_number)) AS tagged_accounts,
+               count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM peak k WHERE k.year = v.year AND k.month = v.month
+                                                  AND k.account_number = v.account_number)) AS untagged_accounts
+        FROM active v JOIN accounts a ON a.account_number = v.account_number
+        WHERE a.utility_id IN (1, 2, 3, 4)
+        GROUP BY v.year, v.month, a.utility_id""",
     "peak_tag_changes": """
         SELECT n.account_number, n.date_start, p.capacity_kw AS prior_kw, n.capacity_kw,
                n.capacity_kw / NULLIF(p.capacity_kw, 0) AS ratio,

@@ -15,7 +15,8 @@ from gridledger.operators.allocation import (
     with_true_up,
     with_zone_energy,
 )
-from gridledger.operators.capacity import prorated_capacity
+from gridledger.operators import accounts as acc
+from gridledger.operators.capacity import _peak_rows, prorated_capacity
 from gridledger.operators.periods import Calendar
 from gridledger.operators.pricing import account_usage_summary, tariff_account_cost
 from gridledger.operators.rates import bill_months, zone_energy_bills
@@ -204,3 +205,21 @@ def ufe_zone_summary(tables, cal: Calendar) -> DataFrame:
         F.count(F.when(~kept, F.lit(1))).alias("dropped_rows"),
         F.count(F.when(kept & F.col("ufe_usage").isNull(), F.lit(1))).alias("null_rows"),
     )
+
+
+def capacity_tag_coverage(tables, cal: Calendar) -> DataFrame:
+    """Per month and served utility: active accounts, those with an applying peak tag, and the rest.
+
+    Accounts without a tag are left out of the capacity pools and of both
+    settlements, so this is the worklist for missing tags.
+    """
+    active = acc.current_accounts(tables, cal).join(
+        tables.accounts.filter(rules.is_served(F.col("utility_id"))).select("account_number", "utility_id"),
+        "account_number",
+    )
+    tagged = _peak_rows(tables, cal).select(*KEY).distinct().withColumn("_tagged", F.lit(True))
+    rows = active.join(tagged, KEY, "left")
+    out = rows.groupBy("year", "month", "utility_id").agg(
+        F.count(F.lit(1)).alias("active_accounts"), F.count("_tagged").alias("tagged_accounts")
+    )
+    return out.withColumn("untagged_accounts", F.col("active_accounts") - F.col("tagged_accounts"))
