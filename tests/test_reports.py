@@ -89,3 +89,42 @@ def test_settlement_run_resumes_and_reruns_one_period(spark, small, tmp_path):
     assert diff_rows(spark_rows(settlement_run.statement_summary(spark, out)), summary) == []
     cols, expected = duckdb_rows(small, REFERENCE_SQL["monthly_settlement_run"])
     assert diff_rows(summary, expected) == []
+
+
+def test_account_ingest_writes_valid_and_quarantined_accounts(spark, small, tmp_path):
+    t = Tables.read(spark, small)
+    valid_path, quarantine_path = ingest.write_account_ingest(t, str(tmp_path / "acc"))
+    valid, bad = spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
+    assert valid.count() + bad.count() == t.accounts.count()
+    assert bad.filter(F.size("reasons") == 0).count() == 0
+    assert valid.columns == t.accounts.columns
+
+
+def test_peak_ingest_keeps_latest_import_and_quarantines_bad_intervals(spark):
+    from builders import bundle, peak
+
+    # Made-up tags: two imports of one year, and one tag whose end date is a day late.
+    t = bundle(spark, iso_peaks=[
+        peak("A", 2014, 10.0, import_id=1), peak("A", 2014, 12.0, import_id=2),
+        peak("A", 2013, 9.0, import_id=1, end=dt.date(2014, 5, 1)),
+    ])
+    resolved, malformed = ingest.peak_ingest(t)
+    assert [(r.date_start, r.capacity_kw) for r in resolved.collect()] == [(dt.date(2014, 5, 1), 12.0)]
+    assert malformed.count() == 1
+
+
+def test_bill_line_ingest_quarantines_repeated_keys(spark, tmp_path):
+    from builders import bill, bundle
+
+    # Made-up invoice lines: a repeated ENERGY line, a zone on a pool line, and an unknown bill type.
+    t = bundle(spark, iso_bill_lines=[
+        bill("I", 2014, 6, "ENERGY", 100, zone=1), bill("I", 2014, 6, "ENERGY", 100, zone=1),
+        bill("I", 2014, 6, "ENERGY", 50, zone=2), bill("I", 2014, 6, "ANCILLARY", 7, zone=3),
+        bill("X", 2014, 6, "ICAP", 1), bill("I", 2014, 6, "ICAP", 40),
+    ])
+    paths = ingest.write_bill_line_ingest(t, str(tmp_path / "bills"))
+    energy = spark.read.parquet(paths["bill_energy"]).collect()
+    assert [(r.zone_id, float(r.energy_cost)) for r in energy] == [(2, 50.0)]
+    assert spark.read.parquet(paths["quarantine"]).count() == 4
+    pools = spark.read.parquet(paths["bill_pool"]).collect()
+    assert len(pools) == 1 and float(pools[0].capacity_1) == 40.0 and pools[0].ancillary is None
