@@ -32,3 +32,23 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job``'s output on input ``source``, under the shared folder."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}/{tag}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for account-month populations that several allocation steps read:
+    the readings pipeline behind them runs once, and a lost executor does not
+    make every step replay it.  The copy is a reliable checkpoint, so it
+    survives the loss of the executors that computed it.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    # Without a persisted copy, writing the checkpoint would compute ``df`` a
+    # second time; the copy is dropped once the checkpoint is written.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

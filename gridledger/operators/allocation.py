@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.memo import shared
 
 from gridledger.functions.columns import ratio, round_half_away
+from gridledger.functions.storage import materialize
 from gridledger.operators.capacity import prorated_capacity
 from gridledger.operators.periods import Calendar
 from gridledger.operators.pricing import account_usage_summary
@@ -63,7 +64,9 @@ def initial_population(tables, cal: Calendar) -> DataFrame:
 
     Start from the usage estimate of months that have an initial bill, pair each
     account with every prorated capacity row it has, and keep it when its zone
-    has an energy line on the bill.
+    has an energy line on the bill.  The population (one row per account,
+    month and capacity value) is checkpointed: every allocation step and
+    total reads it.
     """
     est = estimated_usage(tables, cal).join(
         F.broadcast(bill_months(tables, INITIAL)), ["year", "month"], "left_semi"
@@ -72,7 +75,7 @@ def initial_population(tables, cal: Calendar) -> DataFrame:
     accounts = tables.accounts.select("account_number", "zone_id")
     rows = rows.join(accounts, "account_number")
     rows = rows.join(F.broadcast(_zone_bills(tables, INITIAL)), ["year", "month", "zone_id"])
-    return rows.withColumn("bill_type", F.lit(INITIAL))
+    return materialize(rows.withColumn("bill_type", F.lit(INITIAL)))
 
 
 @shared
@@ -81,7 +84,8 @@ def four_month_population(tables, cal: Calendar) -> DataFrame:
 
     Start from priced usage of months that have a four-month bill, pair with
     prorated capacity, and keep accounts whose zone has an energy line on the
-    bill and which have a recorded usage row for the month.
+    bill and which have a recorded usage row for the month.  Checkpointed
+    like the initial population.
     """
     summary = account_usage_summary(tables, cal).join(
         F.broadcast(bill_months(tables, FOUR_MONTH)), ["year", "month"], "left_semi"
@@ -90,7 +94,7 @@ def four_month_population(tables, cal: Calendar) -> DataFrame:
     rows = rows.join(F.broadcast(_zone_bills(tables, FOUR_MONTH)), ["year", "month", "zone_id"])
     recorded = tables.account_months.select(*KEY)
     rows = rows.join(recorded, KEY, "left_semi")
-    return rows.withColumn("bill_type", F.lit(FOUR_MONTH))
+    return materialize(rows.withColumn("bill_type", F.lit(FOUR_MONTH)))
 
 
 def settlement_population(tables, cal: Calendar) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.memo import shared
 
 from gridledger.functions.columns import ratio, round_half_away
+from gridledger.functions.storage import materialize
 from gridledger.operators import rules
 from gridledger.operators.capacity import capacity_charge
 from gridledger.operators.periods import Calendar
@@ -210,8 +211,10 @@ def account_usage_summary(tables, cal: Calendar) -> DataFrame:
     month) broadcast back, not a global window.
     """
     hours = subzone_energy_cost(tables, cal)
-    sums = hours.groupBy(*KEY).agg(
-        F.sum("ufe_usage").alias("usage"), F.sum("hour_cost").alias("cost")
+    # Account-month sums are read twice (per account and for the month total);
+    # they are checkpointed so the hourly pipeline behind them runs once.
+    sums = materialize(
+        hours.groupBy(*KEY).agg(F.sum("ufe_usage").alias("usage"), F.sum("hour_cost").alias("cost"))
     )
     totals = sums.groupBy("year", "month").agg(F.sum("usage").alias("month_usage"))
     rows = sums.join(F.broadcast(totals), ["year", "month"], "left")
