@@ -125,7 +125,7 @@ class Calendar:
 def default_calendar(tables) -> Calendar:
     """The months the rate and bill tables cover, first to last.
 
-    Reads two fixed-size tables and brings one row of bounds to the driver;
+    Reads two fixed-size tables and brings one row of bounds to the Spark driver;
     the bounds become literal filters that Parquet scans can use.
     """
     spark = tables.spark

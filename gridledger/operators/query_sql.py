@@ -1,4 +1,4 @@
-"""Reference SQL of the settlement queries, for checking the Spark operators.
+"""Plain SQL of the queries, for checking the Spark operators.
 
 Each query is written a second time as plain SQL over the input tables
 (registered as views under their table names), in a direct shape: one CTE
@@ -728,12 +728,12 @@ _FINAL = {
 }
 
 
-def reference_sql(name: str) -> str:
-    """Complete reference SQL of the query ``name``."""
+def query_sql(name: str) -> str:
+    """Complete SQL of the query ``name``."""
     final = _FINAL[name].strip()
     if final.startswith("WITH "):
         return f"WITH {_STEPS.strip()},\n{final[5:]}"
     return f"WITH {_STEPS.strip()}\n{final}"
 
 
-REFERENCE_SQL: dict[str, str] = {name: reference_sql(name) for name in _FINAL}
+QUERY_SQL: dict[str, str] = {name: query_sql(name) for name in _FINAL}

@@ -1,4 +1,4 @@
-"""Queries without reference SQL: approximate answers, ingest splits, and the settlement run."""
+"""Queries without plain SQL: approximate answers, ingest splits, and the settlement run."""
 
 import datetime as dt
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frames import diff_rows, duckdb_rows, spark_rows
 from gridledger import jobs
 from gridledger.operators.periods import Calendar, default_calendar
-from gridledger.operators.reference_sql import REFERENCE_SQL
+from gridledger.operators.query_sql import QUERY_SQL
 from gridledger.plans import settlement_run
 from gridledger.sources import ingest
 from gridledger.sources.tables import Tables
@@ -16,7 +16,7 @@ from gridledger.sources.tables import Tables
 
 def test_quantiles_are_within_one_percent_of_rank(spark, small):
     got = jobs.hourly_usage_quantiles(spark, small).collect()
-    sql = REFERENCE_SQL["merge_meter_readings"]
+    sql = QUERY_SQL["merge_meter_readings"]
     t = Tables.read(spark, small)
     current = jobs.merge_meter_readings(spark, small).filter(
         F.col("hour").between(1, 24) & F.col("usage_kwh").isNotNull()
@@ -87,7 +87,7 @@ def test_settlement_run_resumes_and_reruns_one_period(spark, small, tmp_path):
     redo = settlement_run.run_settlement(t, cal, out, rerun=[(2014, 6)])
     assert all(v in ([], [(2014, 6)]) for v in redo.values()) and redo["adjusted_cost"] == [(2014, 6)]
     assert diff_rows(spark_rows(settlement_run.statement_summary(spark, out)), summary) == []
-    cols, expected = duckdb_rows(small, REFERENCE_SQL["monthly_settlement_run"])
+    cols, expected = duckdb_rows(small, QUERY_SQL["monthly_settlement_run"])
     assert diff_rows(summary, expected) == []
 
 
