@@ -35,15 +35,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))
-
-
-def sum_or_null(value: Column) -> Column:
-    """Sum that skips nulls and is null when every value is null (SQL ``SUM``)."""
-    return F.sum(value)
-
-
 def require_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     """Pass ``df`` through, failing the job if two rows share ``keys``.
 

@@ -222,7 +222,9 @@ def zone_true_up(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return _current.current_readings(Tables.read(spark, folder))
+    target = f"{job_dir(spark, 'merge_meter_readings', folder)}/current_readings"
+    _current.upsert_readings(Tables.read(spark, folder).meter_readings, target)
+    return spark.read.parquet(target).select(*_current.READING_COLUMNS)
 
 
 def monthly_account_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,6 @@ from gridledger.operators.allocation import (
     zone_cost_totals,
     zone_usage_totals,
 )
-from gridledger.operators.capacity import peak_capacity
 from gridledger.operators.periods import Calendar
 from gridledger.operators.pricing import tariff_surcharge
 
@@ -118,10 +117,6 @@ def adjusted_cost(tables, cal: Calendar) -> DataFrame:
     return rows.select(*ADJUSTED_COST_COLUMNS)
 
 
-def peak_capacity_statement(tables, cal: Calendar, rate: float = 1.0) -> DataFrame:
-    return peak_capacity(tables, cal, rate=rate)
-
-
 def write_statement(df: DataFrame, path: str) -> None:
     """Store a statement as Parquet partitioned by year and month.
 

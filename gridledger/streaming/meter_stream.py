@@ -22,15 +22,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from gridledger.functions.columns import utc_date
-from gridledger.functions.storage import shared_dir
-from gridledger.sources.current_readings import READING_COLUMNS, latest_per_key
+from gridledger.functions.storage import materialize
+from gridledger.sources.current_readings import (
+    MONTH,
+    read_months,
+    replace_months,
+    upsert_readings,
+    with_reading_month,
+)
 from gridledger.sources.tables import SCHEMAS
 
-MONTH = ["year", "month"]
-
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Meter deliveries read as a stream, a few files per micro-batch, oldest files first."""
@@ -41,65 +44,32 @@ def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumns({"year": F.year("read_date"), "month": F.month("read_date")})
-
-
-def _existing(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame | None:
-    """Rows of the touched months of a month-partitioned table; the filter prunes partitions."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    wanted = None
-    for y, m in months:
-        cond = (F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m))
-        wanted = cond if wanted is None else wanted | cond
-    return table.filter(wanted)
-
-
-def _replace_months(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*MONTH)
-        .parquet(path)
-    )
-
-
 def merge_delivery_batch(
     batch: DataFrame,
     table: str,
     zone_load_table: str | None = None,
     accounts: DataFrame | None = None,
 ) -> None:
-    """Merge one batch of deliveries into the current-readings table (and the zone load)."""
-    spark = batch.sparkSession
-    shared_dir(spark)
-    batch = _with_month(batch.select(*READING_COLUMNS))
-    # The touched months are metadata (a few rows); they drive partition pruning.
-    months = [(r.year, r.month) for r in batch.select(*MONTH).distinct().collect()]
-    if not months:
+    """Merge one batch of deliveries into the current-readings table (and the zone load).
+
+    The zone load of every touched month is recomputed from that month's
+    merged current readings, so a revised delivery replaces its earlier
+    contribution instead of adding to it.
+    """
+    merged = upsert_readings(batch, table)
+    if merged is None or zone_load_table is None or accounts is None:
         return
-    rows = batch.select(*READING_COLUMNS)
-    existing = _existing(spark, table, months)
-    if existing is not None:
-        rows = existing.select(*READING_COLUMNS).unionByName(rows)
-    # Cut the lineage to the table being replaced before overwriting it.
-    merged = _with_month(latest_per_key(rows)).checkpoint()
-    _replace_months(merged, table)
-    if zone_load_table is not None and accounts is not None:
-        current = merged.filter(F.col("hour").between(1, 24) & F.col("usage_kwh").isNotNull())
-        load = (
-            current.join(accounts.select("account_number", "zone_id"), "account_number")
-            .groupBy("zone_id", "read_date", "hour")
-            .agg(
-                F.sum("usage_kwh").alias("kwh"),
-                F.countDistinct("account_number").alias("accounts"),
-                F.countDistinct("meter_number").alias("meters"),
-            )
+    current = merged.filter(F.col("hour").between(1, 24) & F.col("usage_kwh").isNotNull())
+    load = (
+        current.join(accounts.select("account_number", "zone_id"), "account_number")
+        .groupBy("zone_id", "read_date", "hour")
+        .agg(
+            F.sum("usage_kwh").alias("kwh"),
+            F.countDistinct("account_number").alias("accounts"),
+            F.countDistinct("meter_number").alias("meters"),
         )
-        _replace_months(_with_month(load), zone_load_table)
+    )
+    replace_months(with_reading_month(load), zone_load_table)
 
 
 def start_current_readings(
@@ -130,20 +100,19 @@ def late_rows(stream: DataFrame) -> DataFrame:
 def _upsert_late_batch(batch: DataFrame, table: str) -> None:
     """Replace the running per-account totals of the months in ``batch``."""
     spark = batch.sparkSession
-    shared_dir(spark)
     months = [(r.year, r.month) for r in batch.select(*MONTH).distinct().collect()]
     if not months:
         return
     rows = batch
-    existing = _existing(spark, table, months)
+    existing = read_months(spark, table, months)
     if existing is not None:
         rows = existing.select(*batch.columns).unionByName(batch)
     # Running totals only grow, so the largest row count is the newest state of a key.
     newest = rows.groupBy(*MONTH, "account_number").agg(
         F.max(F.struct("rows", "kwh", "last_loaded")).alias("_s")
     )
-    newest = newest.select(*MONTH, "account_number", "_s.rows", "_s.kwh", "_s.last_loaded").checkpoint()
-    _replace_months(newest, table)
+    newest = materialize(newest.select(*MONTH, "account_number", "_s.rows", "_s.kwh", "_s.last_loaded"))
+    replace_months(newest, table)
 
 
 def start_late_arrivals(
@@ -160,7 +129,7 @@ def start_late_arrivals(
     micro-batch emits the totals it changed (update mode) and they replace the
     stored ones.  :func:`late_arrival_report` rolls them up per month.
     """
-    late = _with_month(late_rows(delivery_stream(spark, landing, files_per_trigger)))
+    late = with_reading_month(late_rows(delivery_stream(spark, landing, files_per_trigger)))
     totals = late.groupBy(*MONTH, "account_number").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("usage_kwh").alias("kwh"), F.max("loaded_at").alias("last_loaded")
     )

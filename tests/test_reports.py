@@ -128,3 +128,19 @@ def test_bill_line_ingest_quarantines_repeated_keys(spark, tmp_path):
     assert spark.read.parquet(paths["quarantine"]).count() == 4
     pools = spark.read.parquet(paths["bill_pool"]).collect()
     assert len(pools) == 1 and float(pools[0].capacity_1) == 40.0 and pools[0].ancillary is None
+
+
+def test_merge_is_the_same_at_once_in_batches_and_twice(spark, small, tmp_path):
+    from gridledger.sources.current_readings import merge_readings, upsert_readings
+
+    readings = Tables.read(spark, small).meter_readings
+    at_once = spark_rows(merge_readings(None, readings))
+    early, late = readings.randomSplit([0.5, 0.5], seed=3)
+    in_reverse = merge_readings(merge_readings(None, late), early)
+    assert diff_rows(spark_rows(in_reverse), at_once) == []
+    table = str(tmp_path / "current")
+    upsert_readings(early, table)
+    upsert_readings(late, table)
+    upsert_readings(late, table)
+    stored = spark.read.parquet(table).select(*readings.columns)
+    assert diff_rows(spark_rows(stored), at_once) == []
