@@ -8,6 +8,7 @@ and bill tables cover, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger.operators import accounts as _accounts
 from gridledger.operators import allocation as _allocation
@@ -40,19 +41,32 @@ def peak_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return _capacity.peak_capacity(t, cal, rate=1.0)
 
 
+def _stored(spark: SparkSession, folder: str, name: str, statement: DataFrame) -> DataFrame:
+    """Write a statement as a table partitioned by year and month, and read it back."""
+    path = f"{job_dir(spark, name, folder)}/{name}"
+    _statements.write_statement(statement, path)
+    stored = spark.read.parquet(path)
+    return stored.select(
+        *[
+            F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)
+            for c in statement.columns
+        ]
+    )
+
+
 def initial_settlement(spark: SparkSession, folder: str) -> DataFrame:
     t, cal = _setup(spark, folder)
-    return _statements.initial_settlement(t, cal)
+    return _stored(spark, folder, "initial_settlement", _statements.initial_settlement(t, cal))
 
 
 def four_month_settlement(spark: SparkSession, folder: str) -> DataFrame:
     t, cal = _setup(spark, folder)
-    return _statements.four_month_settlement(t, cal)
+    return _stored(spark, folder, "four_month_settlement", _statements.four_month_settlement(t, cal))
 
 
 def adjusted_cost(spark: SparkSession, folder: str) -> DataFrame:
     t, cal = _setup(spark, folder)
-    return _statements.adjusted_cost(t, cal)
+    return _stored(spark, folder, "adjusted_cost", _statements.adjusted_cost(t, cal))
 
 
 # Periods, rates and populations

@@ -54,8 +54,16 @@ def test_reading_date_range_reaches_the_scan(spark, small):
 
 
 def test_statements_stay_in_the_jvm_without_global_windows(spark, small):
-    for name in ("initial_settlement", "four_month_settlement", "adjusted_cost", "monthly_account_usage"):
-        plan = _plan(getattr(jobs, name)(spark, small))
+    t = Tables.read(spark, small)
+    cal = default_calendar(t)
+    frames = [
+        statements.initial_settlement(t, cal),
+        statements.four_month_settlement(t, cal),
+        statements.adjusted_cost(t, cal),
+        jobs.monthly_account_usage(spark, small),
+    ]
+    for df in frames:
+        plan = _plan(df)
         assert "Python" not in plan and "BatchEvalPython" not in plan
         assert "SinglePartition" not in plan
 
@@ -65,6 +73,12 @@ def test_top_k_limits_rows_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan
 
 
+def test_statement_jobs_store_partitioned_tables(spark, small):
+    df = jobs.adjusted_cost(spark, small)
+    plan = _plan(df)
+    assert "PartitionFilters" in plan or "year=" in str(df.inputFiles()[:1])
+
+
 def test_meter_scan_prunes_columns(spark, small):
     plan = _plan(jobs.zone_hour_usage(spark, small))
     scan = [line for line in plan.splitlines() if "meter_readings.parquet" in line][0]
