@@ -217,3 +217,47 @@ def test_two_different_tags_duplicate_the_account(spark):
     cal = Calendar(spark, "2014-06", "2014-06")
     assert sorted(r.capacity for r in capacity.prorated_capacity(t, cal).collect()) == [10.0, 12.0]
     assert capacity.peak_capacity(t, cal).count() == 3
+
+
+def test_zone_hour_delivered_twice_is_priced_twice(spark):
+    t = bundle(
+        spark,
+        accounts=[account("A", utility=3)],
+        meter_readings=[reading("A", D(2014, 6, 3), 5, 10.0)],
+        loss_factors=[loss(3, 1, 2014, 6, standard=1.0)],
+        day_ahead_lbmp=[(1, D(2014, 6, 3), 5, 40.0), (1, D(2014, 6, 3), 5, 40.0), (1, D(2014, 6, 3), 6, 99.0)],
+    )
+    got = one(pricing.day_ahead_energy_cost(t, Calendar(spark, "2014-06", "2014-06")))
+    assert got.energy_cost == pytest.approx(2 * 40.0 * 10.0 / 1000)
+
+
+def test_missing_voltage_loss_value_drops_day_ahead_pricing(spark):
+    t = bundle(
+        spark,
+        accounts=[account("A", utility=4, voltage=3)],
+        meter_readings=[reading("A", D(2014, 6, 3), 5, 10.0)],
+        loss_factors=[loss(4, 3, 2014, 6, voltage_loss=None)],
+        day_ahead_lbmp=[(1, D(2014, 6, 3), 5, 40.0)],
+    )
+    assert pricing.day_ahead_energy_cost(t, Calendar(spark, "2014-06", "2014-06")).count() == 0
+
+
+def test_missing_flat_ufe_fraction_gives_null_usage(spark):
+    t = bundle(
+        spark,
+        accounts=[account("A", utility=1)],
+        meter_readings=[reading("A", D(2014, 6, 3), 5, 10.0)],
+        loss_factors=[loss(1, 1, 2014, 6)],
+        utility_rates=[rate(1, 2014, 7, flat_ufe=0.01)],
+    )
+    assert one(usage.flat_ufe_usage(t, Calendar(spark, "2014-06", "2014-06"))).ufe_usage is None
+
+
+def test_new_account_without_last_year_record_is_not_estimated(spark):
+    t = bundle(
+        spark,
+        accounts=[account("NEW", go_live=D(2013, 12, 1)), account("REC", go_live=D(2013, 12, 1))],
+        account_months=[("REC", 2013, 6, 321.0, 12.0)],
+    )
+    got = usage.estimated_usage(t, Calendar(spark, "2014-06", "2014-06")).collect()
+    assert [(r.account_number, r.status, r.usage) for r in got] == [("REC", "Current Year Only", 321.0)]
