@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.llm.near_dedup import near_duplicates
 from gridledger.llm.substring_dedup import remove_repeats
 
 
@@ -20,3 +21,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words repeat an earlier document's 13-word windows, and a digest of the rest."""
     cut = remove_repeats(_documents(spark, folder).select("doc_id", "text"), width=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near copies (0.75 of five-word shingles) and whether it stands for the group."""
+    return near_duplicates(_documents(spark, folder), percent=75)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.words import Words, chunks, sequence_hashes, split_words, stable_hashes, texts_of
 
 #: Words in the groups whose smallest hash names a window's bucket.
-MINIMISER_WORDS = 5
+MINIMISER_WORDS = 3
 #: Buckets per shuffle partition; a task holds one bucket at a time.
 BUCKETS_PER_PARTITION = 4
 
@@ -93,7 +93,7 @@ def _sender(width: int, buckets: int):
     group = min(MINIMISER_WORDS, width)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for n, batch in enumerate(chunks(batches)):
             words = split_words(texts_of(batch.column("text")))
             row_ids, row_versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
