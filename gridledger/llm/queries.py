@@ -6,17 +6,29 @@ digests by document, which are small enough to store and compare between runs.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions.scratch import scratch_folder
 from gridledger.llm.near_dedup import near_duplicates
+from gridledger.llm.packing import pack_documents
 from gridledger.llm.substring_dedup import remove_repeats
+from gridledger.llm.token_store import read_tokens, write_tokens
+
+END_OF_DOCUMENT = 2
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words repeat an earlier document's 13-word windows, and a digest of the rest."""
     cut = remove_repeats(_documents(spark, folder).select("doc_id", "text"), width=13)
@@ -26,3 +38,17 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies (0.75 of five-word shingles) and whether it stands for the group."""
     return near_duplicates(_documents(spark, folder), percent=75)
+
+
+def token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids, read them back, and return each one's place and checksum."""
+    path = f"{scratch_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    write_tokens(_documents(spark, folder), path, _tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 ids; one row per piece with its place and checksum."""
+    pieces = pack_documents(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT, 4096)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
