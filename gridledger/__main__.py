@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("query", nargs="?")
     parser.add_argument("input", nargs="?")
     parser.add_argument("output", nargs="?")
+    parser.add_argument("--first", help="first month to settle, such as 2014-06")
+    parser.add_argument("--last", help="last month to settle")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
     if args.list or not args.query:
@@ -40,7 +42,11 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"gridledger-{args.query}").getOrCreate()
-    df = getattr(jobs, args.query)(spark, args.input)
+    job = getattr(jobs, args.query)
+    months = {k: v for k, v in (("first", args.first), ("last", args.last)) if v}
+    if months and "first" not in inspect.signature(job).parameters:
+        parser.error(f"{args.query} does not settle single months")
+    df = job(spark, args.input, **months)
     if args.output:
         writer = df.write.mode("overwrite")
         if args.query in PARTITIONED:

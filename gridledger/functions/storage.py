@@ -1,54 +1,24 @@
 """Where jobs keep the tables they write when the caller names no place.
 
-On a cluster that is the shared folder named by ``spark.checkpoint.dir``.
-Only a local session without that setting gets a fresh temporary folder of
-its own; a cluster session without it is an error, because a machine-local
-folder is not visible to the executors.
+Output tables lie in the session's warehouse folder and intermediate ones in the
+cluster's checkpoint folder, in every kind of session.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_dir(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+from gridledger.functions.scratch import written
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job``'s output on input ``source``, under the shared folder."""
+    """A stable folder for ``job``'s output on input ``source``, in the warehouse."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{job}/{tag}"
-
-
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    Used for account-month populations that several allocation steps read:
-    the readings pipeline behind them runs once, and a lost executor does not
-    make every step replay it.  The copy is a reliable checkpoint, so it
-    survives the loss of the executors that computed it.
-    """
-    from pyspark import StorageLevel
-
-    shared_dir(df.sparkSession)
-    # Without a persisted copy, writing the checkpoint would compute ``df`` a
-    # second time; the copy is dropped once the checkpoint is written.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{job}/{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a scratch table, for populations that several allocation steps read."""
+    return written(df, "population")

@@ -16,11 +16,12 @@ from gridledger.operators import capacity as _capacity
 from gridledger.operators import pricing as _pricing
 from gridledger.operators import rates as _rates
 from gridledger.operators import usage as _usage
+from gridledger.functions import versions
 from gridledger.functions.storage import job_dir
 from gridledger.operators import readings as _readings
 from gridledger.operators import models as _models
 from gridledger.operators import reports as _reports
-from gridledger.operators.periods import default_calendar
+from gridledger.operators.periods import Calendar, default_calendar
 from gridledger.plans import settlement_run as _run
 from gridledger.plans import statements as _statements
 from gridledger.sources import current_readings as _current
@@ -28,45 +29,45 @@ from gridledger.sources import ingest as _ingest
 from gridledger.sources.tables import Tables
 
 
-def _setup(spark: SparkSession, folder: str):
+def _setup(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None):
+    """The input tables, and the months to settle: ``first`` to ``last`` ("2014-06"), or all that the tables span."""
     tables = Tables.read(spark, folder)
-    return tables, default_calendar(tables)
+    cal = default_calendar(tables)
+    if first or last:
+        cal = Calendar(spark, first or cal.months[0], last or cal.months[-1])
+    return tables, cal
 
 
 # Statements
 
 
-def peak_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    t, cal = _setup(spark, folder)
-    return _capacity.peak_capacity(t, cal, rate=1.0)
+def peak_capacity(
+    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None, rate: float = 1.0, utility_id: int | None = None
+) -> DataFrame:
+    t, cal = _setup(spark, folder, first, last)
+    return _capacity.peak_capacity(t, cal, rate=rate, utility_id=utility_id)
 
 
-def _stored(spark: SparkSession, folder: str, name: str, statement: DataFrame) -> DataFrame:
-    """Write a statement as a table partitioned by year and month, and read it back."""
-    path = f"{job_dir(spark, name, folder)}/{name}"
-    _statements.write_statement(statement, path)
-    stored = spark.read.parquet(path)
-    return stored.select(
-        *[
-            F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c)
-            for c in statement.columns
-        ]
-    )
+def _stored(spark: SparkSession, folder: str, build, first: str | None, last: str | None) -> DataFrame:
+    """Publish a statement's months and return them as stored, in print order within each file."""
+    t, cal = _setup(spark, folder, first, last)
+    statement = build(t, cal)
+    path = f"{job_dir(spark, build.__name__, folder)}/{build.__name__}"
+    chosen = cal.months if first or last else None
+    versions.publish(statement.sortWithinPartitions("year", "month", "zone_id", "description"), path, chosen)
+    return versions.read(spark, path, statement.schema, chosen)
 
 
-def initial_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    t, cal = _setup(spark, folder)
-    return _stored(spark, folder, "initial_settlement", _statements.initial_settlement(t, cal))
+def initial_settlement(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    return _stored(spark, folder, _statements.initial_settlement, first, last)
 
 
-def four_month_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    t, cal = _setup(spark, folder)
-    return _stored(spark, folder, "four_month_settlement", _statements.four_month_settlement(t, cal))
+def four_month_settlement(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    return _stored(spark, folder, _statements.four_month_settlement, first, last)
 
 
-def adjusted_cost(spark: SparkSession, folder: str) -> DataFrame:
-    t, cal = _setup(spark, folder)
-    return _stored(spark, folder, "adjusted_cost", _statements.adjusted_cost(t, cal))
+def adjusted_cost(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    return _stored(spark, folder, _statements.adjusted_cost, first, last)
 
 
 # Periods, rates and populations
@@ -238,7 +239,7 @@ def zone_true_up(spark: SparkSession, folder: str) -> DataFrame:
 def merge_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{job_dir(spark, 'merge_meter_readings', folder)}/current_readings"
     _current.upsert_readings(Tables.read(spark, folder).meter_readings, target)
-    return spark.read.parquet(target).select(*_current.READING_COLUMNS)
+    return _current.read_current(spark, target)
 
 
 def monthly_account_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,9 +382,11 @@ def ingest_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def monthly_settlement_run(spark: SparkSession, folder: str) -> DataFrame:
-    t, cal = _setup(spark, folder)
-    return _run.monthly_settlement_run(t, cal, job_dir(spark, "monthly_settlement_run", folder))
+def monthly_settlement_run(
+    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None, rerun: list[tuple[int, int]] = ()
+) -> DataFrame:
+    t, cal = _setup(spark, folder, first, last)
+    return _run.monthly_settlement_run(t, cal, job_dir(spark, "monthly_settlement_run", folder), rerun)
 
 
 # Learned views

@@ -25,6 +25,22 @@ READING_COLUMNS = ["account_number", "meter_number", "read_date", "hour", "usage
 ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
 
 
+#: Tasks among which the readings of one account are spread when they meet the accounts.
+ACCOUNT_PARTS = 8
+
+
+def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str) -> DataFrame:
+    """``readings`` joined to their accounts, each account's rows spread over several tasks.
+
+    A campus account may hold a tenth of all readings.  The part number is a join key but
+    no grouping key, so Spark also aggregates partially before it brings an account's rows
+    together.
+    """
+    parts = accounts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1))))
+    placed = readings.withColumn("_part", F.pmod(F.hash(*spread), F.lit(ACCOUNT_PARTS)))
+    return placed.join(parts, ["account_number", "_part"]).drop("_part")
+
+
 @shared
 def billable_readings(tables, cal: Calendar) -> DataFrame:
     """Readings of each month that belong to an account active in that month.
@@ -40,7 +56,7 @@ def billable_readings(tables, cal: Calendar) -> DataFrame:
     accounts = tables.accounts.select(
         "account_number", *ACCOUNT_ATTRIBUTES, "go_live_date", "cancel_date"
     )
-    joined = readings.join(accounts, "account_number")
+    joined = with_accounts(readings, accounts, "meter_number", "read_date")
     billable = joined.filter(
         is_active(F.col("go_live_date"), F.col("cancel_date"), F.col("month_start"), F.col("next_start"))
         & (F.col("read_date") >= F.col("go_live_date"))
@@ -117,7 +133,7 @@ def zone_hour_usage(tables, cal: Calendar | None = None) -> DataFrame:
     pro_rata = rules.uses(F.col("utility_id"), rules.UFE_METHOD, "pro_rata")
     accounts = tables.accounts.filter(pro_rata).select("account_number", "utility_id", "zone_id")
     keys = ["utility_id", "zone_id", "read_date", "hour"]
-    totals = readings.join(accounts, "account_number").groupBy(*keys).agg(
+    totals = with_accounts(readings, accounts, "read_date", "hour").groupBy(*keys).agg(
         F.sum("usage_kwh").alias("zone_total")
     )
     ufe = (

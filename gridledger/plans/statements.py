@@ -1,7 +1,6 @@
 """The monthly statements: peak capacity, initial and four-month settlements, adjusted cost.
 
-Each statement is one lazy plan over all months of the calendar.  Use
-:func:`write_statement` to store one as a table partitioned by year and month.
+Each statement is one lazy plan over all months of the calendar.  ``gridledger.functions.versions`` stores them by month.
 """
 
 from __future__ import annotations
@@ -115,17 +114,3 @@ def adjusted_cost(tables, cal: Calendar) -> DataFrame:
     rows = costs.join(accounts, "account_number")
     rows = labelled(tables, rows)
     return rows.select(*ADJUSTED_COST_COLUMNS)
-
-
-def write_statement(df: DataFrame, path: str) -> None:
-    """Store a statement as Parquet partitioned by year and month.
-
-    Only the months present in ``df`` are replaced (dynamic partition
-    overwrite); other months already in the table are left as they are.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )

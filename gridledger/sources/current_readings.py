@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from gridledger.functions import versions
 from gridledger.functions.memo import shared
-from gridledger.functions.storage import materialize
+from gridledger.sources.tables import SCHEMAS
 
 READING_KEY = ["account_number", "meter_number", "read_date", "hour"]
 READING_COLUMNS = [
@@ -62,41 +63,20 @@ def valid_current_readings(tables) -> DataFrame:
 
 
 MONTH = ["year", "month"]
+MONTH_FIELDS = [StructField(c, IntegerType()) for c in MONTH]
 
 
 def with_reading_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("read_date"), "month": F.month("read_date")})
 
 
-def read_months(spark, path: str, months: list[tuple[int, int]]) -> DataFrame | None:
-    """Rows of the given months of a month-partitioned table; the filter prunes partitions."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    wanted = None
-    for y, m in months:
-        cond = (F.col("year") == F.lit(y)) & (F.col("month") == F.lit(m))
-        wanted = cond if wanted is None else wanted | cond
-    return table.filter(wanted)
-
-
-def replace_months(df: DataFrame, path: str) -> None:
-    """Write ``df`` over its own reading months of a month-partitioned table."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*MONTH)
-        .parquet(path)
-    )
-
-
 def upsert_readings(deliveries: DataFrame, table: str) -> DataFrame | None:
     """Merge ``deliveries`` into the current-readings table at ``table``, in place by key.
 
-    The table is partitioned by reading month.  Only the months the
-    deliveries touch are read back, resolved together with the deliveries and
-    rewritten (dynamic partition overwrite); other months are not touched.
+    The table is stored by reading month.  Only the months the deliveries
+    touch are read back, resolved together with the deliveries and published
+    together; other months are not touched, and a merge that stops midway
+    leaves the table as it was.
     Because resolution keeps the latest delivery per key, merging the same
     deliveries twice, or in any order, gives the same table.  Returns the
     merged rows of the touched months, or None when there was nothing to merge.
@@ -107,11 +87,14 @@ def upsert_readings(deliveries: DataFrame, table: str) -> DataFrame | None:
     months = [(r.year, r.month) for r in deliveries.select(*MONTH).distinct().collect()]
     if not months:
         return None
-    rows = deliveries.select(*READING_COLUMNS)
-    existing = read_months(spark, table, months)
-    if existing is not None:
-        rows = existing.select(*READING_COLUMNS).unionByName(rows)
-    # Cut the lineage to the table being replaced before overwriting it.
-    merged = materialize(with_reading_month(latest_per_key(rows)))
-    replace_months(merged, table)
-    return merged
+    existing = versions.read(spark, table, deliveries.schema, months)
+    rows = existing.unionByName(deliveries).select(*READING_COLUMNS)
+    merged = with_reading_month(latest_per_key(rows))
+    versions.publish(merged, table, months)
+    return versions.read(spark, table, merged.schema, months)
+
+
+def read_current(spark, table: str) -> DataFrame:
+    """The current-readings table that :func:`upsert_readings` keeps at ``table``."""
+    fields = {f.name: f for f in StructType.fromDDL(SCHEMAS["meter_readings"]).fields}
+    return versions.read(spark, table, StructType([fields[c] for c in READING_COLUMNS] + MONTH_FIELDS)).select(*READING_COLUMNS)

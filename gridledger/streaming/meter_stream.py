@@ -21,14 +21,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from gridledger.functions.columns import utc_date
-from gridledger.functions.storage import materialize
+from gridledger.functions import versions
 from gridledger.sources.current_readings import (
     MONTH,
-    read_months,
-    replace_months,
     upsert_readings,
     with_reading_month,
 )
@@ -69,7 +68,8 @@ def merge_delivery_batch(
             F.countDistinct("meter_number").alias("meters"),
         )
     )
-    replace_months(with_reading_month(load), zone_load_table)
+    months = [(r.year, r.month) for r in merged.select(*MONTH).distinct().collect()]
+    versions.publish(with_reading_month(load), zone_load_table, months)
 
 
 def start_current_readings(
@@ -91,6 +91,12 @@ def start_current_readings(
     return writer.start()
 
 
+def read_zone_load(spark: SparkSession, table: str) -> DataFrame:
+    """The hourly zone load that the stream keeps at ``table``."""
+    fields = "zone_id int, read_date date, hour int, kwh double, accounts long, meters long, year int, month int"
+    return versions.read(spark, table, StructType.fromDDL(fields)).drop("year", "month")
+
+
 def late_rows(stream: DataFrame) -> DataFrame:
     """Rows whose UTC load date is on or after the first day of the second month after the read month."""
     first_billed = F.add_months(F.trunc(F.col("read_date"), "month"), 2)
@@ -103,16 +109,12 @@ def _upsert_late_batch(batch: DataFrame, table: str) -> None:
     months = [(r.year, r.month) for r in batch.select(*MONTH).distinct().collect()]
     if not months:
         return
-    rows = batch
-    existing = read_months(spark, table, months)
-    if existing is not None:
-        rows = existing.select(*batch.columns).unionByName(batch)
+    rows = versions.read(spark, table, batch.schema, months).unionByName(batch)
     # Running totals only grow, so the largest row count is the newest state of a key.
     newest = rows.groupBy(*MONTH, "account_number").agg(
         F.max(F.struct("rows", "kwh", "last_loaded")).alias("_s")
     )
-    newest = materialize(newest.select(*MONTH, "account_number", "_s.rows", "_s.kwh", "_s.last_loaded"))
-    replace_months(newest, table)
+    versions.publish(newest.select(*MONTH, "account_number", "_s.rows", "_s.kwh", "_s.last_loaded"), table, months)
 
 
 def start_late_arrivals(
@@ -144,7 +146,8 @@ def start_late_arrivals(
 
 def late_arrival_report(spark: SparkSession, table: str) -> DataFrame:
     """Per reading month: late rows, their energy, accounts and the latest load time."""
-    totals = spark.read.parquet(table)
+    fields = "year int, month int, account_number string, rows long, kwh double, last_loaded timestamp"
+    totals = versions.read(spark, table, StructType.fromDDL(fields))
     return totals.groupBy(*MONTH).agg(
         F.sum("rows").cast("bigint").alias("late_rows"),
         F.sum("kwh").alias("late_kwh"),

@@ -30,3 +30,15 @@ def test_forecast_beats_last_year_on_held_out_months(spark, data_dir):
         F.count(F.lit(1)).alias("n"),
     ).first()
     assert row.n > 50 and row.model < row.last_year
+
+
+def test_every_account_month_and_the_coming_one_are_scored(spark):
+    # Made-up accounts; B has no reading in March.
+    rows = [
+        reading(a, D(2014, m, d), h, 5.0 + m)
+        for a in ("A", "B") for m in range(1, 7) for d in (3, 4) for h in (1, 2) if (a, m) != ("B", 3)
+    ]
+    t = bundle(spark, accounts=[account("A"), account("B")], meter_readings=rows)
+    got = {(r.account_number, r.month): r.split for r in models.usage_forecast(t, holdout_months=2).collect()}
+    assert got.keys() == {(a, m) for a in "AB" for m in range(1, 8)} - {("B", 3)}
+    assert {m: s for (a, m), s in got.items() if a == "B"} == {1: "train", 2: "train", 4: "train", 5: "test", 6: "test", 7: "next"}
