@@ -150,7 +150,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "hub").select("hub", "id", "blocks", own_block.alias("block"))
-    texts = rows.where("id is not null")
+    # Few or many members: the same join, whose hot keys Spark can split.
+    texts = rows.where("id is not null").hint("merge")
     compare = _comparer(percent)
 
     def compared(meeting: DataFrame, *block: str) -> DataFrame:

@@ -18,21 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.scratch import written
-from gridledger.llm.encoding import encoder
+from gridledger.llm.encoding import ENCODED_BYTES, encoder
 from gridledger.llm.words import chunks, texts_of
 
 K1, B = 1.2, 0.75
 #: Strongest terms of a seed that are looked up.
 QUERY_TERMS = 24
 #: Ids indexed at once in one task.
-INDEX_TOKENS = 2_000_000
+INDEX_TOKENS = 1_000_000
 
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def _encoded(tokenizer: str, end_id: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=ENCODED_BYTES):
             ids, cuts = encoder(tokenizer).encode(texts_of(batch.column("text")), end_id)
             # The smallest hash of a document's ids: texts with common words tend to share it.
             topic = np.minimum.reduceat(ids * np.uint32(2654435761), cuts[:-1]).astype(np.int64)
@@ -56,7 +56,7 @@ def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of the task hold each id; the document count and all ids' count as id -1 and -2."""
     total, documents, tokens = np.zeros(0, np.int64), 0, 0
     for batch in batches:
-        for part in (batch.slice(a, 1000) for a in range(0, batch.num_rows, 1000)):
+        for part in (batch.slice(a, 200) for a in range(0, batch.num_rows, 200)):
             flat, _, pairs, _ = _terms(part.column("ids"))
             found = np.bincount(pairs & 0xFFFFFFFF)
             total, found = (np.pad(x, (0, max(len(total), len(found)) - len(x))) for x in (total, found))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.elias_fano import EliasFano, encode
-from gridledger.llm.encoding import encoder
+from gridledger.llm.encoding import ENCODED_BYTES, encoder
 from gridledger.llm.words import chunks, texts_of
 
 _SEGMENT = "shard int, first_token long, n_tokens long, id_bytes int, ids binary, starts binary, doc_ids binary"
@@ -28,7 +28,7 @@ def _segments(tokenizer: str, end_id: int):
         shard, first = TaskContext.get().partitionId(), 0
         codec = encoder(tokenizer)
         kind = np.uint16 if max(codec.vocabulary, end_id + 1) <= 1 << 16 else np.uint32
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=ENCODED_BYTES):
             ids, starts = codec.encode(texts_of(batch.column("text")), end_id)
             row = {
                 "shard": shard,
