@@ -15,7 +15,7 @@ import pyarrow as pa
 from gridledger.llm.words import split_words
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 #: Text bytes encoded at once; ids and their places take some twenty times as much memory.
 ENCODED_BYTES = 2 << 20
 _ENDINGS = ".,!?;:"
