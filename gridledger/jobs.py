@@ -8,7 +8,6 @@ and bill tables cover, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridledger.operators import accounts as _accounts
 from gridledger.operators import allocation as _allocation
