@@ -23,7 +23,7 @@ BUCKETS = 1 << 16
 DIMENSIONS = 8
 PASSAGE_WORDS = 12
 #: Labelled documents of each class used for training at most.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 1000
 STEPS = 60
 RATE = 0.05
 #: Passages are means over many n-grams, so evidence for one of them starts out this much larger.
@@ -53,9 +53,9 @@ def subwords(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts = np.maximum(np.diff(cuts) + 2 - n, 0)
         word = np.repeat(np.arange(len(distinct)), counts)
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        buckets.append((hashes[cuts[word] + within] + np.uint64(n)) % np.uint64(BUCKETS))
-        words.append(word)
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(words)
+        buckets.append(((hashes[cuts[word] + within] + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int32))
+        words.append(word.astype(np.int32))
+    return np.concatenate(buckets), np.concatenate(words)
 
 
 def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +74,7 @@ class _Bags:
     def __init__(self, texts: pa.Array):
         self.words = split_words(texts, lower=True)
         self.codes, distinct = self.words.codes()
-        self.buckets, self.owner = subwords(distinct) if len(distinct) else (np.empty(0, np.int64),) * 2
+        self.buckets, self.owner = subwords(distinct) if len(distinct) else (np.empty(0, np.int32),) * 2
         self.n_words = len(distinct)
         self.grams = np.maximum(np.bincount(self.owner, minlength=self.n_words), 1)
         self.first, self.length, self.cuts = _passages(self.words)
