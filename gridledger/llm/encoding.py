@@ -18,7 +18,9 @@ from gridledger.llm.words import split_words
 REMEMBERED_WORDS = 400_000
 #: Text bytes encoded at once; ids and their places take some twenty times as much memory.
 ENCODED_BYTES = 2 << 20
-_ENDINGS = ".,!?;:"
+#: New words that are encoded as one text.
+JOINED_WORDS = 1000
+_ENDINGS = ".,!?;:*#$%&"
 
 
 class TextEncoder:
@@ -30,35 +32,46 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._known: dict[str, bytes] = {"": b""}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._closes = np.zeros(self.vocabulary, bool)
+        self._closes[[i for piece, i in self._tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
 
-    def _learn(self, parts: list[str]) -> None:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
-        found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self._known.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(parts, found))
+    def _ids_of(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part.  Plain words are encoded together, as each has one id that closes it."""
+        found = {"": b""}
+        plain = [p for p in parts if p.isalpha()] if self._closes.any() else []
+        for at in range(0, len(plain), JOINED_WORDS):
+            some = plain[at : at + JOINED_WORDS]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            stops = (4 * np.flatnonzero(self._closes[ids]) + 4).tolist()
+            if len(stops) == len(some):  # else some letter is more than one split in lower case
+                data = ids.tobytes()
+                found.update((p, data[a:b]) for p, a, b in zip(some, [0] + stops, stops))
+        others = [p for p in parts if p not in found]
+        if others:
+            encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            found.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(others, encoded))
+        return [found[p] for p in parts]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """A letter or digit and the marks after it are separate splits, so both parts stand for many words."""
-        parts = []
-        for word in words:
-            core = word.rstrip(_ENDINGS)
-            parts.append((core, word[len(core) :]) if core and core[-1].isalnum() and core[-1].isascii() else (word, ""))
-        wanted = {p for pair in parts for p in pair}
-        missing = [p for p in wanted if p not in self._known]
-        if missing:
-            self._learn(missing)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {}
+        cores = [w.rstrip(_ENDINGS) for w in words]
+        cores = [c if len(c) == len(w) or c[-1:].isalnum() and c[-1].isascii() else w for c, w in zip(cores, words)]
+        endings = [w[len(c) :] for c, w in zip(cores, words)]
         known = self._known
-        if any(p not in known for p in wanted):  # forgotten while making room
-            self._learn([p for p in wanted if p not in known])
-        return [known[a] + known[b] for a, b in parts]
+        missing = [p for p in {*cores, *endings} if p not in known]
+        known.update(zip(missing, self._ids_of(missing)))
+        return [known[c] + known[e] if e else known[c] for c, e in zip(cores, endings)]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts (one more than texts)."""
         words = split_words(texts)
         codes, distinct = words.codes()
         ids = self._word_ids([w[:-1].decode() for w in distinct.to_pylist()])
-        sizes = np.array([len(x) // 4 for x in ids] + [1], np.int64)
+        sizes = np.array([*map(len, ids), 4], np.int64) // 4
         table = np.frombuffer(b"".join(ids) + np.uint32(end_id or 0).tobytes(), np.uint32)
         if end_id is not None:
             codes = np.insert(codes, words.bounds[1:], len(ids))
