@@ -14,11 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridledger.llm.words import CHUNK_BYTES, sequence_hashes, texts_of
+from gridledger.llm.words import sequence_hashes, texts_of
 
 KMER, INNER = 20, 8
 #: Anchors in a fingerprint.
 ANCHORS = 64
+#: Text bytes fingerprinted at once; their hashes take some fifty times as much memory.
+HASHED_BYTES = 1 << 20
 
 
 def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,7 +50,7 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     texts, found = texts_of(texts), []
-    part = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+    part = np.cumsum(pc.binary_length(texts).to_numpy()) // HASHED_BYTES
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
     for a, b in zip(cuts[:-1], cuts[1:]):
         text, _, hashes = anchors(texts.slice(a, b - a))
