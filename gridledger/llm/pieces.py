@@ -53,6 +53,8 @@ class PieceModel:
                 self.table.append(b"")
         self._automaton.make_automaton()
         self._names = {i: p for p, i in self._ids.items()}
+        self._piece_scores = {p: self._scores[i] for p, i in self._ids.items()}
+        self._letters = {p for p in self._ids if len(p) == 1}
         self._fallback = proto.trainer_spec.byte_fallback
         self._unknown = proto.trainer_spec.unk_id
         self._unknown_score = min(self._scores) - 10
@@ -62,13 +64,16 @@ class PieceModel:
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after all merges in order of score, leftmost first."""
-        parts = list(text)
+        parts, scores = list(text), self._piece_scores
         while True:
-            best = max(((self._scores[self._ids[a + b]], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._ids), default=None)
+            best, at = None, 0
+            for k in range(len(parts) - 1):
+                score = scores.get(parts[k] + parts[k + 1])
+                if score is not None and (best is None or score > best):
+                    best, at = score, k
             if best is None:
                 return parts
-            k = -best[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Would BPE leave the two pieces as they are, side by side?"""
@@ -78,8 +83,27 @@ class PieceModel:
             known = self._neighbours[left, right] = self._merged(a + b) == [a, b]
         return known
 
+    def _lasting(self, word: str) -> list[int]:
+        """Ids that BPE gives ``word``, all of whose characters are pieces."""
+        last: list[int | None] = [-1] + [None] * len(word)  # the piece before each place, once settled
+        known = self._neighbours
+        for end, (size, piece) in self._automaton.iter(word):
+            left = last[end + 1 - size]
+            if left is None or last[end + 1] is not None:
+                continue
+            apart = left < 0 or known.get((left, piece))
+            if self._stay_apart(left, piece) if apart is None else apart:
+                last[end + 1] = piece
+        ids, at = [], len(word)
+        while at:
+            ids.append(last[at])
+            at -= len(self._names[last[at]])
+        return ids[::-1]
+
     def _best(self, word: str) -> list[int]:
         """Ids of the best way through ``word``; -1 for a character without a piece."""
+        if self._merges and self._letters.issuperset(word):
+            return self._lasting(word)
         n = len(word)
         ways: list[tuple[float, int, int] | None] = [(0.0, 0, -1)] + [None] * n  # score, start and id of the last piece
         ends: list[list[tuple[int, int]]] = [[] for _ in range(n + 1)]
