@@ -177,11 +177,11 @@ def coincident_peak_tags(tables) -> DataFrame:
         F.date_from_unix_date(-F.col("_p.d")).alias("peak_date"),
         (-F.col("_p.h")).alias("peak_hour"),
     )
-    known = readings.join(tables.accounts.select("account_number"), "account_number")
-    at_peak = known.join(
+    # The few peak hours are picked out before the readings are shuffled to their accounts.
+    at_peak = readings.join(
         F.broadcast(peaks),
         (F.col("read_date") == F.col("peak_date")) & (F.col("hour") == F.col("peak_hour")),
-    )
+    ).join(tables.accounts.select("account_number"), "account_number")
     derived = at_peak.groupBy("account_number", "date_start", "peak_date", "peak_hour").agg(
         F.sum("usage_kwh").alias("derived_kw")
     )
