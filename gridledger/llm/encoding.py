@@ -20,7 +20,24 @@ REMEMBERED_WORDS = 400_000
 ENCODED_BYTES = 2 << 20
 #: New words that are encoded as one text.
 JOINED_WORDS = 1000
-_ENDINGS = ".,!?;:*#$%&"
+#: A mark of these after an ASCII letter or digit starts a split of its own.
+_IS_MARK = np.isin(np.arange(256), list(b".,!?;:*#$%&"))
+_IS_PLAIN = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+
+
+def _parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words without blanks, cut before marks, as a dictionary array; and where each text's parts start."""
+    words = split_words(texts)
+    starts = words.offsets - np.arange(len(words.offsets))
+    inner = np.ones(len(words.data), bool)
+    inner[words.offsets[1:] - 1] = False
+    data = words.data[inner]
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = _IS_MARK[data[1:]] & _IS_PLAIN[data[:-1]]
+    opens[starts] = True
+    offsets = np.flatnonzero(opens)
+    parts = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return parts.dictionary_encode(), np.searchsorted(offsets, starts[words.bounds])
 
 
 class TextEncoder:
@@ -35,11 +52,11 @@ class TextEncoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._closes = np.zeros(self.vocabulary, bool)
         self._closes[[i for piece, i in self._tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def _ids_of(self, parts: list[str]) -> list[bytes]:
         """The ids of each part.  Plain words are encoded together, as each has one id that closes it."""
-        found = {"": b""}
+        found = {}
         plain = [p for p in parts if p.isalpha()] if self._closes.any() else []
         for at in range(0, len(plain), JOINED_WORDS):
             some = plain[at : at + JOINED_WORDS]
@@ -54,33 +71,26 @@ class TextEncoder:
             found.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(others, encoded))
         return [found[p] for p in parts]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """A letter or digit and the marks after it are separate splits, so both parts stand for many words."""
+    def _remembered(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part, which only new ones need the tokenizer for."""
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
-        cores = [w.rstrip(_ENDINGS) for w in words]
-        cores = [c if len(c) == len(w) or c[-1:].isalnum() and c[-1].isascii() else w for c, w in zip(cores, words)]
-        endings = [w[len(c) :] for c, w in zip(cores, words)]
         known = self._known
-        missing = [p for p in {*cores, *endings} if p not in known]
-        known.update(zip(missing, self._ids_of(missing)))
-        return [known[c] + known[e] if e else known[c] for c, e in zip(cores, endings)]
+        missing = [p for p in parts if p not in known]
+        known.update(zip(missing, self._ids_of([p.decode() for p in missing])))
+        return [known[p] for p in parts]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts (one more than texts)."""
-        words = split_words(texts)
-        codes, distinct = words.codes()
-        ids = self._word_ids([w[:-1].decode() for w in distinct.to_pylist()])
-        sizes = np.array([*map(len, ids), 4], np.int64) // 4
-        table = np.frombuffer(b"".join(ids) + np.uint32(end_id or 0).tobytes(), np.uint32)
+        parts, bounds = _parts(texts)
+        codes, ids = parts.indices.to_numpy(), self._remembered(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         if end_id is not None:
-            codes = np.insert(codes, words.bounds[1:], len(ids))
-            words.bounds = words.bounds + np.arange(len(words.bounds))
-        size = sizes[codes]
-        stops = np.concatenate([[0], np.cumsum(size)])
-        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - stops[:-1], size)
-        at += np.arange(len(at))
-        return table[at], stops[words.bounds]
+            codes = np.insert(codes, bounds[1:], len(ids))
+            bounds = bounds + np.arange(len(bounds))
+            ids.append(np.uint32(end_id).tobytes())
+        found = pa.array(ids, pa.large_binary()).take(pa.array(codes))
+        stops = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
+        return np.frombuffer(found.buffers()[2] or b"", np.uint32, stops[-1]), stops[bounds]
 
 
 @functools.lru_cache(maxsize=1)
