@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.scratch import written
 from gridledger.llm.encoding import ENCODED_BYTES, encoder
-from gridledger.llm.words import chunks, texts_of
+from gridledger.llm.words import chunks, release_memory, texts_of
 
 K1, B = 1.2, 0.75
 #: Strongest terms of a seed that are looked up.
@@ -162,9 +162,11 @@ def _packer(rarity: np.ndarray, mean: float, length: int):
                 if tokens >= INDEX_TOKENS:
                     yield from packed(pa.Table.from_batches(held))
                     held, tokens = [], 0
+                    release_memory()
         if held:
             yield from packed(pa.Table.from_batches(held))
         yield from closed()
+        release_memory()
 
     return pack
 

@@ -22,7 +22,7 @@ _EMPTY, _LINE_END = pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: Text bytes worked on at once; a longer single text is a chunk of its own.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 @dataclass
@@ -96,3 +96,9 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             to = max(at + 1, int(np.searchsorted(size, before + limit, "right")))
             yield batch.slice(at, to - at)
             at = to
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for later; workers stay alive between tasks, beside other processes that need it."""
+    pa.default_memory_pool().release_unused()
