@@ -49,6 +49,19 @@ def test_secrets_are_found_and_masked(spark):
     assert masked == {i: t and t.replace(SECRET, "[secret]") for i, t in enumerate(TEXTS)}
 
 
+def test_every_run_of_a_word_is_judged(spark):
+    # Made-up credentials, each behind another key-like run of the same word.
+    token, password, signature = "9xQm2LfT7vRb4KzW8nYc", "Jt5wQ0zNc84VhY2bKd7f", "SflKxwRJSMeKKF2QT4fwpMeJf36POk6yJV_adQssw5c"
+    cases = {
+        f"export AWS_SECRET_KEY_2={token}": "export AWS_SECRET_KEY_2=[secret]",
+        f"see https://api.shop.io/v1/users/list?token={token} for": "see https://api.shop.io/v1/users/list?token=[secret] for",
+        f'{{"order_id":"20240611-000123-4","password":"{password}"}}': '{"order_id":"20240611-000123-4","password":"[secret]"}',
+        f"jwt=eyJhbGciOiJIUzI1NiIsInR5cCI6IkpXVCJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.{signature}": "jwt=[secret].[secret].[secret]",
+    }
+    masked = redact(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string"), train(known_findings(spark)))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_licences_within_and_across_lines(spark):
     found = {(r.doc_id, r.first_line, r.last_line, r.license) for r in find_licenses(docs(spark)).collect()}
     assert found == {(9, 0, 1, "MIT"), (10, 1, 1, "Apache-2.0")}
