@@ -35,7 +35,10 @@ def line_passes(line: Column) -> Column:
     navigation = F.regexp_count(line, F.lit(r"[|•›»]( |$)")) * 30 >= size
     symbols = F.regexp_count(line, F.lit(SYMBOL)) * 20 > size
     shouting = (F.upper(line) == line) & (F.lower(line) != line) & (size > 20)
-    return closed & ~navigation & ~symbols & ~shouting & ~F.lower(line).rlike(BOILERPLATE)
+    # Prose may mention a privacy policy; a line is furniture if such phrases are a good part of it.
+    lower = F.lower(line)
+    boilerplate = (F.length(lower) - F.length(F.regexp_replace(lower, BOILERPLATE, ""))) * 4 >= size
+    return closed & ~navigation & ~symbols & ~shouting & ~boilerplate
 
 
 def _repeated(phrases: Column) -> Column:

@@ -42,6 +42,13 @@ def test_quality_counts_and_verdicts(spark):
     assert rows[0].quality.clean_text == PROSE and rows[0].words == "mine"
 
 
+def test_prose_may_mention_boilerplate(spark):
+    prose = PROSE.replace("\n", " ") + " The company changed its privacy policy and its terms of use in May."
+    texts = [prose, PROSE + "\nRead our privacy policy.", PROSE + "\nAll rights reserved."]
+    rows = judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.quality.kept, r.quality.clean_text) for r in rows] == [(True, prose), (True, PROSE), (True, PROSE)]
+
+
 def test_secrets_are_found_and_masked(spark):
     model = train(known_findings(spark))
     assert [(r.doc_id, r.secret) for r in find_secrets(docs(spark), model).collect()] == [(4, SECRET)]
