@@ -1,7 +1,7 @@
 """Training sequences of lexically related documents with no room left over.
 
-Documents are sharded so that texts with common words tend to meet, and each shard has
-a BM25 index.  A sequence starts from a seed document; the index returns its best unused
+Documents are grouped by their strongest terms, so that related texts tend to meet in a
+shard, and each shard has a BM25 index.  A sequence starts from a seed document; the index returns its best unused
 neighbours, which fill the sequence in order of score.  The last one is cut where the
 sequence is full, and its rest seeds the next.  Document frequencies and the mean length
 come from the whole corpus.
@@ -26,6 +26,10 @@ K1, B = 1.2, 0.75
 QUERY_TERMS = 24
 #: Ids indexed at once in one task.
 INDEX_TOKENS = 1_000_000
+#: Terms in fewer documents than this hold no group together.
+GROUP_TERM = 20
+#: Groups at most, documents that they are learnt from, and numbers that describe a document.
+GROUPS, SAMPLED, WIDTH = 256, 10_000, 64
 
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -34,10 +38,8 @@ def _encoded(tokenizer: str, end_id: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=ENCODED_BYTES):
             ids, cuts = encoder(tokenizer).encode(texts_of(batch.column("text")), end_id)
-            # The smallest hash of a document's ids: texts with common words tend to share it.
-            topic = np.minimum.reduceat(ids * np.uint32(2654435761), cuts[:-1]).astype(np.int64)
             data = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(cuts * 4), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(topic), data.cast(pa.binary())], ["doc_id", "topic", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])
 
     return encode
 
@@ -67,14 +69,61 @@ def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _strengths(cuts: np.ndarray, pairs: np.ndarray, counts: np.ndarray, rarity: np.ndarray, mean: float) -> np.ndarray:
+    """The BM25 weight of each term in its document."""
+    length = np.diff(cuts)[pairs >> 32]
+    return rarity[pairs & 0xFFFFFFFF] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean))
+
+
+def _sketches(ids: pa.Array, rarity: np.ndarray, mean: float, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A unit vector for each document, alike for those that share strong terms, and its strongest term."""
+    _, cuts, pairs, counts = _terms(ids)
+    owner, strength = pairs >> 32, _strengths(cuts, pairs, counts, rarity, mean)
+    order = np.lexsort((-strength, owner))
+    first = np.searchsorted(owner, np.arange(len(ids)))  # every document has its last id at least
+    kept = order[np.arange(len(order)) - first[owner] < QUERY_TERMS]
+    vectors = np.add.reduceat(directions[pairs[kept] & 0xFFFFFFFF] * strength[kept, None], np.searchsorted(owner[kept], np.arange(len(ids))))
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), pairs[order[first]] & 0xFFFFFFFF
+
+
+def _sketcher(rarity: np.ndarray, mean: float, centres: np.ndarray | None = None):
+    """The documents' vectors; or, given ``centres``, the documents with their place among the groups."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = np.random.default_rng(1).standard_normal((len(rarity), WIDTH), np.float32)
+        for batch in batches:
+            for part in (batch.slice(a, 200) for a in range(0, batch.num_rows, 200)):
+                vectors, term = _sketches(part.column("ids"), rarity, mean, directions)
+                if centres is None:
+                    yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors.astype("<f4")], pa.binary())], ["vector"])
+                else:
+                    topic = (vectors @ centres.T).argmax(1) << 32 | term
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(topic), part.column("ids")], ["doc_id", "topic", "ids"])
+
+    return sketch
+
+
+def _centres(vectors: np.ndarray) -> np.ndarray:
+    """Centres of groups of like vectors (spherical k-means), each followed by the most similar one left."""
+    n = min(GROUPS, len(vectors) // 16 + 1)
+    found = vectors[np.random.default_rng(2).choice(len(vectors), n, replace=False)] if len(vectors) else np.zeros((1, WIDTH), np.float32)
+    for _ in range(8 if len(vectors) else 0):
+        group = (vectors @ found.T).argmax(1)
+        found = np.array([vectors[group == k].sum(0) if (group == k).any() else found[k] for k in range(n)])
+        found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    path, left = [0], list(range(1, len(found)))
+    while left:
+        path.append(left.pop(int((found[left] @ found[path[-1]]).argmax())))
+    return found[path]
+
+
 class Shard:
     """A BM25 index over some documents that gives each of them away once."""
 
     def __init__(self, ids: pa.Array, rarity: np.ndarray, mean: float):
         self.flat, self.cuts, pairs, counts = _terms(ids)
         owner, term = pairs >> 32, pairs & 0xFFFFFFFF
-        length = np.diff(self.cuts)[owner]
-        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean))
+        weight = _strengths(self.cuts, pairs, counts, rarity, mean)
         self._own = np.searchsorted(owner, np.arange(len(ids) + 1))
         self._term, self._strength = term, weight
         order = np.argsort(term, kind="stable")
@@ -180,7 +229,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     Rows without or with repeated ``doc_id`` are packed like all others.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    tokens = written(rows.mapInArrow(_encoded(tokenizer, end_id), "doc_id long, topic long, ids binary"), "token-ids")
+    tokens = written(rows.mapInArrow(_encoded(tokenizer, end_id), "doc_id long, ids binary"), "token-ids")
     # At most one row per id of the vocabulary reaches the driver.
     counted = tokens.select("ids").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     found = {r.term: r.n for r in counted.collect()}
@@ -188,5 +237,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     rarity = np.zeros(max(found, default=0) + 1)
     terms, n = np.fromiter(found, np.int64), np.fromiter(found.values(), np.float64)
     rarity[terms] = np.log1p((documents - n + 0.5) / (n + 0.5))
-    sharded = tokens.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
-    return sharded.mapInArrow(_packer(rarity, total / max(documents, 1), length), _PIECES)
+    mean = total / max(documents, 1)
+    grouping = rarity.copy()
+    grouping[terms[n < min(GROUP_TERM, documents / 100)]] = 0
+    # The driver sees a bounded sample of short vectors.
+    sample = tokens.select("ids").sample(min(1.0, SAMPLED / max(documents, 1)), seed=3).mapInArrow(_sketcher(grouping, mean), "vector binary")
+    centres = _centres(np.frombuffer(b"".join(r.vector for r in sample.collect()), "<f4").reshape(-1, WIDTH))
+    placed = tokens.mapInArrow(_sketcher(grouping, mean, centres), "doc_id long, topic long, ids binary")
+    sharded = placed.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
+    return sharded.mapInArrow(_packer(rarity, mean, length), _PIECES)

@@ -72,6 +72,24 @@ def test_packing_holds_every_id_once(docs, word_file, expected):
     assert all(n <= 256 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_related_documents_are_packed_by_the_same_task(spark, word_file):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghiklmnoprstu"), 6)) for _ in range(460)]
+    common, own = words[:300], np.array(words[300:]).reshape(8, 20)
+    texts = [(i, " ".join([*rng.choice(common, 100), *rng.choice(own[i % 8], 15)])) for i in range(400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), word_file, end_id=2, length=256).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    task = np.zeros(400, int)
+    for p in pieces:
+        task[p.doc_id] = p.sequence_id >> 32
+    assert len(set(task)) > 4
+    together = [np.mean(task[k::8][:, None] == task[k::8]) for k in range(8)]
+    assert np.mean(together) > 0.5
+
+
 def test_pieces_equal_the_library_and_decode_exactly():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         data = file.read()
