@@ -1,6 +1,7 @@
 """Licence notices in text, by the Dice coefficient of word bigrams.
 
-Only stretches of lines whose bigrams mostly occur in some template are compared.  Dice
+Only stretches of words whose bigrams mostly occur in some template are compared, from the
+first such bigram to the last, so other text on the same line does not matter.  Dice
 of at least ``t`` needs sizes within a factor ``t / (2 - t)`` of each other, which rules
 out most templates before their bigrams are looked at.
 """
@@ -53,6 +54,9 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+#: Steps from one template bigram to the next within a stretch; each gives stretches of its own to compare.
+STEPS = (1, 4, 12, 40)
+
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -105,27 +109,27 @@ def _scanner(templates: list[tuple[str, str]], threshold: float):
             numbers = np.array([known.vocabulary.get(n, 0) if n else -1 for n in names] or [0])[codes]
             line = np.repeat(np.arange(len(lines)), np.diff(words.bounds))
             codes, numbers, line = (x[numbers >= 0] for x in (codes, numbers, line))  # marks alone are no words
-            same = line[1:] == line[:-1]
-            hits = np.bincount(line[1:][same & known.pairs[numbers[:-1] * size + numbers[1:]]], minlength=len(lines))
-            pairs = np.bincount(line[1:][same], minlength=len(lines))
-            near = (hits > 0) & (2 * hits >= pairs)
-            cuts = np.searchsorted(line, np.arange(len(lines) + 1))
-            out, done = [], -1
-            for first in np.flatnonzero(near).tolist():
-                if first <= done:
-                    continue
-                row = int(np.searchsorted(starts, first, "right")) - 1
-                last = first
-                while last + 1 < starts[row + 1] and near[last + 1]:
-                    last += 1
-                # A notice may be wrapped over several lines, so the whole stretch is tried before each line.
-                for a, b in [(first, last)] + [(k, k) for k in range(first, last + 1) if last > first]:
-                    found = known.best([names[c] for c in codes[cuts[a] : cuts[b + 1]].tolist()])
-                    if found:
-                        out.append((batch.column("doc_id")[row].as_py(), a - int(starts[row]), b - int(starts[row]), found[1], found[0]))
-                        if (a, b) == (first, last):
-                            break
-                done = last
+            row = np.searchsorted(starts, line, "right") - 1
+            hits = np.flatnonzero((row[1:] == row[:-1]) & known.pairs[numbers[:-1] * size + numbers[1:]])
+            stretches = set()
+            # A notice may be wrapped over several lines, so stretches are cut by text and by line.
+            for part, inside in ((row, hits), (line, hits[line[hits] == line[hits + 1]])):
+                for step in STEPS if len(inside) else ():
+                    opens = np.flatnonzero(np.concatenate([[True], (np.diff(inside) > step) | (np.diff(part[inside]) > 0)]))
+                    closes = np.append(opens[1:], len(inside)) - 1
+                    first, last, found = inside[opens], inside[closes] + 1, closes - opens + 1
+                    near = (found > 1) & (2 * found >= last - first)
+                    stretches |= set(zip(first[near].tolist(), last[near].tolist()))
+            similar = []
+            for a, b in stretches:
+                if best := known.best([names[c] for c in codes[a : b + 1].tolist()]):
+                    similar.append((-best[0], a - b, a, b, best[1]))
+            out, taken = [], np.zeros(len(codes), bool)
+            for dice, _, a, b, name in sorted(similar):  # the most similar stretch first, then the longest
+                if not taken[a : b + 1].any():
+                    taken[a : b + 1] = True
+                    k = int(row[a])
+                    out.append((batch.column("doc_id")[k].as_py(), int(line[a] - starts[k]), int(line[b] - starts[k]), name, -dice))
             if out:
                 kinds = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["doc_id", "first_line", "last_line", "license", "dice"])

@@ -74,6 +74,15 @@ def test_licences_within_and_across_lines(spark):
     assert found == {(9, 0, 1, "MIT"), (10, 1, 1, "Apache-2.0")}
 
 
+def test_licences_beside_other_text(spark):
+    texts = [
+        "© 2023 Jane Doe. Licensed under CC BY 4.0.", "Copyright 2021 The Foo Authors. Licensed under the Apache License, Version 2.0.",
+        PROSE.replace("\n", " ") + " Released under the MIT License. " + PROSE.replace("\n", " "),
+    ]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_line, r.last_line, r.license) for r in found} == {(0, 0, 0, "CC-BY-4.0"), (1, 0, 0, "Apache-2.0"), (2, 0, 0, "MIT")}
+
+
 def test_toxic_words_are_learnt_with_their_misspellings():
     rng = random.Random(5)
 
