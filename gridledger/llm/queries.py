@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.scratch import scratch_folder
+from gridledger.llm.jaccard_join import similar_documents
 from gridledger.llm.license_scan import find_licenses
 from gridledger.llm.near_dedup import near_duplicates
 from gridledger.llm.packing import pack_documents
 from gridledger.llm.pieces import decode_pieces, encode_pieces
 from gridledger.llm.quality_rules import judge
+from gridledger.llm.ranked_search import search
 from gridledger.llm.secret_scan import find_secrets, known_findings, train
 from gridledger.llm.substring_dedup import remove_repeats
 from gridledger.llm.token_store import read_tokens, write_tokens
@@ -93,3 +95,13 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its lines and its similarity to the template."""
     return find_licenses(_documents(spark, folder))
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group that links of 0.8 of five-word shingles join it to; no link is missed."""
+    return similar_documents(_documents(spark, folder), percent=80)
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, as suspects of leaked test data."""
+    return search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
