@@ -3,14 +3,13 @@
 Sets that share most of their shingles have one in common among their first ones, whatever
 the order, so only the first few of each set are looked up.  Shingles found in many
 documents come last in that order: a widespread passage then brings few documents together.
-Documents that meet under a shingle are compared in tiles of bounded size.  Where many
-meet, a tile holds sets of about the same size, and only tiles whose sizes allow a link are
-compared with each other.
-
-Within a tile every set has a bitmap of its hashed shingles.  Bits that only one of two
-bitmaps has stand for shingles that the other set lacks, which bounds what both can share.
-Pairs that pass the bound are intersected as sorted arrays.  Pairs that are known to belong
-together are not compared again, so a family of copies costs one comparison each.
+
+Documents that meet under a shingle are sorted into tiles of about the same size.  Every set
+has a bitmap of its hashed shingles.  Bits that only one of two bitmaps has stand for
+shingles that the other set lacks, which bounds what both can share, so that most documents
+of a tile drop out before their texts are fetched.  Those left are intersected as sorted
+arrays.  Pairs that are known to belong together are not compared again, so a family of
+copies costs one comparison each.
 """
 
 from __future__ import annotations
@@ -33,33 +32,51 @@ from gridledger.llm.words import chunks, texts_of
 TILE_SHINGLES = 1 << 19
 #: A shingle is widespread if this share of the documents holds it.
 WIDESPREAD = 1 / 2000
+#: Documents of a tile that are compared by their bitmaps at once; fuller tiles go straight to the exact comparison.
+TILE_DOCUMENTS = 1 << 14
 #: Text bytes among which widespread shingles are first looked for.
 COUNTED_BYTES = 16 << 20
 
 
-def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that may be widespread, with the number of documents that hold them, for every ``COUNTED_BYTES`` of text."""
+def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, digest and bitmap of each document's set.
+
+    Shingles that may be widespread stand beside a document for every ``COUNTED_BYTES`` of
+    text, with the number of documents that hold them there.
+    """
     held: list[np.ndarray] = []
     size = 0
 
-    def counts() -> pa.RecordBatch:
-        shingles, n = np.unique(np.concatenate(held), return_counts=True)
-        often = n >= max(4, len(held) * WIDESPREAD)
-        return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
-
+    def rows(ids: pa.Array, sets: list[np.ndarray], last: bool) -> pa.RecordBatch:
+        nonlocal held, size
+        often = [np.empty(0, np.int64)] * 2
+        if held and (last or size >= COUNTED_BYTES):
+            shingles, n = np.unique(np.concatenate(held), return_counts=True)
+            kept = n >= max(4, len(held) * WIDESPREAD)
+            often = [shingles[kept].view(np.int64), n[kept]]
+            held, size = [], 0
+        digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+        lists = [pa.array([x] + [[]] * (len(sets) - 1), pa.list_(pa.int64())) for x in often]
+        bits = [bitmap(s).tobytes() for s in sets]
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(bits, pa.binary()), *lists],
+            ["id", "n_shingles", "digest", "bits", "often", "documents"],
+        )
+
+    waiting = None
     for batch in chunks(batches):
+        if waiting:
+            yield rows(*waiting, False)
         texts = texts_of(batch.column("text"))
-        held += shingle_sets(texts)
+        waiting = batch.column("id"), shingle_sets(texts)
+        held += waiting[1]
         size += texts.nbytes
-        if size >= COUNTED_BYTES:
-            yield counts()
-            held, size = [], 0
-    if held:
-        yield counts()
+    if waiting:
+        yield rows(*waiting, True)
 
 
 def _prefixes(percent: int, widespread: np.ndarray, counts: np.ndarray):
-    """Size and digest of each document's set, and the shingles under which it is looked up."""
+    """The shingles under which each document is looked up."""
 
     def first(shingles: np.ndarray) -> np.ndarray:
         wanted = len(shingles) - -(-percent * len(shingles) // 100) + 1
@@ -74,23 +91,44 @@ def _prefixes(percent: int, widespread: np.ndarray, counts: np.ndarray):
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             sets = shingle_sets(texts_of(batch.column("text")))
-            keys = [first(s) if len(s) else np.empty(0, np.int64) for s in sets]
-            cuts = pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]), pa.int32())
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(cuts, np.concatenate(keys))],
-                ["id", "n_shingles", "digest", "keys"],
-            )
+            keys = [first(s) for s in sets if len(s)]
+            ids = batch.column("id").to_numpy()[[len(s) > 0 for s in sets]]
+            yield pa.RecordBatch.from_arrays([np.concatenate([*keys, np.empty(0, np.int64)]), np.repeat(ids, [len(k) for k in keys])], ["key", "id"])
 
     return look
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words for each set, with about two bits for each shingle of a set of mean size."""
-    bits = 1 << max(8, math.ceil(math.log2(2 * sum(map(len, sets)) / len(sets))))
-    marks = np.zeros((len(sets), bits), bool)
-    marks[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets) & np.uint64(bits - 1)] = True
-    return np.packbits(marks, axis=1).view(np.uint64)
+def _meeting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted keys and ids: all ids of a key that several have, each with the key's first id."""
+    key, hub, alone = None, None, True
+    for batch in batches:
+        keys, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        hubs = np.repeat(ids[starts], sizes)
+        others = np.repeat(sizes > 1, sizes)
+        if keys[0] == key:  # the last key of the batch before goes on
+            hubs[: sizes[0]], others[: sizes[0]] = hub, True
+            if alone:
+                hubs, ids, others = np.append(hubs, hub), np.append(ids, hub), np.append(others, True)
+        alone = sizes[-1] == 1 and not (len(sizes) == 1 and keys[0] == key)
+        key, hub = keys[-1], hubs[len(keys) - 1]
+        pairs = np.unique(np.stack([hubs[others], ids[others]]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["hub", "id"])
+
+
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Hashed shingles as bits, two or more for each; the number of bits is a power of two."""
+    bits = 1 << max(8, math.ceil(math.log2(2 * max(len(shingles), 1))))
+    marks = np.zeros(bits, bool)
+    marks[shingles & np.uint64(bits - 1)] = True
+    return np.packbits(marks).view(np.uint64)
+
+
+def bitmaps(rows: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as one array; longer ones are folded to the length of the shortest."""
+    width = min(map(len, rows))
+    return np.stack([np.bitwise_or.reduce(r.reshape(-1, width)) for r in rows])
 
 
 def most_common(maps: np.ndarray, sizes: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
@@ -99,6 +137,33 @@ def most_common(maps: np.ndarray, sizes: np.ndarray, k: int, others: np.ndarray)
     return np.minimum(own, sizes[others] - np.bitwise_count(maps[others] & ~maps[k]).sum(1, dtype=np.int64))
 
 
+def possible(sizes: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets (in order of size) may have a partner among the others, by their bitmaps."""
+    found = np.zeros(len(sizes), bool)
+    for k in range(len(sizes)):
+        if not found[k]:
+            others = _near_sizes(sizes, k, percent)
+            bound = most_common(maps, sizes, k, others)
+            partners = others[(100 * bound >= percent * (sizes[k] + sizes[others] - bound)) & (others != k)]
+            found[partners] = True
+            found[k] = len(partners) > 0
+    return found
+
+
+def _near_sizes(sizes: np.ndarray, k: int, percent: int) -> np.ndarray:
+    """Sets of other sizes than these share too little with set ``k``, whatever they hold."""
+    return np.arange(*np.searchsorted(sizes, [-(-percent * sizes[k] // 100), 100 * sizes[k] // percent + 1]))
+
+
+def _sieve(percent: int):
+    def sieve(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n_shingles")
+        maps = bitmaps([np.frombuffer(b, np.uint64) for b in table.column("bits").to_pylist()])
+        return table.select(["hub", "id"]).filter(pa.array(possible(table.column("n_shingles").to_numpy(), maps, percent)))
+
+    return sieve
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     """Values in both sorted arrays."""
     a, b = (a, b) if len(a) <= len(b) else (b, a)
@@ -110,14 +175,13 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], asking: np.ndarray, hub:
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     ids, sizes, asking, sets = ids[order], sizes[order], asking[order], [sets[i] for i in order]
-    maps = bitmaps(sets)
+    maps = bitmaps([bitmap(s) for s in sets])
     group = np.arange(len(ids))
     links = []
     askers = np.flatnonzero(asking)
     for k in askers[np.argsort(ids[askers] != hub, kind="stable")].tolist():
-        # Sets of other sizes than these cannot reach the share.
-        low, high = np.searchsorted(sizes, [-(-percent * sizes[k] // 100), 100 * sizes[k] // percent + 1])
-        others = low + np.flatnonzero(group[low:high] != group[k])
+        others = _near_sizes(sizes, k, percent)
+        others = others[group[others] != group[k]]
         bound = most_common(maps, sizes, k, others)
         for j in others[100 * bound >= percent * (sizes[k] + sizes[others] - bound)].tolist():
             if group[j] != group[k]:
@@ -139,11 +203,25 @@ def _comparer(percent: int):
     return compare
 
 
+def _size_band(percent: int):
+    """Linked sets are of the same band or of neighbouring ones; bands are a little wider than that takes, for rounding."""
+    return F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent))).cast("int")
+
+
+def _sieved(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The members of each hub that may have a link to another one, by tiles of two neighbouring bands."""
+    placed = members.withColumn("tile", F.explode(F.array(_size_band(percent), _size_band(percent) - 1)))
+    full = placed.groupBy("hub", "tile").agg(F.count("*").alias("n")).where("n > 1")
+    placed = placed.join(full, ["hub", "tile"])
+    few = placed.where(F.col("n") <= TILE_DOCUMENTS).select("hub", "tile", "id", "n_shingles").join(signed.select("id", "bits"), "id")
+    found = few.groupBy("hub", "tile").applyInArrow(_sieve(percent), "hub long, id long")
+    found = found.unionByName(placed.where(F.col("n") > TILE_DOCUMENTS).select("hub", "id"))
+    return found.distinct().join(members, ["hub", "id"])
+
+
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """The members of each hub with their ``band`` of sizes and ``part``; a hub with few shingles is one tile."""
-    # A little wider than the share asks for, so that rounding never puts linked sets two bands apart.
-    band = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent))).cast("int")
-    members = members.withColumn("size_band", band)
+    members = members.withColumn("size_band", _size_band(percent))
     loads = members.groupBy("hub", "size_band").agg(F.sum("n_shingles").alias("load"))
     whole = loads.groupBy("hub").agg((F.sum("load") > TILE_SHINGLES).alias("split"))
     tiles = loads.join(whole, "hub").select("hub", "size_band", "split", F.ceil(F.col("load") / TILE_SHINGLES).alias("parts"))
@@ -164,25 +242,24 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     component.  Rows that repeat a ``doc_id`` count as one document with the links of all.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    counted = rows.select("text").mapInArrow(_counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    signed = written(rows.mapInArrow(_signed, "id long, n_shingles long, digest binary, bits binary, often array<long>, documents array<long>"), "signed-sets")
+    often = signed.where(F.size("often") > 0).select(F.explode(F.arrays_zip("often", "documents")).alias("x")).groupBy("x.often").agg(F.sum("x.documents").alias("n"))
     # No more than the mean set size divided by WIDESPREAD.
-    often = counted.where(F.col("n") >= rows.count() * WIDESPREAD).collect()
-    shingles, counts = np.array([r.shingle for r in often], np.int64).view(np.uint64), np.array([r.n for r in often], np.int64)
+    often = often.where(F.col("n") >= signed.count() * WIDESPREAD).collect()
+    shingles, counts = np.array([r.often for r in often], np.int64).view(np.uint64), np.array([r.n for r in often], np.int64)
     order = np.argsort(shingles)
-    signed = rows.mapInArrow(_prefixes(percent, shingles[order], counts[order]), "id long, n_shingles long, digest binary, keys array<long>")
-    signed = written(signed, "prefixes")
 
     # One document stands for all with the same set; the others are linked to it.
     usable = signed.where("id is not null and n_shingles > 0")
-    equal = usable.groupBy("digest").agg(F.min_by(F.struct("id", "n_shingles", "keys"), "id").alias("first"))
-    first = written(equal.select("digest", "first.*"), "distinct-sets")
+    first = written(usable.groupBy("digest").agg(F.min_by(F.struct("id", "n_shingles", "bits"), "id").alias("first")).select("digest", "first.*"), "distinct-sets")
     copies = usable.select(F.col("id").alias("a"), "digest").join(first.select("digest", F.col("id").alias("b")), "digest")
     links = copies.where("a <> b").select("a", "b")
 
     # All that share a shingle meet under the smallest id among them.
-    keys = first.select("id", "n_shingles", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = written(keys.join(hubs, "key").groupBy("hub", "id").agg(F.max("n_shingles").alias("n_shingles")), "hub-members")
+    keys = rows.where("id is not null").mapInArrow(_prefixes(percent, shingles[order], counts[order]), "key long, id long")
+    met = keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_meeting, "hub long, id long").distinct()
+    members = written(met.join(first.select("id", "n_shingles"), "id").select("hub", "id", "n_shingles"), "hub-members")
+    members = _sieved(members, first, percent)
     placed = written(_tiles(members, percent), "tiles")
     texts = rows.where("id is not null").hint("merge")
     compare = _comparer(percent)

@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridledger.llm import jaccard_join
-from gridledger.llm.jaccard_join import bitmaps, most_common, similar_documents, tile_links
+from gridledger.llm.jaccard_join import bitmap, bitmaps, most_common, possible, similar_documents, tile_links
 
 
 def by_hand(rows, percent=80):
@@ -61,8 +62,18 @@ def test_groups_equal_comparison_of_all_pairs(spark):
     assert result(df, percent=60) == by_hand(rows, 60)
 
 
+def test_meetings_across_batches():
+    keys = [(1, 5), (2, 1), (2, 4), (2, 9), (2, 9), (3, 7), (4, 2), (4, 3), (5, 8), (5, 9), (6, 1)]
+    for size in range(1, 12):
+        parts = [keys[a : a + size] for a in range(0, len(keys), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*p)], ["key", "id"]) for p in parts]
+        found = {(r["hub"], r["id"]) for b in jaccard_join._meeting(batches) for r in b.to_pylist()}
+        assert found == {(1, 1), (1, 4), (1, 9), (2, 2), (2, 3), (8, 8), (8, 9)}
+
+
 def test_split_tiles_and_a_widespread_passage_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 300)
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 8)
     rows = made_up(5, 25, 10, passage=30)
     assert result(spark.createDataFrame(rows, "doc_id long, text string")) == by_hand(rows)
 
@@ -71,10 +82,13 @@ def test_split_tiles_and_a_widespread_passage_lose_no_link(spark, monkeypatch):
 def test_bitmaps_never_bound_too_low(seed):
     rng = np.random.default_rng(seed)
     sets = [np.unique(rng.integers(0, 500, rng.integers(1, 300)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(40)]
-    sizes, maps = np.array([len(s) for s in sets]), bitmaps(sets)
-    for k in range(40):
-        exact = [len(np.intersect1d(sets[k], s)) for s in sets]
-        assert (most_common(maps, sizes, k, np.arange(40)) >= exact).all()
+    sets = sorted([*sets, *(s[: len(s) * 9 // 10 + 1] for s in sets[:9])], key=len)
+    sizes, maps = np.array([len(s) for s in sets]), bitmaps([bitmap(s) for s in sets])
+    exact = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    for k in range(len(sets)):
+        assert (most_common(maps, sizes, k, np.arange(len(sets))) >= exact[k]).all()
+    linked = 100 * exact >= 80 * (sizes[:, None] + sizes - exact)
+    assert (possible(sizes, maps, 80) >= (linked.sum(1) > 1)).all()
 
 
 def test_only_askers_look_for_links():
