@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,39 +21,67 @@ PEAK_CAPACITY_COLUMNS = [
 
 
 @shared
-def _peak_rows(tables, cal: Calendar, rate: float = 1.0, utility_id: int | None = None) -> DataFrame:
-    """Peak tags of active served accounts, once per month of the tag's capability year.
+def active_tags(tables, cal: Calendar, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Peak tags of active accounts of any utility, once per month of the tag's capability year.
 
-    A tag applies when its interval equals the month's capability year exactly;
-    repeated tags stay.  Each tag meets at most twelve calendar months through a
-    broadcast equi-join on the interval, then its account by an equi-join.
+    A tag applies when its interval equals the month's capability year exactly, or
+    ``start`` to ``end`` where these are given; repeated tags stay.  Each tag meets at
+    most twelve calendar months through a broadcast equi-join on the interval, then
+    its account by an equi-join.
     """
     months = cal.frame.select("year", "month", "month_start", "next_start", "cap_start", "cap_end")
+    if start:
+        months = months.withColumn("cap_start", F.lit(start))
+    if end:
+        months = months.withColumn("cap_end", F.lit(end))
     peaks = tables.iso_peaks.join(
         F.broadcast(months),
         (F.col("date_start") == F.col("cap_start")) & (F.col("date_end") == F.col("cap_end")),
     )
-    served = rules.is_served(F.col("utility_id"))
-    if utility_id is not None:
-        served = served & (F.col("utility_id") == F.lit(utility_id))
-    accounts = tables.accounts.filter(served).select(
+    accounts = tables.accounts.select(
         "account_number", "utility_id", "zone_id", "go_live_date", "cancel_date"
     )
-    rows = peaks.join(accounts, "account_number").filter(
+    return peaks.join(accounts, "account_number").filter(
         is_active(F.col("go_live_date"), F.col("cancel_date"), F.col("month_start"), F.col("next_start"))
     )
+
+
+@shared
+def _peak_rows(
+    tables, cal: Calendar, rate: float | None = 1.0, utility_id: int | None = None,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """The tags of served accounts, or of one utility's, with their capacity group and cost.
+
+    Without a ``rate`` each utility's own capacity rate of the month applies.
+    """
+    served = rules.is_served(F.col("utility_id"))
+    if utility_id is not None:
+        served = served & (F.col("utility_id") == F.lit(utility_id))
+    rows = active_tags(tables, cal, start, end).filter(served)
+    if rate is None:
+        rates = utility_rate_adders(tables, cal).select("utility_id", "year", "month", "capacity_rate")
+        rows = rows.join(F.broadcast(rates), ["utility_id", "year", "month"], "left")
+    each = F.col("capacity_rate") if rate is None else F.lit(float(rate))
     return rows.withColumns(
         {
             "capacity_group": rules.capacity_group(F.col("utility_id"), F.col("month_start")),
-            "cost": F.lit(float(rate)) * F.col("capacity_kw"),
+            "cost": each * F.col("capacity_kw"),
         }
     )
 
 
 @shared
-def peak_capacity(tables, cal: Calendar, rate: float = 1.0, utility_id: int | None = None) -> DataFrame:
-    """Peak tags that apply in each month, with capacity group and ``cost = rate x capacity``."""
-    return _peak_rows(tables, cal, rate, utility_id).select(*PEAK_CAPACITY_COLUMNS)
+def peak_capacity(
+    tables, cal: Calendar, rate: float | None = 1.0, utility_id: int | None = None,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """Peak tags that apply in each month, with capacity group and ``cost = rate x capacity``.
+
+    The caller can choose the utility, the tags' interval and the rate; ``None`` as rate
+    takes that of the account's utility.
+    """
+    return _peak_rows(tables, cal, rate, utility_id, start, end).select(*PEAK_CAPACITY_COLUMNS)
 
 
 @shared
@@ -75,14 +105,17 @@ def prorated_capacity(tables, cal: Calendar) -> DataFrame:
 
 @shared
 def capacity_charge(tables, cal: Calendar) -> DataFrame:
-    """Monthly capacity charge: rate x tag x percent, for accounts with a recorded month.
+    """Monthly capacity charge: rate x tag x percent, for accounts with a recorded month."""
+    return charge_tags(tables, cal, _peak_rows(tables, cal))
+
+
+def charge_tags(tables, cal: Calendar, tags: DataFrame) -> DataFrame:
+    """What the tags of each account and month cost at the rates of their ``utility_id``.
 
     Repeated tags are charged again.  Rates are per utility and month and are
     broadcast.
     """
-    rows = _peak_rows(tables, cal).select(
-        "year", "month", "account_number", "utility_id", "capacity_kw"
-    )
+    rows = tags.select("year", "month", "account_number", "utility_id", "capacity_kw")
     recorded = tables.account_months.select("account_number", "year", "month")
     rows = rows.join(recorded, ["account_number", "year", "month"], "left_semi")
     factors = tables.account_factors.select("account_number", "year", "month", "capacity_percent")

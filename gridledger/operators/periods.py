@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.operators.bill_lines import valid_bill_lines
 from gridledger.operators.rules import CAPABILITY_YEAR_FIRST_MONTH
 
 
@@ -130,7 +131,7 @@ def default_calendar(tables) -> Calendar:
     """
     spark = tables.spark
     rates = tables.utility_rates.select("year", "month")
-    bills = tables.iso_bill_lines.select("year", "month")
+    bills = valid_bill_lines(tables).select("year", "month")
     idx = F.col("year") * 12 + (F.col("month") - 1)
     row = rates.unionByName(bills).agg(F.min(idx).alias("lo"), F.max(idx).alias("hi")).first()
     if row is None or row["lo"] is None:

@@ -21,8 +21,8 @@ from gridledger.operators.capacity import capacity_charge
 from gridledger.operators.periods import Calendar
 from gridledger.operators.rates import checked_utility_rates, utility_rate_adders
 from gridledger.operators.usage import (
-    _standard_loss_rows,
     billable_readings,
+    loss_rows,
     settlement_subzones,
     standard_loss_usage,
     ufe_usage_expr,
@@ -87,23 +87,47 @@ def tariff_account_cost(tables, cal: Calendar, billable: DataFrame | None = None
 
 
 @shared
-def day_ahead_energy_cost(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
-    """Monthly cost of loss-adjusted usage at the zone's day-ahead price.
+def _day_ahead_sums(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
+    """Per account and month, day-ahead cost on loss-adjusted usage, and on raw usage with the voltage loss.
 
-    Only readings whose loss row carries a voltage loss value are priced (the
-    value itself is not used).  A zone-hour delivered twice is counted twice;
-    an hour without a price drops the reading.
+    The special loss factor is the same for a whole account-month, so it is applied to the
+    sum; no reading meets the account factors, and an account's rows are added up where
+    they are before they come together.
     """
-    rows = _standard_loss_rows(tables, cal, billable).filter(
+    rows = loss_rows(tables, cal, billable).filter(
         rules.uses(F.col("utility_id"), rules.PRICING_METHOD, "day_ahead")
         & F.col("voltage_loss").isNotNull()
     )
     prices = tables.day_ahead_lbmp.filter(cal.in_range(F.col("price_date"))).withColumnRenamed(
         "price_date", "read_date"
     )
-    priced = rows.join(prices, ["zone_id", "read_date", "hour"])
-    return priced.groupBy(*KEY).agg(
-        (F.sum(F.col("lbmp") * F.col("adjusted_usage")) / F.lit(1000.0)).alias("energy_cost")
+    raw = F.col("lbmp") * F.col("usage_kwh")
+    with_loss = raw * (F.lit(1.0) + F.col("voltage_loss") / F.lit(100.0))
+    sums = rows.join(prices, ["zone_id", "read_date", "hour"]).groupBy(*KEY).agg(
+        (F.sum(raw * F.col("standard_factor")) / F.lit(1000.0)).alias("standard_cost"),
+        (F.sum(with_loss) / F.lit(1000.0)).alias("loss_cost"),
+    )
+    rows = sums.join(tables.account_factors.select(*KEY, "special_loss"), KEY, "left")
+    cost = F.col("standard_cost") * F.coalesce(F.col("special_loss"), F.lit(1.0))
+    return rows.select(*KEY, cost.alias("energy_cost"), "loss_cost")
+
+
+@shared
+def day_ahead_energy_cost(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
+    """Monthly cost of loss-adjusted usage at the zone's day-ahead price.
+
+    Only readings whose loss row carries a voltage loss value are priced (the
+    value itself is not used).  A zone-hour delivered twice is counted twice;
+    an hour without a price drops the reading.
+    """
+    return _day_ahead_sums(tables, cal, billable).select(*KEY, "energy_cost")
+
+
+def voltage_loss_cost(tables, cal: Calendar) -> DataFrame:
+    """The billed day-ahead cost beside the cost of raw usage with the voltage loss percentage on top."""
+    return _day_ahead_sums(tables, cal).select(
+        *KEY, F.col("energy_cost").alias("billed_cost"), "loss_cost",
+        (F.col("loss_cost") - F.col("energy_cost")).alias("difference"),
     )
 
 
@@ -118,59 +142,54 @@ def volumetric_charge(tables, cal: Calendar, billable: DataFrame | None = None)
     return joined.select(*KEY, (F.col("usage") * F.col("adder")).alias("volumetric"))
 
 
-@shared
-def account_cost_rollup(tables, cal: Calendar) -> DataFrame:
-    """Per account and month, the cost components of its utility's pricing method and their total.
+def cost_components(tables, cal: Calendar, billable: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Per account and month, the cost of ``billable`` readings and the ``capacity`` charge, and their total.
 
-    Components: energy (tariff or day-ahead), volumetric (day-ahead utilities)
-    and capacity.  An account appears when any component has a row; absent
-    components are null, and the total skips them (null when all are null).
+    Each reading is priced by the method of its ``utility_id``: energy by tariff or
+    day-ahead price, and for day-ahead utilities a volumetric charge.  An account appears
+    when any component has a row; absent components are null, and the total skips them
+    (null when all are null).
     """
-    billable = billable_readings(tables, cal)
     empty = F.lit(None).cast("double")
-    energy_tariff = tariff_account_cost(tables, cal, billable).select(
-        *KEY, F.col("tariff_cost").alias("energy"), empty.alias("volumetric"), empty.alias("capacity")
-    )
-    energy_day_ahead = day_ahead_energy_cost(tables, cal, billable).select(
-        *KEY, F.col("energy_cost").alias("energy"), empty.alias("volumetric"), empty.alias("capacity")
-    )
-    volumetric = volumetric_charge(tables, cal, billable).select(
-        *KEY, empty.alias("energy"), "volumetric", empty.alias("capacity")
-    )
-    capacity = capacity_charge(tables, cal).select(
-        *KEY, empty.alias("energy"), empty.alias("volumetric"), F.col("capacity_charge").alias("capacity")
-    )
-    # Each component has at most one row per account and month, so max() just
-    # picks that row's value and keeps the component's null when it has none.
-    parts = energy_tariff.unionByName(energy_day_ahead).unionByName(volumetric).unionByName(capacity)
-    rolled = parts.groupBy(*KEY).agg(
-        F.max("energy").alias("energy"),
-        F.max("volumetric").alias("volumetric"),
-        F.max("capacity").alias("capacity"),
-    )
-    accounts = tables.accounts.filter(rules.is_served(F.col("utility_id"))).select(
-        "account_number", "utility_id"
+    names = ["energy", "volumetric", "capacity"]
+
+    def part(name: str, rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(*KEY, *[F.col(column).alias(n) if n == name else empty.alias(n) for n in names])
+
+    parts = (
+        part("energy", tariff_account_cost(tables, cal, billable), "tariff_cost")
+        .unionByName(part("energy", day_ahead_energy_cost(tables, cal, billable), "energy_cost"))
+        .unionByName(part("volumetric", volumetric_charge(tables, cal, billable), "volumetric"))
+        .unionByName(part("capacity", capacity, "capacity_charge"))
     )
-    rolled = rolled.join(accounts, "account_number")
-    terms = [F.col("energy"), F.col("volumetric"), F.col("capacity")]
-    total = F.when(
-        terms[0].isNull() & terms[1].isNull() & terms[2].isNull(), F.lit(None).cast("double")
-    ).otherwise(sum((F.coalesce(t, F.lit(0.0)) for t in terms[1:]), F.coalesce(terms[0], F.lit(0.0))))
-    return rolled.select(*KEY, "utility_id", "energy", "volumetric", "capacity", total.alias("total"))
+    rolled = parts.groupBy(*KEY).agg(*[F.sum(n).alias(n) for n in names])
+    total = sum((F.coalesce(F.col(n), F.lit(0.0)) for n in names[1:]), F.coalesce(F.col(names[0]), F.lit(0.0)))
+    return rolled.withColumn("total", F.when(F.coalesce(*names).isNotNull(), total))
 
 
 @shared
-def tariff_surcharge(tables, cal: Calendar) -> DataFrame:
-    """Cost after the account's surcharge fraction: ``total x (1 + surcharge)``, 0 when absent."""
-    rolled = account_cost_rollup(tables, cal)
-    factors = tables.account_factors.select(*KEY, "surcharge")
-    rows = rolled.join(factors, KEY, "left")
+def account_cost_rollup(tables, cal: Calendar) -> DataFrame:
+    """Per account and month, the cost components of its utility's pricing method and their total."""
+    rolled = cost_components(tables, cal, billable_readings(tables, cal), capacity_charge(tables, cal))
+    accounts = tables.accounts.filter(rules.is_served(F.col("utility_id"))).select("account_number", "utility_id")
+    return rolled.join(accounts, "account_number").select(*KEY, "utility_id", "energy", "volumetric", "capacity", "total")
+
+
+def with_surcharge(tables, rolled: DataFrame) -> DataFrame:
+    """``total x (1 + surcharge)`` as ``cost``; the surcharge is 0 when absent."""
+    rows = rolled.join(tables.account_factors.select(*KEY, "surcharge"), KEY, "left")
     surcharge = F.coalesce(F.col("surcharge"), F.lit(0.0))
     return rows.select(
         *KEY, surcharge.alias("surcharge"), (F.col("total") * (F.lit(1.0) + surcharge)).alias("cost")
     )
 
 
+@shared
+def tariff_surcharge(tables, cal: Calendar) -> DataFrame:
+    """Each account's monthly cost after its surcharge fraction."""
+    return with_surcharge(tables, account_cost_rollup(tables, cal))
+
+
 @shared
 def subzone_energy_cost(tables, cal: Calendar) -> DataFrame:
     """Hourly cost of settlement usage at each matching settlement subzone's price.

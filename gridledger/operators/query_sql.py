@@ -31,9 +31,18 @@ _ACTIVE = "a.go_live_date < p.next_start AND (a.cancel_date IS NULL OR a.cancel_
 
 # Steps shared by the queries, in dependency order.
 _STEPS = f"""
+valid_lines AS (
+  SELECT bill_type, year, month, charge_code, zone_id, amount FROM (
+    SELECT *, count(*) OVER (PARTITION BY bill_type, year, month, charge_code, zone_id) AS n
+    FROM iso_bill_lines
+    WHERE bill_type IN ('I', '4Month')
+      AND charge_code IN ('ANCILLARY', 'ADJUSTMENT', 'ICAP', 'ICAP_LHV', 'ENERGY')
+      AND ((charge_code = 'ENERGY') = (zone_id IS NOT NULL))
+  ) WHERE n = 1
+),
 span AS (
   SELECT min(year * 12 + month - 1) AS lo, max(year * 12 + month - 1) AS hi
-  FROM (SELECT year, month FROM utility_rates UNION ALL SELECT year, month FROM iso_bill_lines)
+  FROM (SELECT year, month FROM utility_rates UNION ALL SELECT year, month FROM valid_lines)
 ),
 month_index AS (SELECT unnest(generate_series(lo, hi)) AS i FROM span),
 periods AS (
@@ -67,7 +76,7 @@ pool_lines AS (
          max(amount) FILTER (WHERE charge_code = 'ADJUSTMENT') AS adjustment,
          max(amount) FILTER (WHERE charge_code = 'ICAP') AS capacity_1,
          CAST(coalesce(max(amount) FILTER (WHERE charge_code = 'ICAP_LHV'), 0) AS DECIMAL(19, 4)) AS capacity_2
-  FROM iso_bill_lines GROUP BY bill_type, year, month
+  FROM valid_lines GROUP BY bill_type, year, month
 ),
 pools AS (
   SELECT o.*, i.adjustment AS initial_adjustment
@@ -75,7 +84,7 @@ pools AS (
 ),
 energy_bills AS (
   SELECT bill_type, year, month, zone_id, CAST(amount AS DOUBLE) AS zone_bill
-  FROM iso_bill_lines WHERE charge_code = 'ENERGY'
+  FROM valid_lines WHERE charge_code = 'ENERGY'
 ),
 peak AS (
   SELECT p.year, p.month, k.account_number, k.peak_date, k.peak_hour, k.capacity_kw, k.date_start,
@@ -261,7 +270,7 @@ population_i AS (
   JOIN prorated c ON c.year = e.year AND c.month = e.month AND c.account_number = e.account_number
   JOIN accounts a ON a.account_number = e.account_number
   JOIN energy_bills b ON b.bill_type = 'I' AND b.year = e.year AND b.month = e.month AND b.zone_id = a.zone_id
-  WHERE EXISTS (SELECT 1 FROM iso_bill_lines l WHERE l.bill_type = 'I' AND l.year = e.year AND l.month = e.month)
+  WHERE EXISTS (SELECT 1 FROM valid_lines l WHERE l.bill_type = 'I' AND l.year = e.year AND l.month = e.month)
 ),
 population_4 AS (
   SELECT '4Month' AS bill_type, s.year, s.month, s.account_number, s.zone_id, c.capacity_group,
@@ -269,7 +278,7 @@ population_4 AS (
   FROM usage_summary s
   JOIN prorated c ON c.year = s.year AND c.month = s.month AND c.account_number = s.account_number
   JOIN energy_bills b ON b.bill_type = '4Month' AND b.year = s.year AND b.month = s.month AND b.zone_id = s.zone_id
-  WHERE EXISTS (SELECT 1 FROM iso_bill_lines l WHERE l.bill_type = '4Month' AND l.year = s.year AND l.month = s.month)
+  WHERE EXISTS (SELECT 1 FROM valid_lines l WHERE l.bill_type = '4Month' AND l.year = s.year AND l.month = s.month)
     AND EXISTS (SELECT 1 FROM account_months m WHERE m.account_number = s.account_number
                 AND m.year = s.year AND m.month = s.month)
 ),
@@ -642,7 +651,7 @@ _FINAL = {
         GROUP BY 1, c.year, c.month""",
     "unsettled_accounts": """
         WITH b AS (SELECT DISTINCT year, month, account_number, utility_id, zone_id FROM billable
-                   WHERE (year, month) IN (SELECT year, month FROM iso_bill_lines WHERE bill_type = '4Month'))
+                   WHERE (year, month) IN (SELECT year, month FROM valid_lines WHERE bill_type = '4Month'))
         SELECT b.year, b.month, b.account_number,
                CASE WHEN b.utility_id NOT IN (1, 2, 3, 4) THEN 'unsupported_utility'
                     WHEN NOT EXISTS (SELECT 1 FROM usage_summary s WHERE s.year = b.year AND s.month = b.month
@@ -668,7 +677,7 @@ _FINAL = {
                  energy_cost IS NULL OR true_up IS NULL FROM true_up
         ) GROUP BY bill_type, year, month, zone_id""",
     "settlement_drift": """
-        WITH both_bills AS (SELECT year, month FROM iso_bill_lines GROUP BY year, month
+        WITH both_bills AS (SELECT year, month FROM valid_lines GROUP BY year, month
                             HAVING count(*) FILTER (WHERE bill_type = 'I') > 0
                                AND count(*) FILTER (WHERE bill_type = '4Month') > 0),
         i AS (SELECT year, month, account_number, sum(initial_settlement) AS initial_total FROM initial_stmt
@@ -715,13 +724,7 @@ _FINAL = {
           ], lambda x: x IS NOT NULL) AS reasons
           FROM accounts a)""",
     "ingest_bill_lines": """
-        SELECT bill_type, year, month, zone_id, amount AS energy_cost FROM (
-          SELECT *, count(*) OVER (PARTITION BY bill_type, year, month, charge_code, zone_id) AS n
-          FROM iso_bill_lines
-          WHERE bill_type IN ('I', '4Month')
-            AND charge_code IN ('ANCILLARY', 'ADJUSTMENT', 'ICAP', 'ICAP_LHV', 'ENERGY')
-            AND ((charge_code = 'ENERGY') = (zone_id IS NOT NULL))
-        ) WHERE n = 1 AND charge_code = 'ENERGY'""",
+        SELECT bill_type, year, month, zone_id, amount AS energy_cost FROM valid_lines WHERE charge_code = 'ENERGY'""",
     "monthly_settlement_run": """
         SELECT statement, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, rows,
                CAST(amount AS DOUBLE) AS amount FROM run_summary""",

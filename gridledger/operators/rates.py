@@ -13,27 +13,15 @@ from gridledger.functions.memo import shared
 
 from gridledger.functions.columns import require_unique
 from gridledger.operators import rules
+from gridledger.operators.bill_lines import ENERGY_CODE, valid_bill_lines
 from gridledger.operators.periods import Calendar
 
-BILL_TYPES = ("I", "4Month")
-POOL_CODES = ("ANCILLARY", "ADJUSTMENT", "ICAP", "ICAP_LHV")
-ENERGY_CODE = "ENERGY"
-
 
 @shared
 def checked_utility_rates(tables) -> DataFrame:
     return require_unique(tables.utility_rates, ["utility_id", "year", "month"], "utility_rates")
 
 
-@shared
-def checked_bill_lines(tables) -> DataFrame:
-    return require_unique(
-        tables.iso_bill_lines,
-        ["bill_type", "year", "month", "charge_code", "zone_id"],
-        "iso_bill_lines",
-    )
-
-
 @shared
 def utility_rate_adders(tables, cal: Calendar) -> DataFrame:
     """Per served utility and month: capacity rate, and the per-kWh adder of day-ahead utilities.
@@ -67,7 +55,7 @@ def bill_pools(tables) -> DataFrame:
     has no such line; ``initial_adjustment`` is the adjustment of the initial
     bill of the same month, which the four-month bill passes back.
     """
-    lines = checked_bill_lines(tables)
+    lines = valid_bill_lines(tables)
 
     def amount_of(code: str):
         return F.max(F.when(F.col("charge_code") == F.lit(code), F.col("amount")))
@@ -96,7 +84,7 @@ def bill_pools(tables) -> DataFrame:
 @shared
 def zone_energy_bills(tables) -> DataFrame:
     """The ENERGY line of each bill type, month and zone, as ``zone_bill`` (double)."""
-    lines = checked_bill_lines(tables).filter(F.col("charge_code") == F.lit(ENERGY_CODE))
+    lines = valid_bill_lines(tables).filter(F.col("charge_code") == F.lit(ENERGY_CODE))
     return lines.select(
         "bill_type", "year", "month", "zone_id", F.col("amount").cast("double").alias("zone_bill")
     )
@@ -104,9 +92,9 @@ def zone_energy_bills(tables) -> DataFrame:
 
 @shared
 def bill_months(tables, bill_type: str) -> DataFrame:
-    """Months with at least one line of ``bill_type``."""
+    """Months with at least one valid line of ``bill_type``."""
     return (
-        tables.iso_bill_lines.filter(F.col("bill_type") == F.lit(bill_type))
+        valid_bill_lines(tables).filter(F.col("bill_type") == F.lit(bill_type))
         .select("year", "month")
         .distinct()
     )

@@ -29,7 +29,7 @@ ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
 ACCOUNT_PARTS = 8
 
 
-def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str) -> DataFrame:
+def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str, on: tuple[str, ...] = ("account_number",)) -> DataFrame:
     """``readings`` joined to their accounts, each account's rows spread over several tasks.
 
     A campus account may hold a tenth of all readings.  The part number is a join key but
@@ -38,7 +38,7 @@ def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str) -> Dat
     """
     parts = accounts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1))))
     placed = readings.withColumn("_part", F.pmod(F.hash(*spread), F.lit(ACCOUNT_PARTS)))
-    return placed.join(parts, ["account_number", "_part"]).drop("_part")
+    return placed.join(parts, [*on, "_part"]).drop("_part")
 
 
 @shared
@@ -77,8 +77,11 @@ def special_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None)
 
 
 @shared
-def _standard_loss_rows(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
-    """Standard-loss rows, keeping ``voltage_loss`` for the day-ahead pricing check."""
+def loss_rows(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
+    """Distinct billable readings with their ``standard_factor`` and ``voltage_loss``.
+
+    Readings without a loss factor row (a null voltage included) are dropped.
+    """
     billable = billable if billable is not None else billable_readings(tables, cal)
     # Repeated deliveries of a meter-hour with equal usage count once on this path.
     # Every other column is a function of these and of the account, so this is
@@ -87,29 +90,24 @@ def _standard_loss_rows(tables, cal: Calendar, billable: DataFrame | None = None
     distinct = billable.select(
         "year", "month", *READING_COLUMNS, "utility_id", "zone_id", "voltage_level"
     ).dropDuplicates(READING_COLUMNS)
-    factors = tables.account_factors.select("account_number", "year", "month", "special_loss")
     losses = checked_loss_factors(tables).select(
         "utility_id", "voltage_level", "year", "month", "standard_factor", "voltage_loss"
     )
-    rows = distinct.join(F.broadcast(losses), ["utility_id", "voltage_level", "year", "month"])
-    rows = rows.join(factors, ["account_number", "year", "month"], "left")
+    return distinct.join(F.broadcast(losses), ["utility_id", "voltage_level", "year", "month"])
+
+
+@shared
+def standard_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
+    """Special-loss usage times the utility's standard factor for the voltage and month."""
+    factors = tables.account_factors.select("account_number", "year", "month", "special_loss")
+    rows = loss_rows(tables, cal, billable).join(factors, ["account_number", "year", "month"], "left")
     sl_usage = F.col("usage_kwh") * F.coalesce(F.col("special_loss"), F.lit(1.0))
     return rows.select(
         "year", "month", *READING_COLUMNS, "utility_id", "zone_id", "voltage_level",
         (sl_usage * F.col("standard_factor")).alias("adjusted_usage"),
-        "voltage_loss",
     )
 
 
-@shared
-def standard_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
-    """Special-loss usage times the utility's standard factor for the voltage and month.
-
-    Readings without a loss factor row (a null voltage included) are dropped.
-    """
-    return _standard_loss_rows(tables, cal, billable).drop("voltage_loss")
-
-
 @shared
 def settlement_subzones(tables) -> DataFrame:
     """Hourly rows of the settlement subzones; decoy subzones are left out."""

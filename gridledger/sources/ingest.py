@@ -8,13 +8,14 @@ them unchanged.  Every input row lands in exactly one of the two outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.memo import shared
 
 from gridledger.operators import rules
-from gridledger.operators.rates import ENERGY_CODE, POOL_CODES, BILL_TYPES, bill_pools
+from gridledger.operators.bill_lines import ENERGY_CODE, judged_bill_lines, valid_bill_lines
+from gridledger.operators.rates import bill_pools
 from gridledger.sources.current_readings import READING_COLUMNS
 
 READING_REASONS = ("unknown_account", "bad_hour", "bad_usage")
@@ -122,35 +123,9 @@ def write_peak_ingest(tables, out: str) -> tuple[str, str]:
     return tags_path, quarantine_path
 
 
-BILL_KEY = ["bill_type", "year", "month", "charge_code", "zone_id"]
-
-
 def bill_line_ingest(tables) -> tuple[DataFrame, DataFrame]:
-    """Valid and invalid invoice lines.
-
-    A line is valid with a known bill type and charge code, a zone exactly on
-    ENERGY lines, and no other valid line sharing its key; lines that share a
-    key are all invalid.  The table is fixed-size, so the key count is a
-    window over it.
-    """
-    lines = tables.iso_bill_lines
-    is_energy = F.col("charge_code") == F.lit(ENERGY_CODE)
-    shape_ok = (
-        F.col("bill_type").isin(*BILL_TYPES)
-        & F.col("charge_code").isin(*POOL_CODES, ENERGY_CODE)
-        & (is_energy == F.col("zone_id").isNotNull())
-    )
-    shape_ok = F.coalesce(shape_ok, F.lit(False))
-    lines = lines.withColumn("_shape_ok", shape_ok)
-    per_key = Window.partitionBy("_shape_ok", *BILL_KEY)
-    lines = lines.withColumn("_n", F.count(F.lit(1)).over(per_key))
-    lines = lines.withColumn(
-        "reason",
-        F.when(~F.col("_shape_ok"), F.lit("malformed")).when(F.col("_n") > 1, F.lit("duplicate_key")),
-    )
-    valid = lines.filter(F.col("reason").isNull()).drop("_shape_ok", "_n", "reason")
-    invalid = lines.filter(F.col("reason").isNotNull()).drop("_shape_ok", "_n")
-    return valid, invalid
+    """Valid invoice lines, and invalid ones with the reason."""
+    return valid_bill_lines(tables), judged_bill_lines(tables).filter(F.col("reason").isNotNull())
 
 
 def zone_energy_table(valid_lines: DataFrame) -> DataFrame:
@@ -167,6 +142,6 @@ def write_bill_line_ingest(tables, out: str) -> dict[str, str]:
         "bill_energy": f"{out}/bill_energy",
     }
     invalid.write.mode("overwrite").parquet(paths["quarantine"])
-    bill_pools(tables.replace(iso_bill_lines=valid)).write.mode("overwrite").parquet(paths["bill_pool"])
+    bill_pools(tables).write.mode("overwrite").parquet(paths["bill_pool"])
     zone_energy_table(valid).write.mode("overwrite").parquet(paths["bill_energy"])
     return paths

@@ -35,6 +35,10 @@ SCHEMAS: dict[str, str] = {
         "account_number string, year int, month int, special_loss double, "
         "capacity_percent double, surcharge double"
     ),
+    "account_history": (
+        "account_number string, effective_date date, recorded_at timestamp, "
+        "utility_id int, zone_id int, voltage_level int"
+    ),
     "zones": "zone_id int, iso_zone string",
     "utility_rates": (
         "utility_id int, year int, month int, merchant_per_kwh double, "

@@ -9,7 +9,7 @@ from builders import D, account, bill, bundle, loss, peak, rate, reading
 from gridledger.functions.columns import round_half_away, utc_date
 from gridledger.operators import accounts as acc
 from gridledger.operators import allocation, capacity, pricing, rates, usage
-from gridledger.operators.periods import Calendar
+from gridledger.operators.periods import Calendar, default_calendar
 from gridledger.plans import statements
 
 
@@ -154,6 +154,19 @@ def test_missing_second_capacity_pool_is_zero_and_initial_adjustment_passes(spar
     assert got["4Month"].ancillary is None
 
 
+def test_repeated_and_malformed_invoice_lines_are_left_out(spark):
+    # Made-up lines: ADJUSTMENT comes twice with other amounts, one ENERGY line has no zone,
+    # and July has nothing but a line of an unknown type.
+    t = bundle(spark, utility_rates=[rate(2, 2014, 6)], iso_bill_lines=[
+        bill("I", 2014, 6, "ADJUSTMENT", 50), bill("I", 2014, 6, "ADJUSTMENT", 60), bill("I", 2014, 6, "ICAP", 400),
+        bill("I", 2014, 6, "ENERGY", 90), bill("I", 2014, 6, "ENERGY", 80, zone=2), bill("X", 2014, 7, "ICAP", 1),
+    ])
+    pools = rates.bill_pools(t).collect()
+    assert [(r.month, r.adjustment, float(r.capacity_1)) for r in pools] == [(6, None, 400.0)]
+    assert [(r.zone_id, r.zone_bill) for r in rates.zone_energy_bills(t).collect()] == [(2, 80.0)]
+    assert default_calendar(t).months == [(2014, 6)]
+
+
 def _settled(spark, adjustment=True):
     lines = [
         bill("I", 2014, 6, "ANCILLARY", 100), bill("I", 2014, 6, "ICAP", 400), bill("I", 2014, 6, "ICAP_LHV", 500),

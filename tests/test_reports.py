@@ -131,7 +131,7 @@ def test_bill_line_ingest_quarantines_repeated_keys(spark, tmp_path):
 
 
 def test_merge_is_the_same_at_once_in_batches_and_twice(spark, small, tmp_path):
-    from gridledger.sources.current_readings import merge_readings, upsert_readings
+    from gridledger.sources.current_readings import merge_readings, read_current, upsert_readings
 
     readings = Tables.read(spark, small).meter_readings
     at_once = spark_rows(merge_readings(None, readings))
@@ -142,5 +142,5 @@ def test_merge_is_the_same_at_once_in_batches_and_twice(spark, small, tmp_path):
     upsert_readings(early, table)
     upsert_readings(late, table)
     upsert_readings(late, table)
-    stored = spark.read.parquet(table).select(*readings.columns)
+    stored = read_current(spark, table).select(*readings.columns)
     assert diff_rows(spark_rows(stored), at_once) == []
