@@ -7,7 +7,10 @@ and bill tables cover, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridledger.operators import accounts as _accounts
 from gridledger.operators import allocation as _allocation
@@ -18,9 +21,13 @@ from gridledger.operators import usage as _usage
 from gridledger.functions import versions
 from gridledger.functions.storage import job_dir
 from gridledger.operators import readings as _readings
+from gridledger.operators import history as _history
 from gridledger.operators import models as _models
 from gridledger.operators import reports as _reports
 from gridledger.operators.periods import Calendar, default_calendar
+from gridledger.plans import bills as _bills
+from gridledger.plans import comparison as _comparison
+from gridledger.plans import corrections as _corrections
 from gridledger.plans import settlement_run as _run
 from gridledger.plans import statements as _statements
 from gridledger.sources import current_readings as _current
@@ -41,10 +48,11 @@ def _setup(spark: SparkSession, folder: str, first: str | None = None, last: str
 
 
 def peak_capacity(
-    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None, rate: float = 1.0, utility_id: int | None = None
+    spark: SparkSession, folder: str, first: str | None = None, last: str | None = None, rate: float | None = 1.0,
+    utility_id: int | None = None, start: dt.date | None = None, end: dt.date | None = None,
 ) -> DataFrame:
     t, cal = _setup(spark, folder, first, last)
-    return _capacity.peak_capacity(t, cal, rate=rate, utility_id=utility_id)
+    return _capacity.peak_capacity(t, cal, rate, utility_id, start, end)
 
 
 def _stored(spark: SparkSession, folder: str, build, first: str | None, last: str | None) -> DataFrame:
@@ -388,6 +396,72 @@ def monthly_settlement_run(
     return _run.monthly_settlement_run(t, cal, job_dir(spark, "monthly_settlement_run", folder), rerun)
 
 
+# One month on request, recorded values and corrections
+
+
+def settle_requested_month(spark: SparkSession, folder: str, year: int = 2014, month: int = 6, **peaks) -> DataFrame:
+    """All statements of one month in print order; ``peaks`` are utility, interval and rate of the peak tags."""
+    out = job_dir(spark, "settle_requested_month", folder)
+    return _comparison.settle_requested_month(Tables.read(spark, folder), (year, month), f"{out}/statements", **peaks)
+
+
+def record_comparison_values(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    t, cal = _setup(spark, folder, first, last)
+    table = f"{job_dir(spark, 'record_comparison_values', folder)}/account_months"
+    _comparison.record_comparison_values(t, cal, table, cal.months if first or last else None)
+    return versions.read(spark, table, t.account_months.schema)
+
+
+def resettlement_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    out = job_dir(spark, "resettlement_adjustments", folder)
+    _corrections.resettle(t, cal, out)
+    return versions.read(spark, f"{out}/adjustments", StructType.fromDDL(_corrections.ADJUSTMENTS))
+
+
+def account_move_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _history.account_move_history(Tables.read(spark, folder))
+
+
+def account_move_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    table = f"{job_dir(spark, 'account_move_corrections', folder)}/corrections"
+    rows = _corrections.account_move_corrections(t, cal)
+    versions.publish(rows, table)
+    return versions.read(spark, table, rows.schema)
+
+
+def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _reports.cost_change_drivers(t, cal)
+
+
+def voltage_loss_cost(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _pricing.voltage_loss_cost(t, cal)
+
+
+def subzone_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports.subzone_price_spread(Tables.read(spark, folder))
+
+
+# Bills from the stored statements; the batch run and these jobs share them.
+
+
+def account_bill_history(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _bills.account_bill_history(t, cal, job_dir(spark, "monthly_settlement_run", folder))
+
+
+def purchase_savings_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _bills.purchase_savings_report(Tables.read(spark, folder), account_bill_history(spark, folder))
+
+
+def agency_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _bills.bill_agencies(t, cal, account_bill_history(spark, folder), job_dir(spark, "agency_invoices", folder))
+
+
 # Learned views
 
 

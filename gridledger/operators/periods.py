@@ -27,6 +27,11 @@ def _parse_month(value: str | dt.date | tuple[int, int]) -> tuple[int, int]:
     return int(year), int(month)
 
 
+def capability_year(year: Column, month: Column) -> Column:
+    """The year in which the month's capability year starts."""
+    return F.when(month >= F.lit(CAPABILITY_YEAR_FIRST_MONTH), year).otherwise(year - 1)
+
+
 def month_columns(year: Column, month: Column) -> dict[str, Column]:
     """Dates derived from a (year, month) pair.
 
@@ -36,8 +41,7 @@ def month_columns(year: Column, month: Column) -> dict[str, Column]:
     first day.
     """
     start = F.make_date(year, month, F.lit(1))
-    cap_year = F.when(month >= F.lit(CAPABILITY_YEAR_FIRST_MONTH), year).otherwise(year - 1)
-    cap_start = F.make_date(cap_year, F.lit(CAPABILITY_YEAR_FIRST_MONTH), F.lit(1))
+    cap_start = F.make_date(capability_year(year, month), F.lit(CAPABILITY_YEAR_FIRST_MONTH), F.lit(1))
     return {
         "month_start": start,
         "next_start": F.add_months(start, 1),

@@ -9,6 +9,8 @@ same half-away-from-zero rule as :func:`gridledger.functions.columns.round_half_
 
 from __future__ import annotations
 
+from gridledger.operators import later_sql
+
 
 def _round(expr: str, digits: int) -> str:
     p = f"{10.0 ** digits!r}"
@@ -728,6 +730,16 @@ _FINAL = {
     "monthly_settlement_run": """
         SELECT statement, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, rows,
                CAST(amount AS DOUBLE) AS amount FROM run_summary""",
+    "account_move_history": later_sql.ACCOUNT_MOVE_HISTORY,
+    "account_move_corrections": later_sql.ACCOUNT_MOVE_CORRECTIONS,
+    "record_comparison_values": later_sql.RECORD_COMPARISON_VALUES,
+    "settle_requested_month": later_sql.SETTLE_REQUESTED_MONTH,
+    "cost_change_drivers": later_sql.COST_CHANGE_DRIVERS,
+    "voltage_loss_cost": later_sql.VOLTAGE_LOSS_COST,
+    "subzone_price_spread": later_sql.SUBZONE_PRICE_SPREAD,
+    "account_bill_history": later_sql.ACCOUNT_BILL_HISTORY,
+    "purchase_savings_report": later_sql.PURCHASE_SAVINGS_REPORT,
+    "agency_invoices": later_sql.AGENCY_INVOICES,
 }
 
 
@@ -740,3 +752,4 @@ def query_sql(name: str) -> str:
 
 
 QUERY_SQL: dict[str, str] = {name: query_sql(name) for name in _FINAL}
+QUERY_SQL["resettlement_adjustments"] = later_sql.resettlement_adjustments(_STEPS.strip())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import ratio
+from gridledger.functions.storage import materialize
 from gridledger.operators import rules
 from gridledger.operators.allocation import (
     FOUR_MONTH,
@@ -18,10 +19,10 @@ from gridledger.operators.allocation import (
 from gridledger.operators import accounts as acc
 from gridledger.operators.capacity import _peak_rows, prorated_capacity
 from gridledger.operators.periods import Calendar
-from gridledger.operators.pricing import account_usage_summary, tariff_account_cost
+from gridledger.operators.pricing import account_cost_rollup, account_usage_summary, tariff_account_cost
 from gridledger.operators.rates import bill_months, zone_energy_bills
 from gridledger.operators.readings import hourly_day_ahead_price, zone_hourly_load
-from gridledger.operators.usage import _ufe_rows, billable_readings, standard_loss_usage
+from gridledger.operators.usage import _ufe_rows, billable_readings, settlement_subzones, standard_loss_usage
 from gridledger.plans.statements import adjusted_cost, four_month_settlement, initial_settlement
 from gridledger.sources.current_readings import valid_current_readings
 from gridledger.sources.ingest import peak_ingest
@@ -43,14 +44,18 @@ def top_accounts_by_cost(tables, cal: Calendar, k: int = 10) -> DataFrame:
     return ranked.select("year", "month", "zone_id", "rank", "account_number", "cost")
 
 
+def agency_name(code: Column) -> Column:
+    """An agency code without surrounding blanks, in upper case; ``UNKNOWN`` if there is none."""
+    code = F.upper(F.trim(code))
+    return F.when(code.isNull() | (code == F.lit("")), F.lit("UNKNOWN")).otherwise(code)
+
+
 def agency_monthly_cost(tables, cal: Calendar) -> DataFrame:
     """Adjusted cost per agency and month; agency codes are compared trimmed and upper-cased."""
     costs = adjusted_cost(tables, cal).select(*KEY, "cost")
     agencies = tables.accounts.select("account_number", "agency_code")
     rows = costs.join(agencies, "account_number")
-    code = F.upper(F.trim(F.col("agency_code")))
-    agency = F.when(code.isNull() | (code == F.lit("")), F.lit("UNKNOWN")).otherwise(code)
-    return rows.groupBy(agency.alias("agency"), "year", "month").agg(
+    return rows.groupBy(agency_name(F.col("agency_code")).alias("agency"), "year", "month").agg(
         F.sum("cost").alias("cost"), F.countDistinct("account_number").alias("accounts")
     )
 
@@ -223,3 +228,37 @@ def capacity_tag_coverage(tables, cal: Calendar) -> DataFrame:
         F.count(F.lit(1)).alias("active_accounts"), F.count("_tagged").alias("tagged_accounts")
     )
     return out.withColumn("untagged_accounts", F.col("active_accounts") - F.col("tagged_accounts"))
+
+
+def cost_change_drivers(tables, cal: Calendar) -> DataFrame:
+    """Each account's cost change against the same month a year earlier, by usage, price and capacity.
+
+    The usage effect is the change in kWh at last year's cost per kWh; what else the energy
+    and volumetric cost changed is the price effect.  Both are null without usage last year.
+    """
+    costs = account_cost_rollup(tables, cal)
+    priced = F.coalesce("energy", F.lit(0.0)) + F.coalesce("volumetric", F.lit(0.0))
+    costs = costs.select(*KEY, priced.alias("priced"), F.coalesce("capacity", F.lit(0.0)).alias("capacity"))
+    usage = billable_readings(tables, cal).groupBy(*KEY).agg(F.sum("usage_kwh").alias("kwh"))
+    rows = materialize(costs.join(usage, KEY, "left").fillna(0.0, ["kwh"]))
+    prior = rows.select((F.col("year") + 1).alias("year"), "month", "account_number", *[F.col(c).alias(f"prior_{c}") for c in ("priced", "capacity", "kwh")])
+    both = rows.join(prior, KEY)
+    capacity_effect = F.col("capacity") - F.col("prior_capacity")
+    change = F.col("priced") - F.col("prior_priced")
+    usage_effect = ratio((F.col("kwh") - F.col("prior_kwh")) * F.col("prior_priced"), F.col("prior_kwh"))
+    return both.select(
+        *KEY, "kwh", "prior_kwh", (change + capacity_effect).alias("cost_change"), usage_effect.alias("usage_effect"),
+        (change - usage_effect).alias("price_effect"), capacity_effect.alias("capacity_effect"),
+    )
+
+
+def subzone_price_spread(tables) -> DataFrame:
+    """Per settlement subzone and month, its mean price against the zone's day-ahead price over the same hours."""
+    hours = settlement_subzones(tables).select("subzone_id", "utility_id", "zone_id", F.col("price_date").alias("read_date"), "hour", "lbmp")
+    rows = hours.join(hourly_day_ahead_price(tables), ["zone_id", "read_date", "hour"], "left")
+    both = F.col("lbmp").isNotNull() & F.col("price").isNotNull()
+    months = rows.groupBy("subzone_id", "utility_id", "zone_id", F.year("read_date").alias("year"), F.month("read_date").alias("month"))
+    means = months.agg(
+        F.count(F.when(both, 1)).alias("hours"), F.avg(F.when(both, F.col("lbmp"))).alias("subzone_price"), F.avg(F.when(both, F.col("price"))).alias("day_ahead_price")
+    )
+    return means.withColumn("spread", F.col("subzone_price") - F.col("day_ahead_price"))

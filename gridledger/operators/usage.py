@@ -42,14 +42,14 @@ def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str, on: tu
 
 
 @shared
-def billable_readings(tables, cal: Calendar) -> DataFrame:
+def billable_deliveries(tables, cal: Calendar) -> DataFrame:
     """Readings of each month that belong to an account active in that month.
 
     A reading counts from the account's go-live date on; there is no cut at the
     cancel date and no check of the hour or usage value.  Repeated deliveries
     stay, because the raw-usage charges count them.
     """
-    readings = tables.meter_readings.filter(cal.in_range(F.col("read_date"))).select(*READING_COLUMNS)
+    readings = tables.meter_readings.filter(cal.in_range(F.col("read_date"))).select(*READING_COLUMNS, "loaded_at")
     readings = readings.withColumns({"year": F.year("read_date"), "month": F.month("read_date")})
     months = cal.frame.select("year", "month", "month_start", "next_start")
     readings = readings.join(F.broadcast(months), ["year", "month"])
@@ -61,7 +61,13 @@ def billable_readings(tables, cal: Calendar) -> DataFrame:
         is_active(F.col("go_live_date"), F.col("cancel_date"), F.col("month_start"), F.col("next_start"))
         & (F.col("read_date") >= F.col("go_live_date"))
     )
-    return billable.select("year", "month", *READING_COLUMNS, *ACCOUNT_ATTRIBUTES)
+    return billable.select("year", "month", *READING_COLUMNS, *ACCOUNT_ATTRIBUTES, "loaded_at")
+
+
+@shared
+def billable_readings(tables, cal: Calendar) -> DataFrame:
+    """The billable deliveries without the time at which they arrived."""
+    return billable_deliveries(tables, cal).drop("loaded_at")
 
 
 def special_loss_usage(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
