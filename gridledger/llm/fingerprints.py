@@ -48,7 +48,8 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, at - cuts[text], (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
+def fingerprints_of(texts: pa.Array) -> pa.Array:
+    """:func:`fingerprint` of an Arrow array, for jobs that have their texts in Python already."""
     texts, found = texts_of(texts), []
     part = np.cumsum(pc.binary_length(texts).to_numpy()) // HASHED_BYTES
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
@@ -61,7 +62,8 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.string())
 
 
-def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+def likeness_of(left: pa.Array, right: pa.Array) -> pa.Array:
+    """:func:`likeness` of Arrow arrays."""
     found = []
     for a, b in zip(left.to_pylist(), right.to_pylist()):
         if a is None or b is None:
@@ -78,9 +80,9 @@ def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def fingerprint(text: Column | str) -> Column:
     """Up to ``ANCHORS`` hashes of 8 hexadecimal digits in ascending order; empty for null and empty texts."""
-    return F.arrow_udf(_fingerprints, "string")(text)
+    return F.arrow_udf(fingerprints_of, "string")(text)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """Estimated share of anchors that two fingerprints' texts have in common, 0 to 1; null if either is null."""
-    return F.arrow_udf(_likeness, "double")(left, right)
+    return F.arrow_udf(likeness_of, "double")(left, right)

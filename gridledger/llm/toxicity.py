@@ -140,12 +140,17 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     return model
 
 
-def train_on(labelled: DataFrame) -> ToxicityModel:
-    """Train on ``text`` and ``toxic`` (0 or 1; other rows are ignored), at most ``TRAINING_ROWS`` of each class."""
-    rows = []
-    for label in (0, 1):
-        found = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).select("text", "toxic")
-        rows += found.orderBy(F.xxhash64("text"), "text").limit(TRAINING_ROWS).collect()
+def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the ``text`` of ``docs`` that ``labels`` marks as ``toxic`` 1 or 0, by ``doc_id``.
+
+    At most ``TRAINING_ROWS`` of each class are used, picked by a hash of ``doc_id`` from the
+    labels alone, so that no other text is moved.  Rows with other labels and null texts are
+    left out.
+    """
+    known = labels.where("doc_id is not null").select("doc_id", "toxic").distinct()
+    picks = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS) for label in (0, 1)]
+    chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id")
+    rows = sorted(chosen.collect(), key=lambda r: (r.toxic, r.doc_id, r.text))
     return train([r.text for r in rows], np.array([r.toxic for r in rows]))
 
 

@@ -100,6 +100,19 @@ def test_toxic_words_are_learnt_with_their_misspellings():
     assert worst[:40].mean() > worst[40:].max()
 
 
+def test_toxicity_learns_from_labelled_rows_only(spark):
+    # Made-up documents: only the labelled ones may teach what an insult is.
+    rows = [(i, f"text number {i} and some {'blockheads' if i % 4 == 0 else 'neighbours'} in it") for i in range(80)]
+    docs = spark.createDataFrame([*rows, (90, None), (None, "x")], "doc_id long, text string").withColumn("toxic", F.lit(1))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)] + [(90, 1), (None, 1), (61, None), (500, 1)], "doc_id long, toxic int")
+    model = toxicity.train_on(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.toxicity("text", model).alias("score")).where("doc_id >= 60").collect()}
+    assert min(scores[i] for i in (60, 64, 68, 72, 76)) > max(scores[i] for i in (61, 62, 63, 65, 66, 67))
+    assert 0 <= scores[90] <= 1
+    none = toxicity.train_on(docs, labels.limit(0))
+    assert docs.select(toxicity.toxicity("text", none).alias("s")).where("s between 0 and 1").count() == 82
+
+
 def test_fingerprints_follow_shared_text(spark):
     long = " ".join(f"w{k * k % 977}" for k in range(900))
     rows = [(long, long), (long, "other words here. " + long), (long, PROSE), ("", ""), (None, "short"), ("short", "short")]
