@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridledger.operators import accounts as _accounts
@@ -21,6 +22,7 @@ from gridledger.operators import usage as _usage
 from gridledger.functions import versions
 from gridledger.functions.storage import job_dir
 from gridledger.operators import readings as _readings
+from gridledger.operators import budget as _budget
 from gridledger.operators import history as _history
 from gridledger.operators import models as _models
 from gridledger.operators import reports as _reports
@@ -471,3 +473,11 @@ def load_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _models.usage_forecast(Tables.read(spark, folder))
+
+
+def agency_cost_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The coming capability year's budget; how such budgets did on held-out months is stored beside it."""
+    t, cal = _setup(spark, folder)
+    budget, accuracy = _budget.agency_cost_budget(_reports.agency_monthly_cost(t, cal))
+    accuracy.withColumn("made_at", F.current_timestamp()).write.mode("append").parquet(f"{job_dir(spark, 'agency_cost_budget', folder)}/accuracy")
+    return budget
