@@ -1,6 +1,7 @@
 """Moves, late data, recorded values and bills on small made-up inputs with answers worked by hand."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,9 +178,13 @@ def test_day_ahead_readings_never_meet_the_account_factors(spark):
     t = _moved(spark, meter_readings=[reading("A", D(2014, 6, 5), 3, 1)])
     plan = pricing.day_ahead_energy_cost(t, Calendar(spark, "2014-06", "2014-06"))._jdf.queryExecution().optimizedPlan().toString()
     lines = plan.splitlines()
-    factors = next(i for i, line in enumerate(lines) if "special_loss" in line and "LogicalRDD" in line or "LocalRelation" in line and "special_loss" in line)
+
+    def depth(line: str) -> int:
+        return next(k for k, c in enumerate(line) if c.isalpha())
+
     total = next(i for i, line in enumerate(lines) if "Aggregate" in line and "sum(" in line)
-    assert not any("special_loss" in line for line in lines[total:factors])
+    below = itertools.takewhile(lambda line: depth(line) > depth(lines[total]), lines[total + 1 :])
+    assert "special_loss" in plan and not any("special_loss" in line for line in below)
 
 
 def test_a_short_history_still_has_a_budget_of_twelve_months(spark):
