@@ -10,6 +10,7 @@ come from the whole corpus.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ INDEX_TOKENS = 1_000_000
 GROUP_TERM = 20
 #: Groups at most, documents that they are learnt from, and numbers that describe a document.
 GROUPS, SAMPLED, WIDTH = 256, 10_000, 64
+#: Ids packed in one task, about.
+TASK_IDS = 4_000_000
+#: Ranges of related documents at most, and documents by which each range's bounds are set.
+RANGES, PER_RANGE = 4096, 64
 
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -79,15 +84,43 @@ def _sketches(ids: pa.Array, rarity: np.ndarray, mean: float, directions: np.nda
     """A unit vector for each document, alike for those that share strong terms, and its strongest term."""
     _, cuts, pairs, counts = _terms(ids)
     owner, strength = pairs >> 32, _strengths(cuts, pairs, counts, rarity, mean)
-    order = np.lexsort((-strength, owner))
+    order = np.argsort(owner - strength / (strength.max() + 1))  # by document, strongest first
     first = np.searchsorted(owner, np.arange(len(ids)))  # every document has its last id at least
     kept = order[np.arange(len(order)) - first[owner] < QUERY_TERMS]
     vectors = np.add.reduceat(directions[pairs[kept] & 0xFFFFFFFF] * strength[kept, None], np.searchsorted(owner[kept], np.arange(len(ids))))
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), pairs[order[first]] & 0xFFFFFFFF
 
 
-def _sketcher(rarity: np.ndarray, mean: float, centres: np.ndarray | None = None):
-    """The documents' vectors; or, given ``centres``, the documents with their place among the groups."""
+@dataclass
+class Places:
+    """Which task packs a document: ranges of topics with about as many ids, each split among ``splits`` tasks."""
+
+    bounds: np.ndarray
+    splits: int
+
+    @classmethod
+    def of(cls, topics: np.ndarray, sizes: np.ndarray, tasks: int) -> Places:
+        """Places for ``tasks`` tasks or a few more, by the topics and sizes of some documents."""
+        ranges = min(tasks, RANGES)
+        order = np.argsort(topics)
+        filled = np.cumsum(sizes[order])
+        cuts = np.searchsorted(filled, np.arange(1, ranges) * (filled[-1] / ranges)) if len(topics) else np.zeros(ranges - 1, int)
+        return cls(topics[order][cuts] if len(topics) else np.zeros(ranges - 1, np.int64), -(-tasks // ranges))
+
+    @property
+    def tasks(self) -> int:
+        return (len(self.bounds) + 1) * self.splits
+
+    def task(self, topics: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, topics) * self.splits + (topics & 0xFFFFFF) % self.splits
+
+
+def _sketcher(rarity: np.ndarray, mean: float, centres: np.ndarray | None = None, places: Places | None = None):
+    """The documents' vectors; given ``centres``, their topics and sizes; given ``places`` too, the documents with their task.
+
+    A topic is a document's group, its strongest term and a hash, by which a topic of very
+    many documents can be cut.
+    """
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = np.random.default_rng(1).standard_normal((len(rarity), WIDTH), np.float32)
@@ -96,9 +129,16 @@ def _sketcher(rarity: np.ndarray, mean: float, centres: np.ndarray | None = None
                 vectors, term = _sketches(part.column("ids"), rarity, mean, directions)
                 if centres is None:
                     yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors.astype("<f4")], pa.binary())], ["vector"])
+                    continue
+                sizes = pa.compute.binary_length(part.column("ids")).to_numpy().astype(np.int64) // 4
+                names = pa.compute.fill_null(part.column("doc_id"), -1).to_numpy().astype(np.uint64)
+                spread = (names * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
+                topic = (vectors @ centres.T).argmax(1) << 48 | term << 24 | spread
+                if places is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(topic), pa.array(sizes)], ["topic", "size"])
                 else:
-                    topic = (vectors @ centres.T).argmax(1) << 32 | term
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(topic), part.column("ids")], ["doc_id", "topic", "ids"])
+                    task = pa.array(places.task(topic).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), task, pa.array(topic), part.column("ids")], ["doc_id", "task", "topic", "ids"])
 
     return sketch
 
@@ -243,6 +283,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     # The driver sees a bounded sample of short vectors.
     sample = tokens.select("ids").sample(min(1.0, SAMPLED / max(documents, 1)), seed=3).mapInArrow(_sketcher(grouping, mean), "vector binary")
     centres = _centres(np.frombuffer(b"".join(r.vector for r in sample.collect()), "<f4").reshape(-1, WIDTH))
-    placed = tokens.mapInArrow(_sketcher(grouping, mean, centres), "doc_id long, topic long, ids binary")
-    sharded = placed.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
+    tasks = total // TASK_IDS + 1
+    some = tokens.sample(min(1.0, PER_RANGE * min(tasks, RANGES) / max(documents, 1)), seed=4)
+    topics = some.mapInArrow(_sketcher(grouping, mean, centres), "topic long, size long").collect()
+    places = Places.of(np.array([r.topic for r in topics], np.int64), np.array([r.size for r in topics], np.int64), tasks)
+    placed = tokens.mapInArrow(_sketcher(grouping, mean, centres, places), "doc_id long, task int, topic long, ids binary")
+    sharded = placed.repartitionById(places.tasks, "task").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids")
     return sharded.mapInArrow(_packer(rarity, mean, length), _PIECES)

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from gridledger.llm.elias_fano import EliasFano, encode
 from gridledger.llm.encoding import TextEncoder
+from gridledger.llm import packing
 from gridledger.llm.packing import pack_documents
 from gridledger.llm.pieces import PieceModel
 from gridledger.llm.token_store import read_tokens, write_tokens
@@ -72,16 +73,13 @@ def test_packing_holds_every_id_once(docs, word_file, expected):
     assert all(n <= 256 and n & (n - 1) == 0 for n in filled.values())
 
 
-def test_related_documents_are_packed_by_the_same_task(spark, word_file):
+def test_related_documents_are_packed_by_the_same_task(spark, word_file, monkeypatch):
     rng = np.random.default_rng(4)
     words = ["".join(rng.choice(list("abcdefghiklmnoprstu"), 6)) for _ in range(460)]
     common, own = words[:300], np.array(words[300:]).reshape(8, 20)
     texts = [(i, " ".join([*rng.choice(common, 100), *rng.choice(own[i % 8], 15)])) for i in range(400)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        pieces = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), word_file, end_id=2, length=256).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    monkeypatch.setattr(packing, "TASK_IDS", 15_000)
+    pieces = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), word_file, end_id=2, length=256).collect()
     task = np.zeros(400, int)
     for p in pieces:
         task[p.doc_id] = p.sequence_id >> 32
@@ -98,3 +96,12 @@ def test_pieces_equal_the_library_and_decode_exactly():
         ids = model.encode(text)
         assert ids.tolist() == library.encode(text)
         assert model.decode(ids) == text
+
+
+def test_places_cut_a_topic_of_very_many_documents():
+    """Made-up topics: most documents have the same group and term, and differ by their hash alone."""
+    rng = np.random.default_rng(2)
+    topics = np.where(rng.random(20_000) < 0.7, 5 << 48 | 9 << 24, rng.integers(0, 200, 20_000) << 48) | rng.integers(0, 1 << 24, 20_000)
+    places = packing.Places.of(topics[:2000], np.full(2000, 10), 20)
+    loads = np.bincount(places.task(topics), minlength=places.tasks)
+    assert places.tasks == 20 and loads.min() > 500 and loads.max() < 2000
