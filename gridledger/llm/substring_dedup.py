@@ -14,6 +14,7 @@ in a third of all documents therefore reaches its bucket once per chunk.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -165,7 +166,17 @@ def _counter(width: int):
     return count
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(text: str, stay: np.ndarray) -> str:
+    """``text`` without the words that don't stay; all else, blanks and line ends included, is left as it is."""
+    data = text.encode()
+    places = np.array([m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)])
+    edges = np.diff(np.concatenate([[0], ~stay, [0]]).astype(np.int8))
+    first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+    keep = np.concatenate([[0], np.stack([places[first, 0], places[last, 1]], 1).ravel(), [len(data)]])
+    return b"".join(data[a:b] for a, b in keep.reshape(-1, 2).tolist()).decode()
+
+
+def _without_spans(texts: pa.Array, spans: pa.Array, layout: bool = False) -> pa.Array:
     counts, removed, kept = [], [], []
     for text, found in zip(texts.to_pylist(), spans.to_pylist()):
         words = (text or "").encode().split()
@@ -176,12 +187,18 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
                 stay[a:b] = False
             words = [words[i] for i in np.flatnonzero(stay).tolist()]
         removed.append(counts[-1] - len(words))
-        kept.append(b" ".join(words).decode())
+        if layout:
+            kept.append(_cut(text, stay) if found else text)
+        else:
+            kept.append(b" ".join(words).decode())
     return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_removed`` and ``kept_text`` (the kept words, joined by one blank).
+def remove_repeats(docs: DataFrame, width: int = 13, layout: bool = False) -> DataFrame:
+    """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
+
+    ``kept_text`` has the kept words joined by one blank; with ``layout`` it is the text itself
+    with the repeated passages cut out, and all line ends and indents between the rest.
 
     A word goes if a window of ``width`` words over it also starts in a document with a
     smaller ``doc_id``.  Windows are judged on the input, not on what is left of it.
@@ -201,7 +218,10 @@ def remove_repeats(docs: DataFrame, width: int = 13) -> DataFrame:
         .groupBy("id", "version")
         .agg(F.collect_list("spans").alias("spans"))
     )
-    cut = F.arrow_udf(_without_spans, "n_words long, n_removed long, kept_text string")
+    def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return _without_spans(texts, spans, layout)
+
+    cut = F.arrow_udf(without_spans, "n_words long, n_removed long, kept_text string")
     joined = rows.join(found, ["id", "version"], "left").select("row", cut("text", "spans").alias("result"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     return joined.select(*others, "result.*")

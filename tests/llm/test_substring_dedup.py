@@ -77,3 +77,11 @@ def test_empty_table_and_clashing_columns(spark):
 def test_other_widths(spark, width):
     df = spark.createDataFrame(ROWS, "doc_id long, text string")
     assert result(df, width) == by_hand(ROWS, width)
+
+
+def test_layout_outside_a_cut_passage_stays(spark):
+    passage = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, f"{passage}"), (2, f"Title\n\n  first\tline {passage}\n\nEnd é."), (3, "no\n\nrepeat "), (4, None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), layout=True).orderBy("doc_id").collect()
+    assert [r.kept_text for r in got] == [passage, "Title\n\n  first\tline \n\nEnd é.", "no\n\nrepeat ", None]
+    assert [r.n_removed for r in got] == [0, 15, 0, 0]
