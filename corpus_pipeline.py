@@ -40,9 +40,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier document holds; documents with nothing left go."""
-    cut = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _with_text(cut.where("n_removed = 0 or n_removed < n_words"), text)
+    cut = remove_repeats(docs, layout=True)
+    return _with_text(cut.where("n_removed = 0 or n_removed < n_words"), F.col("kept_text"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
