@@ -443,6 +443,11 @@ def voltage_loss_cost(spark: SparkSession, folder: str) -> DataFrame:
     return _pricing.voltage_loss_cost(t, cal)
 
 
+def tariff_class_savings(spark: SparkSession, folder: str) -> DataFrame:
+    t, cal = _setup(spark, folder)
+    return _pricing.tariff_class_savings(t, cal)
+
+
 def subzone_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.subzone_price_spread(Tables.read(spark, folder))
 

@@ -160,6 +160,29 @@ VOLTAGE_LOSS_COST = """WITH with_loss AS (
         SELECT year, month, account_number, b.energy_cost AS billed_cost, w.loss_cost, w.loss_cost - b.energy_cost AS difference
         FROM day_ahead b JOIN with_loss w USING (year, month, account_number)"""
 
+TARIFF_CLASS_SAVINGS = """WITH class_hours AS (
+          SELECT b.account_number, b.year, b.month, b.usage_kwh,
+                 b.usage_kwh * x.rate_per_mwh / 1000 * x.mfc_f + b.usage_kwh * x.mfc_c + b.usage_kwh * x.rate_per_mwh / 1000 AS two,
+                 b.usage_kwh * y.rate_per_mwh / 1000 * y.mfc_f + b.usage_kwh * y.mfc_c + b.usage_kwh * y.rate_per_mwh / 1000 AS three
+          FROM billable b
+          JOIN tariff_prices x ON x.utility_id = b.utility_id AND x.zone_id = b.zone_id AND x.voltage_level = b.voltage_level
+            AND x.price_date = b.read_date AND x.hour = b.hour AND x.service_class = 'SC2'
+          JOIN tariff_prices y ON y.utility_id = b.utility_id AND y.zone_id = b.zone_id AND y.voltage_level = b.voltage_level
+            AND y.price_date = b.read_date AND y.hour = b.hour AND y.service_class = 'SC3'
+          WHERE b.utility_id = 1
+        ),
+        class_costs AS (
+          SELECT h.account_number, CASE WHEN h.month >= 5 THEN h.year ELSE h.year - 1 END AS capability_year,
+                 sum(two * coalesce(f.special_loss, 1)) AS sc2_cost, sum(three * coalesce(f.special_loss, 1)) AS sc3_cost
+          FROM class_hours h LEFT JOIN account_factors f
+            ON f.account_number = h.account_number AND f.year = h.year AND f.month = h.month
+          WHERE two IS NOT NULL AND three IS NOT NULL GROUP BY ALL
+        )
+        SELECT c.account_number, c.capability_year, upper(trim(a.service_class)) AS current_class, c.sc2_cost, c.sc3_cost,
+               CASE WHEN c.sc3_cost < c.sc2_cost THEN 'SC3' ELSE 'SC2' END AS best_class,
+               CASE upper(trim(a.service_class)) WHEN 'SC2' THEN c.sc2_cost WHEN 'SC3' THEN c.sc3_cost END - least(c.sc2_cost, c.sc3_cost) AS saving
+        FROM class_costs c JOIN accounts a ON a.account_number = c.account_number"""
+
 SUBZONE_PRICE_SPREAD = """WITH both_prices AS (
           SELECT s.subzone_id, s.utility_id, s.zone_id, s.price_date, s.lbmp, h.price
           FROM subzone_hours s LEFT JOIN hour_price h ON h.zone_id = s.zone_id AND h.price_date = s.price_date AND h.hour = s.hour

@@ -18,7 +18,7 @@ from gridledger.functions.columns import ratio, round_half_away
 from gridledger.functions.storage import materialize
 from gridledger.operators import rules
 from gridledger.operators.capacity import capacity_charge
-from gridledger.operators.periods import Calendar
+from gridledger.operators.periods import Calendar, capability_year
 from gridledger.operators.rates import checked_utility_rates, utility_rate_adders
 from gridledger.operators.usage import (
     billable_readings,
@@ -86,6 +86,41 @@ def tariff_account_cost(tables, cal: Calendar, billable: DataFrame | None = None
     return rows.select(*KEY, cost.alias("tariff_cost"))
 
 
+#: Service classes that have tariff prices.
+TARIFF_CLASSES = ("SC2", "SC3")
+
+
+def tariff_class_savings(tables, cal: Calendar) -> DataFrame:
+    """What each tariff account's readings of a capability year cost under either service class.
+
+    Only readings that both classes can price are compared.  The two prices of an hour stand
+    side by side before the readings meet them, so each reading is priced once.
+    ``saving`` is what the account would gain by changing to ``best_class``; it is null where
+    its own class has no tariff.
+    """
+    hour = ["utility_id", "zone_id", "voltage_level", "read_date", "hour"]
+    prices = tables.tariff_prices.filter(cal.in_range(F.col("price_date"))).withColumnRenamed("price_date", "read_date")
+    # Cost of one kWh in the hour, null without the day's merchant parameters.
+    unit = F.col("rate_per_mwh") / F.lit(1000.0) * (F.lit(1.0) + F.col("mfc_f")) + F.col("mfc_c")
+    both = prices.groupBy(*hour).agg(*[F.max(F.when(F.col("service_class") == c, unit)).alias(c) for c in TARIFF_CLASSES])
+    readings = _tariff_readings(billable_readings(tables, cal)).filter(F.col("usage_kwh").isNotNull())
+    priced = readings.join(both.dropna(subset=list(TARIFF_CLASSES)), hour)
+    months = priced.groupBy(*KEY).agg(*[F.sum(F.col("usage_kwh") * F.col(c)).alias(c) for c in TARIFF_CLASSES])
+    months = months.join(tables.account_factors.select(*KEY, "special_loss"), KEY, "left")
+    loss = F.coalesce(F.col("special_loss"), F.lit(1.0))
+    costs = months.groupBy("account_number", capability_year(F.col("year"), F.col("month")).alias("capability_year")).agg(
+        F.sum(F.col("SC2") * loss).alias("sc2_cost"), F.sum(F.col("SC3") * loss).alias("sc3_cost")
+    )
+    current = F.upper(F.trim(F.col("service_class")))
+    rows = costs.join(tables.accounts.select("account_number", current.alias("current_class")), "account_number")
+    paid = F.when(F.col("current_class") == "SC2", F.col("sc2_cost")).when(F.col("current_class") == "SC3", F.col("sc3_cost"))
+    return rows.select(
+        "account_number", "capability_year", "current_class", "sc2_cost", "sc3_cost",
+        F.when(F.col("sc3_cost") < F.col("sc2_cost"), "SC3").otherwise("SC2").alias("best_class"),
+        (paid - F.least("sc2_cost", "sc3_cost")).alias("saving"),
+    )
+
+
 @shared
 def _day_ahead_sums(tables, cal: Calendar, billable: DataFrame | None = None) -> DataFrame:
     """Per account and month, day-ahead cost on loss-adjusted usage, and on raw usage with the voltage loss.

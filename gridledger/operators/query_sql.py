@@ -736,6 +736,7 @@ _FINAL = {
     "settle_requested_month": later_sql.SETTLE_REQUESTED_MONTH,
     "cost_change_drivers": later_sql.COST_CHANGE_DRIVERS,
     "voltage_loss_cost": later_sql.VOLTAGE_LOSS_COST,
+    "tariff_class_savings": later_sql.TARIFF_CLASS_SAVINGS,
     "subzone_price_spread": later_sql.SUBZONE_PRICE_SPREAD,
     "account_bill_history": later_sql.ACCOUNT_BILL_HISTORY,
     "purchase_savings_report": later_sql.PURCHASE_SAVINGS_REPORT,

@@ -173,6 +173,19 @@ def test_cost_effects_add_up(spark):
     assert b.prior_kwh == 0 and b.usage_effect is None and b.price_effect is None and b.capacity_effect == pytest.approx(10.0)
 
 
+def test_the_cheaper_service_class(spark):
+    day, zone = D(2014, 6, 5), (1, 1, 1)
+    t = bundle(
+        spark, utility_rates=[rate(1, 2014, 6)], accounts=[account("A", 1, service_class=" sc2"), account("B", 1, service_class="SC1")],
+        tariff_prices=[(*zone, "SC2", day, 3, 50.0, 0.0, 0.01), (*zone, "SC3", day, 3, 40.0, 0.25, 0.0), (*zone, "SC2", day, 4, 1.0, 0.0, 0.0)],
+        meter_readings=[reading(a, day, h, 1000) for a in "AB" for h in (3, 4)], account_factors=[("A", 2014, 6, 2.0, None, None)],
+    )
+    got = sorted(tuple(r) for r in pricing.tariff_class_savings(t, Calendar(spark, "2014-05", "2014-06")).collect())
+    # One MWh costs 50 + 10 as SC2 and 40 x 1.25 as SC3; hour 4 has no price as SC3.
+    near = pytest.approx
+    assert got == [("A", 2014, "SC2", near(120.0), near(100.0), "SC3", near(20.0)), ("B", 2014, "SC1", near(60.0), near(50.0), "SC3", None)]
+
+
 def test_day_ahead_readings_never_meet_the_account_factors(spark):
     """An account's month is added up before the factor of the whole month is applied."""
     t = _moved(spark, meter_readings=[reading("A", D(2014, 6, 5), 3, 1)])
