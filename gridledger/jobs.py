@@ -20,16 +20,18 @@ from gridledger.operators import pricing as _pricing
 from gridledger.operators import rates as _rates
 from gridledger.operators import usage as _usage
 from gridledger.functions import versions
-from gridledger.functions.storage import job_dir
+from gridledger.functions.storage import job_dir, materialize
 from gridledger.operators import readings as _readings
 from gridledger.operators import budget as _budget
 from gridledger.operators import history as _history
 from gridledger.operators import models as _models
+from gridledger.operators import recovery as _recovery
 from gridledger.operators import reports as _reports
 from gridledger.operators.periods import Calendar, default_calendar
 from gridledger.plans import bills as _bills
 from gridledger.plans import comparison as _comparison
 from gridledger.plans import corrections as _corrections
+from gridledger.plans import energy_audit as _energy_audit
 from gridledger.plans import settlement_run as _run
 from gridledger.plans import statements as _statements
 from gridledger.sources import current_readings as _current
@@ -452,6 +454,29 @@ def subzone_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.subzone_price_spread(Tables.read(spark, folder))
 
 
+# Energy that is not billed, and why
+
+
+def unmatched_reading_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores readings under unknown account numbers as ``reassigned`` to their owner, or in ``quarantine`` without one."""
+    t = Tables.read(spark, folder)
+    out = job_dir(spark, "unmatched_reading_recovery", folder)
+    found = materialize(_recovery.unmatched_readings(t))
+    reassigned = found.filter("owner is not null")
+    named = reassigned.withColumnsRenamed({"account_number": "delivered_number", "owner": "account_number"})
+    versions.publish(named, f"{out}/reassigned")
+    versions.publish(found.filter("owner is null").drop("owner"), f"{out}/quarantine")
+    return _recovery.recovered_usage(t, reassigned)
+
+
+def settlement_energy_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores every reading that the four-month bill leaves out, with the step at which it dropped out."""
+    t, cal = _setup(spark, folder)
+    audited = materialize(_energy_audit.audited_readings(t, cal))
+    versions.publish(audited.filter("fate <> 'billed'"), f"{job_dir(spark, 'settlement_energy_audit', folder)}/unbilled")
+    return _energy_audit.energy_by_fate(audited)
+
+
 # Bills from the stored statements; the batch run and these jobs share them.
 
 

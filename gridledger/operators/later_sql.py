@@ -194,6 +194,62 @@ SUBZONE_PRICE_SPREAD = """WITH both_prices AS (
                avg(lbmp - price) AS spread
         FROM both_prices GROUP BY subzone_id, utility_id, zone_id, year(price_date), month(price_date)"""
 
+UNMATCHED_READING_RECOVERY = """WITH matched AS (SELECT * FROM meter_readings WHERE account_number IN (SELECT account_number FROM accounts)),
+        places AS (
+          SELECT meter_number, account_number, rank() OVER (PARTITION BY meter_number ORDER BY count(*) DESC) AS place
+          FROM matched GROUP BY meter_number, account_number
+        ),
+        owners AS (SELECT meter_number, min(account_number) AS owner FROM places WHERE place = 1 GROUP BY meter_number HAVING count(*) = 1),
+        given AS (
+          SELECT o.owner AS account_number, r.* EXCLUDE (account_number)
+          FROM meter_readings r JOIN owners o ON o.meter_number = r.meter_number
+          WHERE r.account_number NOT IN (SELECT account_number FROM accounts)
+        ),
+        states AS (
+          SELECT 'before' AS state, * FROM matched UNION ALL SELECT 'after', * FROM matched UNION ALL BY NAME SELECT 'after' AS state, * FROM given
+        ),
+        resolved AS (
+          SELECT * FROM states QUALIFY row_number() OVER (
+            PARTITION BY state, account_number, meter_number, read_date, hour
+            ORDER BY loaded_at DESC, usage_kwh DESC NULLS LAST, kvarh DESC NULLS LAST, quality DESC NULLS LAST
+          ) = 1
+        ),
+        sums AS (
+          SELECT account_number, CAST(year(read_date) AS INTEGER) AS year, CAST(month(read_date) AS INTEGER) AS month,
+                 coalesce(sum(usage_kwh) FILTER (WHERE state = 'before'), 0) AS kwh_before,
+                 coalesce(sum(usage_kwh) FILTER (WHERE state = 'after'), 0) AS kwh_after
+          FROM resolved GROUP BY ALL
+        )
+        SELECT s.account_number, s.year, s.month, g.reassigned_rows, s.kwh_before, s.kwh_after, round(s.kwh_after - s.kwh_before, 3) AS recovered_kwh
+        FROM sums s JOIN (
+          SELECT account_number, year(read_date) AS year, month(read_date) AS month, count(*) AS reassigned_rows FROM given GROUP BY ALL
+        ) g ON g.account_number = s.account_number AND g.year = s.year AND g.month = s.month"""
+
+SETTLEMENT_ENERGY_AUDIT = """WITH deliveries AS (
+          SELECT p.year, p.month, r.*, row_number() OVER (
+            PARTITION BY r.account_number, r.meter_number, r.read_date, r.hour, r.usage_kwh
+          ) AS copy
+          FROM meter_readings r JOIN periods p ON r.read_date >= p.month_start AND r.read_date < p.next_start
+          WHERE (p.year, p.month) IN (SELECT (year, month) FROM valid_lines WHERE bill_type = '4Month')
+        ),
+        fates AS (
+          SELECT *, CASE
+            WHEN account_number NOT IN (SELECT account_number FROM accounts) THEN 'unknown_account'
+            WHEN (account_number, read_date) NOT IN (SELECT (account_number, read_date) FROM billable) THEN 'not_billable'
+            WHEN usage_kwh IS NULL THEN 'no_usage'
+            WHEN (account_number, read_date) NOT IN (SELECT (account_number, read_date) FROM standard) THEN 'no_loss_factor'
+            WHEN copy > 1 THEN 'repeated'
+            WHEN (account_number, meter_number, read_date, hour, usage_kwh) NOT IN (
+              SELECT (account_number, meter_number, read_date, hour, usage_kwh) FROM settle_usage WHERE ufe_usage IS NOT NULL
+            ) THEN 'no_ufe'
+            WHEN (account_number, read_date, hour) NOT IN (SELECT (account_number, read_date, hour) FROM subzone_cost) THEN 'no_price'
+            WHEN (account_number, year, month) NOT IN (SELECT (account_number, year, month) FROM four_stmt) THEN 'account_left_out'
+            ELSE 'billed' END AS fate
+          FROM deliveries
+        )
+        SELECT year, month, fate, count(*) AS rows, coalesce(sum(usage_kwh), 0) AS kwh, count(DISTINCT account_number) AS accounts
+        FROM fates GROUP BY year, month, fate"""
+
 ACCOUNT_BILL_HISTORY = f"""WITH {_BILLS}
         SELECT b.account_number, b.year, b.month, a.description, b.initial_amount, b.four_month_amount, b.adjusted_cost
         FROM bills b JOIN accounts a ON a.account_number = b.account_number"""

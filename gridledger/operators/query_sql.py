@@ -738,6 +738,8 @@ _FINAL = {
     "voltage_loss_cost": later_sql.VOLTAGE_LOSS_COST,
     "tariff_class_savings": later_sql.TARIFF_CLASS_SAVINGS,
     "subzone_price_spread": later_sql.SUBZONE_PRICE_SPREAD,
+    "unmatched_reading_recovery": later_sql.UNMATCHED_READING_RECOVERY,
+    "settlement_energy_audit": later_sql.SETTLEMENT_ENERGY_AUDIT,
     "account_bill_history": later_sql.ACCOUNT_BILL_HISTORY,
     "purchase_savings_report": later_sql.PURCHASE_SAVINGS_REPORT,
     "agency_invoices": later_sql.AGENCY_INVOICES,

@@ -29,7 +29,9 @@ ACCOUNT_ATTRIBUTES = ["utility_id", "zone_id", "voltage_level", "service_class"]
 ACCOUNT_PARTS = 8
 
 
-def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str, on: tuple[str, ...] = ("account_number",)) -> DataFrame:
+def with_accounts(
+    readings: DataFrame, accounts: DataFrame, *spread: str, on: tuple[str, ...] = ("account_number",), how: str = "inner"
+) -> DataFrame:
     """``readings`` joined to their accounts, each account's rows spread over several tasks.
 
     A campus account may hold a tenth of all readings.  The part number is a join key but
@@ -38,7 +40,7 @@ def with_accounts(readings: DataFrame, accounts: DataFrame, *spread: str, on: tu
     """
     parts = accounts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1))))
     placed = readings.withColumn("_part", F.pmod(F.hash(*spread), F.lit(ACCOUNT_PARTS)))
-    return placed.join(parts, [*on, "_part"]).drop("_part")
+    return placed.join(parts, [*on, "_part"], how).drop("_part")
 
 
 @shared
