@@ -24,6 +24,7 @@ from gridledger.functions.storage import job_dir, materialize
 from gridledger.operators import readings as _readings
 from gridledger.operators import budget as _budget
 from gridledger.operators import history as _history
+from gridledger.operators import load_forecast as _load_forecast
 from gridledger.operators import models as _models
 from gridledger.operators import recovery as _recovery
 from gridledger.operators import reports as _reports
@@ -505,6 +506,17 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _models.usage_forecast(Tables.read(spark, folder))
 
 
+def day_ahead_load_forecast(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2014, 5, 1), last: dt.date = dt.date(2015, 5, 1)
+) -> DataFrame:
+    """Every day's forecast as it would have been made at the time; its errors are stored beside those of last week's load."""
+    loads = materialize(_load_forecast.known_loads(Tables.read(spark, folder)))
+    forecast = materialize(_load_forecast.day_ahead_load(loads, first, last))
+    errors = _load_forecast.forecast_errors(forecast, loads).withColumn("made_at", F.current_timestamp())
+    errors.write.mode("append").parquet(f"{job_dir(spark, 'day_ahead_load_forecast', folder)}/errors")
+    return forecast
+
+
 def agency_cost_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The coming capability year's budget; how such budgets did on held-out months is stored beside it."""
     t, cal = _setup(spark, folder)
