@@ -20,6 +20,9 @@ BOILERPLATE = (
     "accept cookies|cookie policy|privacy policy|terms of use|terms of service|all rights reserved|enable javascript|"
     "lorem ipsum|sign up for our newsletter|subscribe to our newsletter|share this article|skip to content|back to top"
 )
+#: Marks that end a sentence or a quotation, in the scripts that have any; Thai and Lao have none.
+CLOSING = r".!?…:;。！？।॥۔؟؛።။។\"'”’»)\]"
+UNMARKED = r"[\u0E01-\u0EDF]"
 MIN_WORDS = 50
 #: Largest share of a document's words in repeated three-word phrases.
 MAX_REPEATED = 0.5
@@ -31,7 +34,7 @@ def line_passes(line: Column) -> Column:
     """Does a line read like prose?  Each rule looks at the line alone."""
     size = F.length(line)
     # Prose ends its sentences; a long line may go on after one, into an address or a number.
-    closed = line.rlike(r"[.!?…:;。！？\"'”’»)\]][\x20\x09-\x0D]*$") | ((size > 200) & line.rlike(r"\w[.!?。！？] "))
+    closed = line.rlike(rf"[{CLOSING}][\x20\x09-\x0D]*$") | ((size > 200) & line.rlike(r"(?U)\w[.!?。！？।۔؟።။។] ")) | line.rlike(UNMARKED)
     navigation = F.regexp_count(line, F.lit(r"[|•›»]( |$)")) * 30 >= size
     symbols = F.regexp_count(line, F.lit(SYMBOL)) * 20 > size
     shouting = (F.upper(line) == line) & (F.lower(line) != line) & (size > 20)
@@ -41,6 +44,17 @@ def line_passes(line: Column) -> Column:
     return closed & ~navigation & ~symbols & ~shouting & ~boilerplate
 
 
+def _is_break(line: Column) -> Column:
+    """Blank lines are kept as a line feed, which no line has, and their number, so that none counts as a repeat."""
+    return line.startswith("\n")
+
+
+def _joined(lines: Column) -> Column:
+    """Lines as a text, with one blank line wherever there were some between two of them."""
+    text = F.regexp_replace(F.concat(F.lit("\n"), F.array_join(lines, "\n")), r"(?:\n\n[0-9]++)++", "\n")
+    return F.regexp_replace(text, r"^\n+|\n+$", "")
+
+
 def _repeated(phrases: Column) -> Column:
     """Places of phrases that occur again, in order.  ``phrases`` are sorted (hash, place) pairs."""
     again = F.filter(
@@ -59,11 +73,11 @@ def judge(docs: DataFrame) -> DataFrame:
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an
     earlier one) and ``n_repeat_words`` (words in three-word phrases that occur twice or more,
     told apart by 64-bit hashes).  Null texts count as empty; texts without a word are rejected.
-    A column of ``docs`` named ``quality`` is replaced.
+    ``clean_text`` keeps paragraphs apart by one blank line.  A column of ``docs`` named ``quality`` is replaced.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     words = F.filter(F.split("text", SEPARATOR + "+"), lambda w: w != "")
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.when(x.rlike(r"[^\x20\x09-\x0D]"), x).otherwise(F.concat(F.lit("\n"), i)))
     split = rows.select("row", "text", words.alias("words"), lines.alias("lines"))
     phrase = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
@@ -77,13 +91,14 @@ def judge(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size("distinct")).cast("long").alias("n_dup_lines"),
         once(_repeated(F.col("phrases"))).alias("again"),
-        F.length(F.array_join("lines", "")).alias("size"),
-        F.filter("distinct", line_passes).alias("passed"),
+        F.length(F.array_join(F.filter("lines", lambda x: ~_is_break(x)), "")).alias("size"),
+        F.filter("distinct", lambda x: _is_break(x) | line_passes(x)).alias("passed"),
     )
     covered = F.transform("again", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("again", i + 1) - at, F.lit(3))))
     counted = found.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0), lambda a, b: a + b).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    kept = ~failed & (F.length(F.array_join("passed", "")) >= MIN_KEPT * F.col("size"))
+    passed_size = F.length(F.array_join(F.filter("passed", lambda x: ~_is_break(x)), ""))
+    kept = ~failed & (passed_size >= MIN_KEPT * F.col("size"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    quality = F.struct(*counts, failed.alias("base_failed"), kept.alias("kept"), F.array_join("passed", "\n").alias("clean_text"))
+    quality = F.struct(*counts, failed.alias("base_failed"), kept.alias("kept"), _joined(F.col("passed")).alias("clean_text"))
     return counted.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "quality"), quality.alias("quality"))

@@ -35,6 +35,26 @@ def docs(spark):
     return spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumns({c: F.lit("mine") for c in ("row", "words", "text_hash")})
 
 
+def clean_texts(spark, texts):
+    rows = judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    return [r.quality.clean_text if r.quality.kept else None for r in rows]
+
+
+def test_paragraphs_stay_apart(spark):
+    a, b, c = PROSE.split("\n")[:3], PROSE.split("\n")[3:6], PROSE.split("\n")[6:]
+    text = "\n".join(["", " ", *a, "", "\t", *b, "", "home | news | mail", a[0], "", *c, "", ""])
+    many = "\n" * 50_000
+    assert clean_texts(spark, ["\n".join([*a, many, *b, many, *c])]) == ["\n".join([*a, "", *b, "", *c])]
+    assert clean_texts(spark, [text, PROSE, "\n12\n" + PROSE]) == ["\n".join([*a, "", *b, "", *c]), PROSE, PROSE]
+
+
+def test_sentences_of_other_scripts_pass(spark):
+    # Made-up word rows with the sentence marks of Hindi, Urdu, Arabic, Amharic and Burmese; Thai has none.
+    words = {"।": "घर", "۔": "گھر", "؟": "بيت", "።": "ቤት", "။": "အိမ်", "": "บ้าน"}
+    texts = ["\n".join(" ".join(f"{word}{8 * i + k}" for k in range(8)) + mark for i in range(9)) for mark, word in words.items()]
+    assert clean_texts(spark, texts) == texts
+
+
 def test_quality_counts_and_verdicts(spark):
     rows = {r.doc_id: r for r in judge(docs(spark)).collect()}
     assert {i: tuple(rows[i].quality[:5]) for i in rows} == {i: counts(t) for i, t in enumerate(TEXTS)}
