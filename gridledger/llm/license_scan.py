@@ -17,43 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.llm.license_texts import TEMPLATES
 from gridledger.llm.words import chunks, split_words, texts_of
 
-#: Notices and short licence texts by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-        "subject to the following conditions:",
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
-        "the above copyright notice and this permission notice appear in all copies.",
-    ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-]
-
 #: Steps from one template bigram to the next within a stretch; each gives stretches of its own to compare.
 STEPS = (1, 4, 12, 40)
 
@@ -76,15 +42,16 @@ class Templates:
         self._bigrams = sorted(((len(b), name, b) for name, words in normal if (b := bigrams(words))), key=lambda t: (t[0], t[1]))
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for _, words in normal for w in words}), 1)}
         size = len(self.vocabulary) + 1
-        self.pairs = np.zeros(size * size, bool)
-        for _, _, found in self._bigrams:
+        self.pairs, self.whole = np.zeros((2, size * size), bool)  # bigrams of any template, and those that are one
+        for count, _, found in self._bigrams:
             for a, b in found:
                 self.pairs[self.vocabulary[a] * size + self.vocabulary[b]] = True
+                self.whole[self.vocabulary[a] * size + self.vocabulary[b]] |= count == 1
 
     def best(self, words: list[str]) -> tuple[float, str] | None:
         """The most similar template (the first by name in a tie), if it is similar enough."""
         own = bigrams(words)
-        factor, best = self.threshold / (2 - self.threshold), None
+        factor, best = self.threshold / (2 - self.threshold) - 1e-9, None  # rounding must not rule out the threshold itself
         for size, name, found in self._bigrams:
             if size < factor * len(own):
                 continue
@@ -110,8 +77,10 @@ def _scanner(templates: list[tuple[str, str]], threshold: float):
             line = np.repeat(np.arange(len(lines)), np.diff(words.bounds))
             codes, numbers, line = (x[numbers >= 0] for x in (codes, numbers, line))  # marks alone are no words
             row = np.searchsorted(starts, line, "right") - 1
-            hits = np.flatnonzero((row[1:] == row[:-1]) & known.pairs[numbers[:-1] * size + numbers[1:]])
-            stretches = set()
+            pairs = numbers[:-1] * size + numbers[1:]
+            hits = np.flatnonzero((row[1:] == row[:-1]) & known.pairs[pairs])
+            whole = hits[known.whole[pairs[hits]]]
+            stretches = set(zip(whole.tolist(), (whole + 1).tolist()))
             # A notice may be wrapped over several lines, so stretches are cut by text and by line.
             for part, inside in ((row, hits), (line, hits[line[hits] == line[hits + 1]])):
                 for step in STEPS if len(inside) else ():
