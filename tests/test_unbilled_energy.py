@@ -3,9 +3,10 @@
 import datetime as dt
 
 from builders import D, account, bill, bundle, loss, peak, rate, reading
-from gridledger.operators.periods import Calendar
+from gridledger.operators.periods import Calendar, default_calendar
 from gridledger.operators.recovery import recovered_usage, unmatched_readings
-from gridledger.plans.energy_audit import audited_readings, energy_by_fate
+from gridledger.plans.energy_audit import audited_readings, energy_by_fate, reading_fates
+from gridledger.sources.tables import Tables
 
 DAY = D(2014, 6, 5)
 
@@ -48,3 +49,9 @@ def test_every_delivery_has_one_fate(spark):
         "billed": (2, 22.0), "repeated": (3, 23.0), "no_usage": (1, 0.0), "no_ufe": (1, 4.0), "no_price": (1, 3.0), "account_left_out": (1, 3.0),
         "not_billable": (1, 3.0), "no_loss_factor": (1, 3.0), "unknown_account": (2, 0.0),
     }
+
+
+def test_readings_meet_the_accounts_once(spark, small):
+    tables = Tables.read(spark, small)
+    plan = reading_fates(tables, default_calendar(tables))._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Join LeftOuter" in line and "_part" in line]) == 1
