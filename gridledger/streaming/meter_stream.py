@@ -34,13 +34,16 @@ from gridledger.sources.current_readings import (
 from gridledger.sources.tables import SCHEMAS
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Meter deliveries read as a stream, a few files per micro-batch, oldest files first."""
-    return (
-        spark.readStream.schema(SCHEMAS["meter_readings"])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Meter deliveries read as a stream, a few files per micro-batch, oldest files first.
+
+    Without ``files_per_trigger`` a micro-batch takes all that has arrived.  Each one rewrites
+    the months it touches, so deliveries of many files should not be taken file by file.
+    """
+    stream = spark.readStream.schema(SCHEMAS["meter_readings"])
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(landing)
 
 
 def merge_delivery_batch(
@@ -80,7 +83,7 @@ def start_current_readings(
     zone_load_table: str | None = None,
     accounts: DataFrame | None = None,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
     """Start the stream that keeps the current-readings table (and zone load) up to date."""
     stream = delivery_stream(spark, landing, files_per_trigger)
@@ -123,7 +126,7 @@ def start_late_arrivals(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
     """Start the stream that counts late rows per reading month and account.
 
