@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from builders import D, account, bundle, reading
 from gridledger import jobs
 from gridledger.operators import models
+from gridledger.sources.tables import Tables
 
 
 def test_clusters_separate_morning_and_evening_profiles(spark):
@@ -42,3 +43,11 @@ def test_every_account_month_and_the_coming_one_are_scored(spark):
     got = {(r.account_number, r.month): r.split for r in models.usage_forecast(t, holdout_months=2).collect()}
     assert got.keys() == {(a, m) for a in "AB" for m in range(1, 8)} - {("B", 3)}
     assert {m: s for (a, m), s in got.items() if a == "B"} == {1: "train", 2: "train", 4: "train", 5: "test", 6: "test", 7: "next"}
+
+
+def _reads_of_readings(frame):
+    return [f for f in frame.inputFiles() if "meter_readings" in f]
+
+
+def test_training_reads_stored_features(spark, small):
+    assert _reads_of_readings(models.usage_forecast(Tables.read(spark, small))) == []
