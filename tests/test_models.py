@@ -51,3 +51,7 @@ def _reads_of_readings(frame):
 
 def test_training_reads_stored_features(spark, small):
     assert _reads_of_readings(models.usage_forecast(Tables.read(spark, small))) == []
+
+
+def test_clustering_reads_stored_profiles(spark, small):
+    assert _reads_of_readings(models.load_profile_clusters(Tables.read(spark, small))) == []
