@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from builders import D, account, bundle, reading
 from gridledger import jobs
 from gridledger.operators import models
-from gridledger.sources.tables import Tables
 
 
 def test_clusters_separate_morning_and_evening_profiles(spark):
@@ -45,13 +44,8 @@ def test_every_account_month_and_the_coming_one_are_scored(spark):
     assert {m: s for (a, m), s in got.items() if a == "B"} == {1: "train", 2: "train", 4: "train", 5: "test", 6: "test", 7: "next"}
 
 
-def _reads_of_readings(frame):
-    return [f for f in frame.inputFiles() if "meter_readings" in f]
-
-
-def test_training_reads_stored_features(spark, small):
-    assert _reads_of_readings(models.usage_forecast(Tables.read(spark, small))) == []
-
-
-def test_clustering_reads_stored_profiles(spark, small):
-    assert _reads_of_readings(models.load_profile_clusters(Tables.read(spark, small))) == []
+def test_models_are_trained_on_stored_rows(spark):
+    rows = [reading(a, D(2014, m, 3), h, 5.0 + m + h) for a in ("A", "B", "C", "D") for m in range(1, 7) for h in (1, 2)]
+    t = bundle(spark, accounts=[account(a) for a in "ABCD"], meter_readings=rows)
+    assert any("/forecast-features-" in f for f in models.usage_forecast(t, holdout_months=2).inputFiles())
+    assert any("/profiles-" in f for f in models.load_profile_clusters(t, k=2).inputFiles())

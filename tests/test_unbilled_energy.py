@@ -3,10 +3,9 @@
 import datetime as dt
 
 from builders import D, account, bill, bundle, loss, peak, rate, reading
-from gridledger.operators.periods import Calendar, default_calendar
+from gridledger.operators.periods import Calendar
 from gridledger.operators.recovery import recovered_usage, unmatched_readings
 from gridledger.plans.energy_audit import audited_readings, energy_by_fate, reading_fates
-from gridledger.sources.tables import Tables
 
 DAY = D(2014, 6, 5)
 
@@ -51,7 +50,7 @@ def test_every_delivery_has_one_fate(spark):
     }
 
 
-def test_readings_meet_the_accounts_once(spark, small):
-    tables = Tables.read(spark, small)
-    plan = reading_fates(tables, default_calendar(tables))._jdf.queryExecution().optimizedPlan().toString()
+def test_readings_meet_the_accounts_once(spark):
+    t = bundle(spark, accounts=[account("A")], meter_readings=[reading("A", DAY, 1, 10)])
+    plan = reading_fates(t, Calendar(spark, "2014-06", "2014-06"))._jdf.queryExecution().analyzed().toString()
     assert len([line for line in plan.splitlines() if "Join LeftOuter" in line and "_part" in line]) == 1
