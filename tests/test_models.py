@@ -45,7 +45,8 @@ def test_every_account_month_and_the_coming_one_are_scored(spark):
 
 
 def test_models_are_trained_on_stored_rows(spark):
-    rows = [reading(a, D(2014, m, 3), h, 5.0 + m + h) for a in ("A", "B", "C", "D") for m in range(1, 7) for h in (1, 2)]
+    # Made-up accounts, each with a load shape of its own.
+    rows = [reading(a, D(2014, m, 3), h, 5.0 + m + h * i) for i, a in enumerate("ABCD") for m in range(1, 7) for h in (1, 2)]
     t = bundle(spark, accounts=[account(a) for a in "ABCD"], meter_readings=rows)
     assert any("/forecast-features-" in f for f in models.usage_forecast(t, holdout_months=2).inputFiles())
     assert any("/profiles-" in f for f in models.load_profile_clusters(t, k=2).inputFiles())
