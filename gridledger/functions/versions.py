@@ -1,7 +1,7 @@
 """Tables stored by month, in which a write becomes visible all at once.
 
 Every write goes to a folder of its own.  One small file, written last, then lists for
-each month the folder that holds it.  A write that stops before that changes nothing,
+each month the folders that hold it.  A write that stops before that changes nothing,
 and months that a new statement no longer has are gone with it.  Older folders stay for
 readers that still use them; they can be deleted when none does.
 """
@@ -31,14 +31,17 @@ def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -
         raise
 
 
-def _entries(spark: SparkSession, table: str) -> tuple[int, dict[Month, tuple[int, str | None]]]:
-    """The latest version and, for each month in force, its version and folder (none if it has no rows)."""
+def _entries(spark: SparkSession, table: str) -> tuple[int, dict[Month, tuple[int, list[str]]]]:
+    """The latest version and, for each month in force, its version and folders (none if it has no rows)."""
     log = read_if_written(spark, f"{table}/versions", _ENTRY)
     if log is None:
         return 0, {}
     latest = log.agg(F.max("latest")).first()[0] or 0
-    rows = log.where(F.col("latest") == latest).collect()  # one row per month
-    return latest, {(r.year, r.month): (r.version, r.folder) for r in rows if r.year is not None}
+    live: dict[Month, tuple[int, list[str]]] = {}
+    for r in log.where(F.col("latest") == latest).collect():  # one row per month and folder
+        if r.year is not None:
+            live.setdefault((r.year, r.month), (r.version, []))[1].extend([r.folder] if r.folder else [])
+    return latest, live
 
 
 def months_in_force(spark: SparkSession, table: str) -> dict[Month, int]:
@@ -46,23 +49,47 @@ def months_in_force(spark: SparkSession, table: str) -> dict[Month, int]:
     return {month: version for month, (version, _) in _entries(spark, table)[1].items()}
 
 
+def folders_in_force(spark: SparkSession, table: str) -> dict[Month, int]:
+    """In how many folders each month that has rows lies."""
+    return {month: len(folders) for month, (_, folders) in _entries(spark, table)[1].items() if folders}
+
+
 def latest_version(spark: SparkSession, table: str) -> int:
     return _entries(spark, table)[0]
 
 
+def _write(df: DataFrame, table: str) -> tuple[str, set[Month]]:
+    """The new folder that holds ``df``, and its months."""
+    folder = f"batch={uuid.uuid4().hex}"
+    df.write.partitionBy("year", "month").parquet(f"{table}/data/{folder}")
+    written = df.sparkSession.read.schema(df.schema).parquet(f"{table}/data/{folder}").select("year", "month").distinct()
+    return folder, {(int(r.year), int(r.month)) for r in written.collect()}
+
+
+def _log(spark: SparkSession, table: str, version: int, entries: dict[Month, tuple[int, list[str]]]) -> None:
+    rows = [(version, v, folder, *m) for m, (v, folders) in entries.items() for folder in folders or [None]]
+    rows = rows or [(version, version, None, None, None)]
+    spark.createDataFrame(rows, _ENTRY).coalesce(1).write.mode("append").parquet(f"{table}/versions")
+
+
 def publish(df: DataFrame, table: str, months: Iterable[Month] | None = None) -> None:
     """Store ``df`` (with ``year`` and ``month``) as the given months, or as the whole table if none are given."""
     spark = df.sparkSession
     latest, live = _entries(spark, table)
     version = latest + 1
-    folder = f"batch={uuid.uuid4().hex}"
-    df.write.partitionBy("year", "month").parquet(f"{table}/data/{folder}")
-    written = spark.read.schema(df.schema).parquet(f"{table}/data/{folder}").select("year", "month").distinct()
-    stored = {(int(r.year), int(r.month)) for r in written.collect()}
+    folder, stored = _write(df, table)
     kept = {} if months is None else {m: v for m, v in live.items() if m not in set(months)}
-    entries = kept | {m: (version, folder if m in stored else None) for m in stored | set(months or ())}
-    rows = [(version, v, place, *m) for m, (v, place) in entries.items()] or [(version, version, None, None, None)]
-    spark.createDataFrame(rows, _ENTRY).coalesce(1).write.mode("append").parquet(f"{table}/versions")
+    _log(spark, table, version, kept | {m: (version, [folder] if m in stored else []) for m in stored | set(months or ())})
+
+
+def add(df: DataFrame, table: str) -> list[Month]:
+    """Store ``df`` beside the rows that its months have already, and return these months."""
+    latest, live = _entries(df.sparkSession, table)
+    folder, stored = _write(df, table)
+    added = {m: (latest + 1, [*live.get(m, (0, []))[1], folder]) for m in stored}
+    if added:
+        _log(df.sparkSession, table, latest + 1, live | added)
+    return sorted(stored)
 
 
 def read(spark: SparkSession, table: str, schema: StructType | None = None, months: Iterable[Month] | None = None) -> DataFrame | None:
@@ -72,7 +99,7 @@ def read(spark: SparkSession, table: str, schema: StructType | None = None, mont
     """
     live = _entries(spark, table)[1]
     wanted = live if months is None else set(months) & live.keys()
-    folders = [f"{table}/data/{live[m][1]}/year={m[0]}/month={m[1]}" for m in sorted(wanted) if live[m][1]]
+    folders = [f"{table}/data/{folder}/year={m[0]}/month={m[1]}" for m in sorted(wanted) for folder in live[m][1]]
     if not folders:
         return spark.createDataFrame([], schema) if schema else None
     reader = spark.read.option("basePath", f"{table}/data")

@@ -5,11 +5,10 @@ read them:
 
 * :func:`start_current_readings` keeps the current-readings table (latest
   delivery per meter-hour) and, optionally, the hourly zone load derived from
-  it.  Each micro-batch is merged with ``foreachBatch``: only the reading
-  months the batch touches are read back, resolved with the batch, and
-  replaced by dynamic partition overwrite.  The merge is idempotent, so a
-  micro-batch replayed after a failure changes nothing, and rows of any
-  lateness are applied because no watermark drops them.
+  it.  Each micro-batch is stored beside the reading months it touches, and
+  readers resolve the two.  Adding a batch is idempotent, so a micro-batch
+  replayed after a failure changes nothing, and rows of any lateness are
+  applied because no watermark drops them.
 * :func:`start_late_arrivals` counts rows that arrive after their month was
   first billed, with a streaming aggregation whose state is checkpointed.
 
@@ -28,7 +27,8 @@ from gridledger.functions.columns import utc_date
 from gridledger.functions import versions
 from gridledger.sources.current_readings import (
     MONTH,
-    upsert_readings,
+    add_deliveries,
+    read_current,
     with_reading_month,
 )
 from gridledger.sources.tables import SCHEMAS
@@ -37,8 +37,8 @@ from gridledger.sources.tables import SCHEMAS
 def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Meter deliveries read as a stream, a few files per micro-batch, oldest files first.
 
-    Without ``files_per_trigger`` a micro-batch takes all that has arrived.  Each one rewrites
-    the months it touches, so deliveries of many files should not be taken file by file.
+    Without ``files_per_trigger`` a micro-batch takes all that has arrived.  Each one writes
+    to all months it touches, so deliveries of many files should not be taken file by file.
     """
     stream = spark.readStream.schema(SCHEMAS["meter_readings"])
     if files_per_trigger is not None:
@@ -58,10 +58,10 @@ def merge_delivery_batch(
     merged current readings, so a revised delivery replaces its earlier
     contribution instead of adding to it.
     """
-    merged = upsert_readings(batch, table)
-    if merged is None or zone_load_table is None or accounts is None:
+    months = add_deliveries(batch, table)
+    if not months or zone_load_table is None or accounts is None:
         return
-    current = merged.filter(F.col("hour").between(1, 24) & F.col("usage_kwh").isNotNull())
+    current = read_current(batch.sparkSession, table, months).filter(F.col("hour").between(1, 24) & F.col("usage_kwh").isNotNull())
     load = (
         current.join(accounts.select("account_number", "zone_id"), "account_number")
         .groupBy("zone_id", "read_date", "hour")
@@ -71,7 +71,6 @@ def merge_delivery_batch(
             F.countDistinct("meter_number").alias("meters"),
         )
     )
-    months = [(r.year, r.month) for r in merged.select(*MONTH).distinct().collect()]
     versions.publish(with_reading_month(load), zone_load_table, months)
 
 

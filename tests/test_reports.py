@@ -5,13 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from builders import reading
 from frames import diff_rows, duckdb_rows, spark_rows
 from gridledger import jobs
 from gridledger.operators.periods import Calendar, default_calendar
 from gridledger.operators.query_sql import QUERY_SQL
 from gridledger.plans import settlement_run
 from gridledger.sources import ingest
-from gridledger.sources.tables import Tables
+from gridledger.sources.tables import SCHEMAS, Tables
 
 
 def test_quantiles_are_within_one_percent_of_rank(spark, small):
@@ -144,3 +145,24 @@ def test_merge_is_the_same_at_once_in_batches_and_twice(spark, small, tmp_path):
     upsert_readings(late, table)
     stored = read_current(spark, table).select(*readings.columns)
     assert diff_rows(spark_rows(stored), at_once) == []
+
+
+def test_late_deliveries_leave_the_rows_of_their_month_where_they_are(spark, tmp_path, monkeypatch):
+    from gridledger.sources import current_readings as current
+
+    def delivery(hours, usage, loaded):  # made-up readings of one meter and day
+        rows = [reading("A", dt.date(2014, 1, 5), h, usage, loaded=loaded) for h in hours]
+        return spark.createDataFrame(rows, SCHEMAS["meter_readings"])
+
+    table = str(tmp_path / "current")
+    late = delivery([1], 2, dt.datetime(2014, 4, 1))
+    for rows in (delivery(range(1, 25), 1, dt.datetime(2014, 1, 6)), late, late):
+        assert current.add_deliveries(rows, table) == [(2014, 1)]
+    assert spark.read.parquet(f"{table}/arrived/data").count() == 24 + 1 + 1
+    expected = [(1, 2.0)] + [(h, 1.0) for h in range(2, 25)]
+    assert sorted((r.hour, r.usage_kwh) for r in current.read_current(spark, table).collect()) == expected
+    monkeypatch.setattr(current, "MERGED_AT", 4)
+    current.add_deliveries(late, table)  # the month has gathered enough to be merged
+    assert spark.read.parquet(f"{table}/data").count() == 24
+    assert sorted((r.hour, r.usage_kwh) for r in current.read_current(spark, table).collect()) == expected
+    assert current.read_current(spark, table, [(2014, 2)]).count() == 0
