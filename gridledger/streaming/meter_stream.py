@@ -10,7 +10,7 @@ read them:
   replayed after a failure changes nothing, and rows of any lateness are
   applied because no watermark drops them.
 * :func:`start_late_arrivals` counts rows that arrive after their month was
-  first billed, with a streaming aggregation whose state is checkpointed.
+  first billed.  Each micro-batch adds its own totals, once.
 
 Progress lives in the checkpoint folder; restarting a job from the same
 checkpoint resumes without loss or double counting.
@@ -105,18 +105,15 @@ def late_rows(stream: DataFrame) -> DataFrame:
     return stream.filter(utc_date(F.col("loaded_at")) >= first_billed)
 
 
-def _upsert_late_batch(batch: DataFrame, table: str) -> None:
-    """Replace the running per-account totals of the months in ``batch``."""
-    spark = batch.sparkSession
-    months = [(r.year, r.month) for r in batch.select(*MONTH).distinct().collect()]
-    if not months:
-        return
-    rows = versions.read(spark, table, batch.schema, months).unionByName(batch)
-    # Running totals only grow, so the largest row count is the newest state of a key.
-    newest = rows.groupBy(*MONTH, "account_number").agg(
-        F.max(F.struct("rows", "kwh", "last_loaded")).alias("_s")
+_LATE_TOTALS = "stream string, batch long, year int, month int, account_number string, rows long, kwh double, last_loaded timestamp"
+
+
+def _add_late_batch(batch: DataFrame, number: int, stream: str, table: str) -> None:
+    """Add the totals of the late rows in ``batch``, marked with the stream and the batch they come from."""
+    totals = with_reading_month(late_rows(batch)).groupBy(*MONTH, "account_number").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("usage_kwh").alias("kwh"), F.max("loaded_at").alias("last_loaded")
     )
-    versions.publish(newest.select(*MONTH, "account_number", "_s.rows", "_s.kwh", "_s.last_loaded"), table, months)
+    totals.select(F.lit(stream).alias("stream"), F.lit(number).cast("long").alias("batch"), "*").write.mode("append").parquet(table)
 
 
 def start_late_arrivals(
@@ -129,27 +126,31 @@ def start_late_arrivals(
 ) -> StreamingQuery:
     """Start the stream that counts late rows per reading month and account.
 
-    The streaming state holds one running total per month and account; each
-    micro-batch emits the totals it changed (update mode) and they replace the
-    stored ones.  :func:`late_arrival_report` rolls them up per month.
+    Each micro-batch reads its deliveries once and adds its totals to ``table``; a batch that is
+    replayed after a failure adds them again under the same number.
+    :func:`late_arrival_report` counts every batch once and rolls the totals up per month.
     """
-    late = with_reading_month(late_rows(delivery_stream(spark, landing, files_per_trigger)))
-    totals = late.groupBy(*MONTH, "account_number").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("usage_kwh").alias("kwh"), F.max("loaded_at").alias("last_loaded")
-    )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _: _upsert_late_batch(df, table))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = delivery_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(
+        lambda df, number: _add_late_batch(df, number, checkpoint, table)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def late_arrival_report(spark: SparkSession, table: str) -> DataFrame:
     """Per reading month: late rows, their energy, accounts and the latest load time."""
-    fields = "year int, month int, account_number string, rows long, kwh double, last_loaded timestamp"
-    totals = versions.read(spark, table, StructType.fromDDL(fields))
+    added = versions.read_if_written(spark, table, _LATE_TOTALS)
+    if added is None:
+        added = spark.createDataFrame([], _LATE_TOTALS)
+    account = [*MONTH, "account_number"]
+    newest = F.max(F.struct("rows", "kwh", "last_loaded")).alias("_s")
+    # All three steps keep an account's rows together, so they move once.
+    once = added.repartition("account_number").groupBy("stream", "batch", *account).agg(newest).select("stream", *account, "_s.*")
+    streams = once.groupBy("stream", *account).agg(
+        F.sum("rows").alias("rows"), F.sum("kwh").alias("kwh"), F.max("last_loaded").alias("last_loaded")
+    )
+    # A stream that started afresh has counted the same rows again; the one that saw most is right.
+    totals = streams.groupBy(*account).agg(newest).select(*account, "_s.*")
     return totals.groupBy(*MONTH).agg(
         F.sum("rows").cast("bigint").alias("late_rows"),
         F.sum("kwh").alias("late_kwh"),

@@ -166,3 +166,18 @@ def test_late_deliveries_leave_the_rows_of_their_month_where_they_are(spark, tmp
     assert spark.read.parquet(f"{table}/data").count() == 24
     assert sorted((r.hour, r.usage_kwh) for r in current.read_current(spark, table).collect()) == expected
     assert current.read_current(spark, table, [(2014, 2)]).count() == 0
+
+
+def test_a_replayed_batch_of_late_rows_counts_once(spark, tmp_path):
+    from gridledger.streaming import meter_stream
+
+    # Made-up readings of January, loaded in April.
+    rows = [reading(a, dt.date(2014, 1, 5), h, 1, loaded=dt.datetime(2014, 4, 1)) for a in "AB" for h in (1, 2)]
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "late", "checkpoint"))
+    deliveries = spark.createDataFrame(rows, SCHEMAS["meter_readings"])
+    deliveries.write.parquet(landing)
+    meter_stream.start_late_arrivals(spark, landing, table, checkpoint, files_per_trigger=None).awaitTermination()
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    meter_stream._add_late_batch(deliveries, 0, checkpoint, table)
+    report = meter_stream.late_arrival_report(spark, table).collect()
+    assert [(r.late_rows, r.late_kwh, r.accounts) for r in report] == [(4, 4.0, 2)]
