@@ -94,10 +94,12 @@ def loss_rows(tables, cal: Calendar, billable: DataFrame | None = None) -> DataF
     # Repeated deliveries of a meter-hour with equal usage count once on this path.
     # Every other column is a function of these and of the account, so this is
     # the same as a distinct over the output rows, and it is done before the
-    # factor joins to shuffle narrow rows.
-    distinct = billable.select(
-        "year", "month", *READING_COLUMNS, "utility_id", "zone_id", "voltage_level"
-    ).dropDuplicates(READING_COLUMNS)
+    # factor joins to shuffle narrow rows.  Few readings repeat, so they are only
+    # compared once they are together, in sorted order: a hash table of all the
+    # readings of a task would grow with the task.
+    others = ["year", "month", "utility_id", "zone_id", "voltage_level"]
+    together = billable.select(*READING_COLUMNS, *others).repartition("account_number", "meter_number", "read_date", "hour")
+    distinct = together.groupBy(*READING_COLUMNS).agg(F.first(F.struct(*others)).alias("_others")).select(*READING_COLUMNS, "_others.*")
     losses = checked_loss_factors(tables).select(
         "utility_id", "voltage_level", "year", "month", "standard_factor", "voltage_loss"
     )

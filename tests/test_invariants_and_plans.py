@@ -83,3 +83,9 @@ def test_meter_scan_prunes_columns(spark, small):
     plan = _plan(jobs.zone_hour_usage(spark, small))
     scan = [line for line in plan.splitlines() if "meter_readings.parquet" in line][0]
     assert "kvarh" not in scan and "quality" not in scan
+
+
+def test_readings_are_compared_only_once_they_are_together(spark, small):
+    # A hash table of all readings in a scan's task would grow with the task.
+    plan = _plan(jobs.standard_loss_usage(spark, small))
+    assert "REPARTITION_BY_COL" in plan and "HashAggregate(keys=[account_number" not in plan
