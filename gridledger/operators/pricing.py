@@ -235,7 +235,8 @@ def subzone_energy_cost(tables, cal: Calendar) -> DataFrame:
     The subzone prices and the zone-hour UFE basis share the key (utility,
     zone, date, hour) and are both bounded by the hours of the calendar, so
     they are joined with each other first; the readings then meet one hourly
-    table in one join instead of two.
+    table in one join instead of two.  It is broadcast, so that they stay where
+    they are.
     """
     prices = settlement_subzones(tables).filter(cal.in_range(F.col("price_date"))).select(
         "subzone_id", "utility_id", "zone_id", F.col("price_date").alias("read_date"), "hour", "lbmp"
@@ -246,7 +247,7 @@ def subzone_energy_cost(tables, cal: Calendar) -> DataFrame:
     flat = rules.uses(F.col("utility_id"), rules.UFE_METHOD, "flat")
     pro_rata = rules.uses(F.col("utility_id"), rules.UFE_METHOD, "pro_rata")
     fraction = checked_utility_rates(tables).select("utility_id", "year", "month", "flat_ufe_fraction")
-    rows = standard.filter(flat | pro_rata).join(hourly, hour_keys)
+    rows = standard.filter(flat | pro_rata).join(F.broadcast(hourly), hour_keys)
     rows = rows.filter(flat | F.col("ufe_kwh").isNotNull())
     rows = rows.join(F.broadcast(fraction), ["utility_id", "year", "month"], "left")
     rows = rows.withColumn("ufe_usage", ufe_usage_expr())

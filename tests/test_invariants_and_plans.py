@@ -89,3 +89,14 @@ def test_readings_are_compared_only_once_they_are_together(spark, small):
     # A hash table of all readings in a scan's task would grow with the task.
     plan = _plan(jobs.standard_loss_usage(spark, small))
     assert "REPARTITION_BY_COL" in plan and "HashAggregate(keys=[account_number" not in plan
+
+
+def test_readings_stay_in_place_when_they_meet_hourly_prices(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.subzone_energy_cost(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in plan.splitlines() if "Join [utility_id" in line and "hour" in line]
+    assert any("BroadcastHashJoin" in line for line in joins)
