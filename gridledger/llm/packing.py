@@ -55,8 +55,11 @@ def _terms(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     cuts = np.frombuffer(data.buffers()[1], np.int64, len(data) + 1, data.offset * 8) // 4
     flat = np.frombuffer(data.buffers()[2], "<u4")[cuts[0] : cuts[-1]]
     cuts = cuts - cuts[0]
-    pairs, counts = np.unique(np.repeat(np.arange(len(data), dtype=np.int64) << 32, np.diff(cuts)) | flat, return_counts=True)
-    return flat, cuts, pairs, counts
+    bits = int(flat.max(initial=0)).bit_length()
+    narrow = np.uint32 if len(data) << bits < 1 << 32 else np.uint64  # half as wide sorts in half the time
+    found, counts = np.unique(np.repeat(np.arange(len(data), dtype=narrow) << narrow(bits), np.diff(cuts)) | flat, return_counts=True)
+    found = found.astype(np.int64)
+    return flat, cuts, found >> bits << 32 | found & ((1 << bits) - 1), counts
 
 
 def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from gridledger.llm.elias_fano import EliasFano, encode
 from gridledger.llm.encoding import TextEncoder
-from gridledger.llm import packing
+from gridledger.llm import encoding, packing
 from gridledger.llm.packing import pack_documents
 from gridledger.llm.pieces import PieceModel
 from gridledger.llm.token_store import read_tokens, write_tokens
@@ -105,3 +105,25 @@ def test_places_cut_a_topic_of_very_many_documents():
     places = packing.Places.of(topics[:2000], np.full(2000, 10), 20)
     loads = np.bincount(places.task(topics), minlength=places.tasks)
     assert places.tasks == 20 and loads.min() > 500 and loads.max() < 2000
+
+
+def test_words_are_encoded_once_whatever_their_case_and_accents_stay_right():
+    # Made-up words; J and T form one character with these accents in lower case only.
+    text = "Meter METER meter J̌ ǰ T̈x ÀB İA"
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    found = TextEncoder(path)
+    ids, _ = found.encode(pa.array([text], pa.large_string()))
+    assert ids.tolist() == found._tokenizer.encode(text, add_special_tokens=False).ids
+    assert [w for w in found._known if w.lower() == b"meter"] == [b"meter"]
+    text = "<|ENDOFTEXT|> <|endoftext|>"
+    assert found.encode(pa.array([text], pa.large_string()))[0].tolist() == found._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_met_again_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 2)
+    found, asked = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), []
+    encode = found._ids_of
+    monkeypatch.setattr(found, "_ids_of", lambda parts: asked.extend(parts) or encode(parts))
+    for text in ("one two three", "one four", "one five six"):  # made up
+        found.encode(pa.array([text], pa.large_string()))
+    assert asked.count("one") == 1
