@@ -221,7 +221,8 @@ def remove_repeats(docs: DataFrame, width: int = 13, layout: bool = False) -> Da
     def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _without_spans(texts, spans, layout)
 
-    cut = F.arrow_udf(without_spans, "n_words long, n_removed long, kept_text string")
+    # Spark copies a deterministic function into filters on its results, and then each text is cut once more.
+    cut = F.arrow_udf(without_spans, "n_words long, n_removed long, kept_text string").asNondeterministic()
     joined = rows.join(found, ["id", "version"], "left").select("row", cut("text", "spans").alias("result"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     return joined.select(*others, "result.*")

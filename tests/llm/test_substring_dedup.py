@@ -85,3 +85,10 @@ def test_layout_outside_a_cut_passage_stays(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), layout=True).orderBy("doc_id").collect()
     assert [r.kept_text for r in got] == [passage, "Title\n\n  first\tline \n\nEnd é.", "no\n\nrepeat ", None]
     assert [r.n_removed for r in got] == [0, 15, 0, 0]
+
+
+def test_filters_on_the_counts_do_not_cut_texts_again(spark):
+    found = remove_repeats(spark.createDataFrame(ROWS, "doc_id long, text string"), WIDTH)
+    some = found.where("n_removed = 0 or n_removed < n_words").select("doc_id", "n_words", "n_removed", "kept_text")
+    assert some._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(tuple(r) for r in some.collect()) == [r for r in by_hand(ROWS, WIDTH) if r[2] == 0 or r[2] < r[1]]
