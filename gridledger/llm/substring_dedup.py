@@ -9,7 +9,9 @@ are confirmed word by word, so the counts are exact.
 
 Before anything is sent, each chunk of documents settles its own repeats and
 sends every distinct window from its first document only.  A passage that stands
-in a third of all documents therefore reaches its bucket once per chunk.
+in a third of all documents therefore reaches its bucket once per chunk.  The
+windows of several chunks are compressed together: the more buckets there are, the
+less a chunk has for each, and short strings compress badly.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from gridledger.llm.words import Words, chunks, sequence_hashes, split_words, st
 MINIMISER_WORDS = 3
 #: Buckets per shuffle partition; a task holds one bucket at a time.
 BUCKETS_PER_PARTITION = 4
+#: Bytes of windows that a task gathers before it compresses and sends them.
+GATHERED_BYTES = 32 << 20
 
 _SENT = "bucket int, packed binary, sizes binary, ids binary, versions binary, starts binary, spans binary"
 _FOUND = "id long, version int, spans binary"
@@ -89,12 +93,22 @@ def _spans(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, width: int
     return pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(versions[rows]), pa.array(spans, pa.binary())], schema=_FOUND_FIELDS)
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT_FIELDS)], schema=_SENT_FIELDS)
+
+
+def _packed(gathered: dict[int, list[tuple[bytes, ...]]]) -> pa.RecordBatch:
+    """One row per bucket with its words, sizes, ids, versions and starts, each compressed as a whole."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return _batch([(bucket, *(pack(b"".join(x)) for x in zip(*parts)), None) for bucket, parts in gathered.items()])
+
+
 def _sender(width: int, buckets: int):
     """Settle repeats within a chunk, then pack what is left by bucket."""
     group = min(MINIMISER_WORDS, width)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+        gathered, n_bytes = {}, 0
         for n, batch in enumerate(chunks(batches)):
             words = split_words(texts_of(batch.column("text")))
             row_ids, row_versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
@@ -103,13 +117,12 @@ def _sender(width: int, buckets: int):
                 continue
             known = in_earlier(codes, starts, windows, row_ids[text], width)
             local = starts - words.bounds[:-1][text]
-            rows = []
             if known.any():
                 spans = _spans(row_ids[text[known]], row_versions[text[known]], local[known], width)
                 blobs = spans.column("spans").to_pylist()
                 sizes = np.array([len(b) for b in blobs], np.int32)
                 ids, versions = (spans.column(c).to_numpy().tobytes() for c in ("id", "version"))
-                rows.append((n % buckets, None, sizes.tobytes(), ids, versions, None, b"".join(blobs)))
+                yield _batch([(n % buckets, None, sizes.tobytes(), ids, versions, None, b"".join(blobs))])
             groups = sequence_hashes(hashes, group)
             least = groups[starts]
             for k in range(1, width - group + 1):
@@ -129,10 +142,14 @@ def _sender(width: int, buckets: int):
             local, size = local[first].astype(np.int32), size.astype(np.int32)
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist() if len(bucket) else []
             for a, b in zip(cuts[:-1], cuts[1:]):
-                arrays = (pack(x[a:b].tobytes()) for x in (size, ids, versions, local))
-                rows.append((int(bucket[a]), pack(b"".join(strings[a:b])), *arrays, None))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT_FIELDS)], schema=_SENT_FIELDS)
+                arrays = (x[a:b].tobytes() for x in (size, ids, versions, local))
+                gathered.setdefault(int(bucket[a]), []).append((b"".join(strings[a:b]), *arrays))
+            n_bytes += int((end - begin).sum())
+            if n_bytes >= GATHERED_BYTES:
+                yield _packed(gathered)
+                gathered, n_bytes = {}, 0
+        if gathered:
+            yield _packed(gathered)
 
     return send
 
@@ -208,10 +225,11 @@ def remove_repeats(docs: DataFrame, width: int = 13, layout: bool = False) -> Da
     """
     spark = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"), "text")
+    # The text stays in its row: as a column of its own it would be shuffled twice.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version"))
     found = (
-        rows.where("id is not null and text is not null")
-        .select("id", "version", "text")
+        rows.where("id is not null and row.text is not null")
+        .select("id", "version", "row.text")
         .mapInArrow(_sender(width, buckets), _SENT)
         .groupBy("bucket")
         .applyInArrow(_counter(width), _FOUND)
@@ -223,6 +241,6 @@ def remove_repeats(docs: DataFrame, width: int = 13, layout: bool = False) -> Da
 
     # Spark copies a deterministic function into filters on its results, and then each text is cut once more.
     cut = F.arrow_udf(without_spans, "n_words long, n_removed long, kept_text string").asNondeterministic()
-    joined = rows.join(found, ["id", "version"], "left").select("row", cut("text", "spans").alias("result"))
+    joined = rows.join(found, ["id", "version"], "left").select("row", cut("row.text", "spans").alias("result"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
     return joined.select(*others, "result.*")

@@ -92,3 +92,26 @@ def test_filters_on_the_counts_do_not_cut_texts_again(spark):
     some = found.where("n_removed = 0 or n_removed < n_words").select("doc_id", "n_words", "n_removed", "kept_text")
     assert some._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted(tuple(r) for r in some.collect()) == [r for r in by_hand(ROWS, WIDTH) if r[2] == 0 or r[2] < r[1]]
+
+
+def test_texts_are_shuffled_once(spark):
+    found = remove_repeats(spark.createDataFrame(ROWS, "doc_id long, text string"), WIDTH)
+    node = found.select("doc_id", "n_removed", "kept_text")._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    sent = node.left().output()
+    assert "".join(sent.apply(i).dataType().simpleString() for i in range(sent.size())).count("string") == 1
+
+
+@pytest.mark.parametrize(("limit", "n_sent"), [(1, 7), (1 << 20, 1)])
+def test_windows_of_several_chunks_are_packed_together(monkeypatch, limit, n_sent):
+    import pyarrow as pa
+
+    monkeypatch.setattr(substring_dedup, "GATHERED_BYTES", limit)
+    texts = [" ".join(f"t{i}w{k}" for k in range(20)) for i in range(6)]
+    columns = {"id": pa.int64(), "version": pa.int32(), "text": pa.string()}
+    batches = [pa.RecordBatch.from_pylist([{"id": i, "version": 0, "text": t}], pa.schema(columns)) for i, t in enumerate([*texts, texts[2]])]
+    sent = list(substring_dedup._sender(WIDTH, 1)(batches))
+    assert len(sent) == n_sent
+    found = substring_dedup._counter(WIDTH)(pa.Table.from_batches(sent))
+    assert found.column("id").to_pylist() == [6]
